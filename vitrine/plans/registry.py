@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vitrine.plans import inventory
+from vitrine.plans import catalog, inventory
 
 QUERIES = {
     name: getattr(inventory, name)
@@ -16,3 +16,12 @@ QUERIES = {
         "approx_price_quantiles",
     ]
 }
+
+QUERIES.update({
+    name: getattr(catalog, name)
+    for name in [
+        "catalog_scope", "rollup_products", "concat_distinct_variants", "product_titles",
+        "care_text", "product_descriptions", "catalog_weights", "product_catalog",
+        "catalog_rejects",
+    ]
+})

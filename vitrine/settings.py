@@ -27,6 +27,20 @@ CARE_CODE_1 = "MODELO 01"
 CARE_CODE_2 = "MODELO 02"
 CARE_UNKNOWN = "AJUSTAR INFORMAÇÃO"
 
+# Storefront care texts for the two known care codes (hand wash with a cool iron, and
+# hand wash without ironing), as the store shows them.
+CARE_TEXT_1 = (
+    "MODO DE LAVAGEM: A LAVAGEM DEVE SER FEITA A MÃO, NÃO ALVEJAR E TENTAR "
+    "METODO DE CLAREAMENTO, A PEÇA NÃO DEVE SER SECA NA MAQUINA, "
+    "PASSAR NO FERRO FRIO, TEMPERATURA MAXIMA 110ºC, "
+    "NÃO É PERMITIDO LAVAGEM A SECO, SECAR NA HORIZONTAL SEM TORCER."
+)
+CARE_TEXT_2 = (
+    "MODO DE LAVAGEM: A LAVAGEM DEVE SER FEITA A MÃO, NÃO ALVEJAR E TENTAR "
+    "METODO DE CLAREAMENTO, A PEÇA NÃO DEVE SER SECA NA MAQUINA, "
+    "NÃO É PERMITIDO LAVAGEM A SECO, SECAR NA HORIZONTAL SEM TORCER, NÃO PASSAR ."
+)
+
 # Placeholder for an empty or absent marketing text.
 TEXT_MISSING = "NÃO INFORMADO"
 
@@ -48,6 +62,8 @@ DEFAULT_WEIGHT = Decimal("0.140")
 DEFAULT_DIMENSION = Decimal("0.200")
 
 # Length limits of the store tables, in characters.
+CATALOG_LIMITS = {"style_code": 30, "sku": 30, "tariff_code": 15, "long_description": 5000}
+CATALOG_TEXT_LIMIT = 1000
 STOCK_LIMITS = (("barcode", 15), ("sku_key", 500), ("sku_color_key", 500),
                 ("style_code", 50), ("variation", 100))
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -61,8 +77,8 @@ class TenantSettings:
     retail_multiplier: Decimal = Decimal("2.0")
     catalog_scope: str = "A"
     title_suffix: str = "Loja"
-    care_text_1: str = "Lavar à mão em água fria. Passar em temperatura baixa."
-    care_text_2: str = "Lavar à mão em água fria. Não passar."
+    care_text_1: str = CARE_TEXT_1
+    care_text_2: str = CARE_TEXT_2
     stock_warehouses: tuple[int, ...] = (1,)
     stocked_style_type: int = 26
     store_customer_code: str = "STORE"
