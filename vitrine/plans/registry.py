@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vitrine.plans import catalog, inventory
+from vitrine.plans import catalog, documents, inventory, orders, reports
 
 QUERIES = {
     name: getattr(inventory, name)
@@ -25,3 +25,20 @@ QUERIES.update({
         "catalog_rejects",
     ]
 })
+
+QUERIES.update({
+    name: getattr(orders, name)
+    for name in [
+        "pending_orders", "empty_orders", "nest_order_items", "backfill_barcodes",
+        "order_dispatch", "check_keys", "pending_work", "order_release",
+        "missing_contact_orders", "latest_contact", "contact_completion", "customer_orders",
+        "order_backlog",
+    ]
+})
+QUERIES.update({
+    name: getattr(reports, name)
+    for name in ["order_labels", "search_orders", "order_report", "filter_report", "page_report"]
+})
+QUERIES.update({
+    name: getattr(documents, name) for name in ["document_worklists", "sales_by_state_month"]
+})

@@ -50,6 +50,13 @@ LOOKUP_MISS = "N/A"
 # Marketing note type.
 MARKETING_NOTE = "DESCRICAO MARKETING"
 
+# Order payload terms: one opaque order type code per route, and for B2C the bank code and
+# the single instalment term in days.
+B2C_ORDER_TYPE_CODE = "1MTIx1"
+B2B_ORDER_TYPE_CODE = "1MTE59"
+B2C_BANK = "001"
+B2C_INSTALLMENT_DAYS = 120
+
 # Dashboard labels.
 SYNCED_LABEL, UNSYNCED_LABEL = "Sincronizado", "Não Sincronizado"
 RELEASED_LABEL, RESTRICTED_LABEL = "Em Romaneio", "Restrição"
@@ -81,8 +88,8 @@ class TenantSettings:
     care_text_2: str = CARE_TEXT_2
     stock_warehouses: tuple[int, ...] = (1,)
     stocked_style_type: int = 26
-    store_customer_code: str = "STORE"
-    flat_b2c_price: str = "0.01"
+    store_customer_code: str = "00000000000000"
+    flat_b2c_price: Decimal = Decimal("0.01")
     local_offset_hours: int = -3
     extra: dict = field(default_factory=dict)
 
