@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.relational import ordered_positions
+from vitrine.operators.relational import apply_patch, ordered_positions
 
 ORDER_KEY = ["tenant", "order_id"]
 
@@ -40,3 +40,162 @@ def sales_by_state_month(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  *[F.sum(c).cast("decimal(19,2)").alias(c)
                    for c in ("goods_total", "invoice_total", "freight")]))
+
+
+def _reply(replies: DataFrame, kind: str, key_name: str) -> DataFrame:
+    """Landed replies of one kind, parsed once as a variant."""
+    return (replies.where(F.col("kind") == kind)
+            .select("tenant", F.col("key").alias(key_name),
+                    F.try_parse_json("body").alias("_v")))
+
+
+def _get(path: str, typ: str) -> Column:
+    return F.try_variant_get(F.col("_v"), path, typ)
+
+
+def _is_json_null(path: str) -> Column:
+    return F.is_variant_null(F.try_variant_get(F.col("_v"), path, "variant"))
+
+
+def _present(path: str) -> Column:
+    return F.try_variant_get(F.col("_v"), path, "variant").isNotNull()
+
+
+def _amount(path: str) -> Column:
+    """An amount that defaults to 0 when absent (a JSON null stays NULL)."""
+    return F.when(_present(path), _get(path, "decimal(19,2)")).otherwise(
+        F.lit(0).cast("decimal(19,2)"))
+
+
+def sale_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
+    """Outcome of the sale lookup of every order without a sale, and the new sale number,
+    goods total and order date where the first sale's store number equals the order id.
+
+    Outcomes: 'match'; 'mismatch' (another store number; an absent one counts as 0);
+    'invalid' (unparsable store number, or a JSON-null goods total); 'not_found' (no
+    sale, or the call failed)."""
+    todo = orders.where(F.col("sale_number").isNull()).select(*ORDER_KEY)
+    rep = _reply(replies, "sale", "_k")
+    j = todo.join(rep, (todo.tenant == rep.tenant) & (todo.order_id.cast("string") == rep._k),
+                  "left").drop(rep.tenant).drop("_k")
+    first = "$.data[0]"
+    store_txt = F.trim(F.coalesce(_get(f"{first}.numeroLoja", "string"), F.lit("0")))
+    store_no = F.try_cast(store_txt, "long") if hasattr(F, "try_cast") else store_txt.try_cast("long")
+    outcome = (F.when(~_present(first), F.lit("not_found"))
+               .when(store_no.isNull(), F.lit("invalid"))
+               .when(store_no != F.col("order_id"), F.lit("mismatch"))
+               .when(_is_json_null(f"{first}.totalProdutos"), F.lit("invalid"))
+               .otherwise(F.lit("match")))
+    return j.select(
+        *ORDER_KEY, outcome.alias("sale_outcome"),
+        _get(f"{first}.numero", "string").alias("sale_number"),
+        _amount(f"{first}.totalProdutos").alias("goods_total"),
+        F.to_date(_get(f"{first}.data", "string")).alias("order_date"),
+        _amount(f"{first}.total").alias("_sale_total"))
+
+
+def invoice_patch(orders: DataFrame, replies: DataFrame, sales: DataFrame | None = None) -> DataFrame:
+    """Outcome of the invoice lookup of every order without an invoice, and the invoice
+    number, state and invoice id when the first invoice has a number. Orders whose sale
+    lookup just gave 'mismatch' or 'invalid' are skipped this run."""
+    todo = orders.where(F.col("invoice_number").isNull()).select(*ORDER_KEY)
+    if sales is not None:
+        skipped = sales.where(F.col("sale_outcome").isin("mismatch", "invalid")).select(*ORDER_KEY)
+        todo = todo.join(skipped, ORDER_KEY, "left_anti")
+    rep = _reply(replies, "invoice", "_k")
+    j = todo.join(rep, (todo.tenant == rep.tenant) & (todo.order_id.cast("string") == rep._k),
+                  "left").drop(rep.tenant).drop("_k")
+    first = "$.data[0]"
+    number = _get(f"{first}.numero", "string")
+    outcome = F.when(number.isNotNull(), F.lit("match")).otherwise(F.lit("not_found"))
+    return j.select(*ORDER_KEY, outcome.alias("invoice_outcome"),
+                    number.alias("invoice_number"),
+                    _get(f"{first}.contato.endereco.uf", "string").alias("state"),
+                    _get(f"{first}.id", "string").alias("invoice_id"))
+
+
+def detail_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
+    """Invoice total, freight and line count of every order with an invoice id and a
+    missing amount, from the invoice detail reply. An empty ``data`` object changes
+    nothing ('empty'); a JSON-null ``data`` or amount leaves the order untouched
+    ('invalid'); the line count is the number of invoice lines, NULL when not a list."""
+    todo = orders.where(F.col("invoice_id").isNotNull()
+                        & (F.col("invoice_total").isNull() | F.col("freight").isNull())
+                        ).select(*ORDER_KEY, "invoice_id")
+    rep = _reply(replies, "detail", "_k")
+    j = todo.join(rep, (todo.tenant == rep.tenant) & (todo.invoice_id == rep._k),
+                  "left").drop(rep.tenant).drop("_k")
+    data = "$.data"
+    keys_count = F.size(F.try_variant_get(F.col("_v"), data, "map<string,string>"))
+    outcome = (F.when(~_present(data), F.lit("not_found"))
+               .when(_is_json_null(data), F.lit("invalid"))
+               .when(F.coalesce(keys_count, F.lit(-1)) == 0, F.lit("empty"))
+               .when(_is_json_null(f"{data}.valorNota") | _is_json_null(f"{data}.valorFrete"),
+                     F.lit("invalid"))
+               .otherwise(F.lit("match")))
+    items = F.try_variant_get(F.col("_v"), f"{data}.itens", "array<variant>")
+    return j.select(*ORDER_KEY, outcome.alias("detail_outcome"),
+                    _amount(f"{data}.valorNota").alias("invoice_total"),
+                    _amount(f"{data}.valorFrete").alias("freight"),
+                    F.size(items).alias("_n"),
+                    items.isNull().alias("_no_list")).select(
+        *ORDER_KEY, "detail_outcome", "invoice_total", "freight",
+        F.when(F.col("_no_list"), F.lit(None)).otherwise(F.col("_n")).cast("int").alias("line_count"))
+
+
+def apply_matches(orders: DataFrame, patch: DataFrame, outcome_col: str,
+                  columns: list[str]) -> DataFrame:
+    """Apply the patched columns of the rows whose outcome is 'match'."""
+    hits = patch.where(F.col(outcome_col) == "match").select(*ORDER_KEY, *columns)
+    return apply_patch(orders, hits, ORDER_KEY, columns)
+
+
+def enrich(orders: DataFrame, sale_replies: DataFrame, invoice_replies: DataFrame,
+           detail_replies: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Attach sales, then invoices, then invoice amounts. Returns the new orders and one
+    outcome row per order and step looked up."""
+    sales = sale_patch(orders, sale_replies)
+    after_sales = apply_matches(orders, sales, "sale_outcome",
+                                ["sale_number", "goods_total", "order_date"])
+    invoices = invoice_patch(after_sales, invoice_replies, sales)
+    after_invoices = apply_matches(after_sales, invoices, "invoice_outcome",
+                                   ["invoice_number", "state", "invoice_id"])
+    outcomes = [sales.select(*ORDER_KEY, F.lit("sale").alias("step"),
+                             F.col("sale_outcome").alias("outcome")),
+                invoices.select(*ORDER_KEY, F.lit("invoice").alias("step"),
+                                F.col("invoice_outcome").alias("outcome"))]
+    result = after_invoices
+    if detail_replies is not None:
+        details = detail_patch(after_invoices, detail_replies)
+        result = apply_matches(after_invoices, details, "detail_outcome",
+                               ["invoice_total", "freight", "line_count"])
+        outcomes.append(details.select(*ORDER_KEY, F.lit("detail").alias("step"),
+                                       F.col("detail_outcome").alias("outcome")))
+    all_outcomes = outcomes[0]
+    for o in outcomes[1:]:
+        all_outcomes = all_outcomes.unionByName(o)
+    return result, all_outcomes
+
+
+def freight_residual(orders: DataFrame, sale_replies: DataFrame) -> DataFrame:
+    """Older freight rule: the first sale's total minus its goods total, each 0 when
+    absent, for every order whose sale lookup matched."""
+    sales = sale_patch(orders, sale_replies).where(F.col("sale_outcome") == "match")
+    return sales.select(*ORDER_KEY, (F.col("_sale_total") - F.col("goods_total"))
+                        .cast("decimal(19,2)").alias("freight"))
+
+
+def lookup_requests(orders: DataFrame) -> DataFrame:
+    """The sale and invoice lookups the worklists need, as (tenant, kind, key)."""
+    sale = orders.where(F.col("sale_number").isNull()).select(
+        "tenant", F.lit("sale").alias("kind"), F.col("order_id").cast("string").alias("key"))
+    inv = orders.where(F.col("invoice_number").isNull()).select(
+        "tenant", F.lit("invoice").alias("kind"), F.col("order_id").cast("string").alias("key"))
+    return sale.unionByName(inv)
+
+
+def detail_requests(orders: DataFrame) -> DataFrame:
+    """Invoice detail lookups for invoiced orders that lack an amount."""
+    return (orders.where(F.col("invoice_id").isNotNull()
+                         & (F.col("invoice_total").isNull() | F.col("freight").isNull()))
+            .select("tenant", F.lit("detail").alias("kind"), F.col("invoice_id").alias("key")))

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from vitrine import settings
 from vitrine.functions import text
-from vitrine.operators.relational import duplicate_keys, ordered_positions, orphans, top_one
+from vitrine.operators.relational import (apply_patch, duplicate_keys, ordered_positions,
+                                         orphans, top_one)
 
 ORDER_KEY = ["tenant", "order_id"]
 PRICE = T.DecimalType(13, 2)
@@ -252,3 +253,55 @@ def order_backlog(orders: DataFrame) -> DataFrame:
     """Orders per tenant and processing state, with the oldest creation time."""
     return (orders.withColumn("state", processing_state()).groupBy("tenant", "state")
             .agg(F.count(F.lit(1)).alias("orders"), F.min("created_at").alias("oldest")))
+
+
+def erp_number(body: Column) -> Column:
+    """The ERP order number of a send reply: ``data[0].number`` as an integer, NULL when
+    absent or not a number."""
+    return F.try_variant_get(F.try_parse_json(body), "$.data[0].number", "long")
+
+
+def acknowledgements(send_replies: DataFrame) -> DataFrame:
+    """Orders the ERP accepted (HTTP 200), with their ERP number when the reply has one.
+    An accepted reply without a readable number still marks the order synced."""
+    ok = send_replies.where(F.col("status") == 200)
+    return ok.select("tenant", F.col("key").cast("long").alias("order_id"),
+                     erp_number(F.col("body")).alias("erp_number")).withColumn(
+        "outcome", F.when(F.col("erp_number").isNull(), F.lit("synced_without_number"))
+        .otherwise(F.lit("synced")))
+
+
+def failed_sends(send_replies: DataFrame) -> DataFrame:
+    return send_replies.where(F.coalesce(F.col("status"), F.lit(0)) != 200).select(
+        "tenant", F.col("key").cast("long").alias("order_id"))
+
+
+def reconcile_by_note(failed: DataFrame, orders: DataFrame, erp_pages: DataFrame,
+                      marker: str = "PED-") -> DataFrame:
+    """For each order whose send failed, the first ERP order (page, then position in the
+    page) whose note holds the marker followed by the store order number as a whole token
+    (spaces around the number ignored), and its ERP number. Written as an equi-join on the
+    extracted tokens, never as a substring join, so 'PED-12' does not match 'PED-123'."""
+    entries = erp_pages.select(
+        "tenant", F.col("key").cast("long").alias("page"),
+        F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>"))
+        .alias("pos", "_e"))
+    notes = entries.select(
+        "tenant", "page", "pos",
+        F.try_variant_get("_e", "$.number", "long").alias("erp_number"),
+        F.try_variant_get("_e", "$.note", "string").alias("note"))
+    pattern = marker.replace("-", r"\-") + r"(?U)\s*([^\s|,;]+?)[.,;:]*(?=\s|$|[|,;])"
+    tokens = notes.select("tenant", "page", "pos", "erp_number",
+                          F.explode(F.regexp_extract_all("note", F.lit(pattern), 1)).alias("order_number"))
+    wanted = failed.join(orders.select(*ORDER_KEY, text.strip("order_number").alias("order_number")),
+                         ORDER_KEY)
+    matched = wanted.join(tokens, ["tenant", "order_number"])
+    return top_one(matched, ORDER_KEY, [-F.col("page"), -F.col("pos")], ["erp_number"])
+
+
+def apply_acknowledgements(orders: DataFrame, acks: DataFrame) -> DataFrame:
+    """Mark acknowledged orders synced with the received status and their ERP number."""
+    patch = (acks.select(*ORDER_KEY, "erp_number").dropDuplicates(ORDER_KEY)
+             .withColumn("synced", F.lit(True))
+             .withColumn("status", F.lit(settings.RECEIVED_STATUS)))
+    return apply_patch(orders, patch, ORDER_KEY, ["synced", "status", "erp_number"])
