@@ -45,7 +45,7 @@ def sales_by_state_month(orders: DataFrame) -> DataFrame:
 def _reply(replies: DataFrame, kind: str, key_name: str) -> DataFrame:
     """Landed replies of one kind, parsed once as a variant."""
     return (replies.where(F.col("kind") == kind)
-            .select("tenant", F.col("key").alias(key_name),
+            .select(F.col("tenant").alias("_t"), F.col("key").alias(key_name),
                     F.try_parse_json("body").alias("_v")))
 
 
@@ -76,8 +76,8 @@ def sale_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
     sale, or the call failed)."""
     todo = orders.where(F.col("sale_number").isNull()).select(*ORDER_KEY)
     rep = _reply(replies, "sale", "_k")
-    j = todo.join(rep, (todo.tenant == rep.tenant) & (todo.order_id.cast("string") == rep._k),
-                  "left").drop(rep.tenant).drop("_k")
+    j = todo.join(rep, (F.col("tenant") == F.col("_t"))
+                  & (F.col("order_id").cast("string") == F.col("_k")), "left").drop("_t", "_k")
     first = "$.data[0]"
     store_txt = F.trim(F.coalesce(_get(f"{first}.numeroLoja", "string"), F.lit("0")))
     store_no = F.try_cast(store_txt, "long") if hasattr(F, "try_cast") else store_txt.try_cast("long")
@@ -103,8 +103,8 @@ def invoice_patch(orders: DataFrame, replies: DataFrame, sales: DataFrame | None
         skipped = sales.where(F.col("sale_outcome").isin("mismatch", "invalid")).select(*ORDER_KEY)
         todo = todo.join(skipped, ORDER_KEY, "left_anti")
     rep = _reply(replies, "invoice", "_k")
-    j = todo.join(rep, (todo.tenant == rep.tenant) & (todo.order_id.cast("string") == rep._k),
-                  "left").drop(rep.tenant).drop("_k")
+    j = todo.join(rep, (F.col("tenant") == F.col("_t"))
+                  & (F.col("order_id").cast("string") == F.col("_k")), "left").drop("_t", "_k")
     first = "$.data[0]"
     number = _get(f"{first}.numero", "string")
     outcome = F.when(number.isNotNull(), F.lit("match")).otherwise(F.lit("not_found"))
@@ -123,8 +123,8 @@ def detail_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
                         & (F.col("invoice_total").isNull() | F.col("freight").isNull())
                         ).select(*ORDER_KEY, "invoice_id")
     rep = _reply(replies, "detail", "_k")
-    j = todo.join(rep, (todo.tenant == rep.tenant) & (todo.invoice_id == rep._k),
-                  "left").drop(rep.tenant).drop("_k")
+    j = todo.join(rep, (F.col("tenant") == F.col("_t")) & (F.col("invoice_id") == F.col("_k")),
+                  "left").drop("_t", "_k")
     data = "$.data"
     keys_count = F.size(F.try_variant_get(F.col("_v"), data, "map<string,string>"))
     outcome = (F.when(~_present(data), F.lit("not_found"))
