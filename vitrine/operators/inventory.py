@@ -33,14 +33,25 @@ def counted_rows(df: DataFrame, warehouses: Sequence[int] | None = None) -> Data
     return out
 
 
+def first_read_per_date(balances: DataFrame, keys: Sequence[str] = POSITION) -> DataFrame:
+    """One balance per key and date: the first read (smallest ``seq``)."""
+    return (balances.groupBy(*keys, "as_of")
+            .agg(F.min_by("qty", "seq").alias("qty"), F.min("seq").alias("seq")))
+
+
 def latest_balance(balances: DataFrame, warehouses: Sequence[int] | None = None) -> DataFrame:
     """The newest balance of each position: greatest ``as_of``, then smallest ``seq``.
 
     Rows without a quantity are ignored; a late row (old ``as_of``, high ``seq``) never
-    beats a newer date, and repeated identical rows change nothing.
+    beats a newer date, and repeated identical rows change nothing. Written as two
+    fixed-width ``min_by`` / ``max_by`` aggregations, which Spark runs as hash aggregates
+    with a map-side partial step, so a hot position is reduced before the shuffle.
     """
-    return top_one(counted_rows(balances, warehouses), POSITION,
-                   [F.col("as_of"), -F.col("seq")], ["qty", "as_of", "seq"])
+    per_date = first_read_per_date(counted_rows(balances, warehouses))
+    return (per_date.groupBy(*POSITION)
+            .agg(F.max_by("qty", "as_of").alias("qty"), F.max("as_of").alias("as_of"),
+                 F.max_by("seq", "as_of").alias("seq"))
+            .select(*POSITION, "qty", "as_of", "seq"))
 
 
 def reservation_totals(reservations: DataFrame,
@@ -77,8 +88,9 @@ def sku_barcode(barcodes: DataFrame) -> DataFrame:
 
 
 def barcode_price(prices: DataFrame) -> DataFrame:
-    """One price per barcode: that of the row read last (greatest ``seq``)."""
-    return top_one(prices, ["barcode"], [F.col("seq")], ["price"])
+    """One price per barcode: that of the row read last (greatest ``seq``), NULL if that
+    row's price is NULL. ``max_by`` over fixed-width columns runs as a hash aggregate."""
+    return prices.groupBy("barcode").agg(F.max_by("price", "seq").alias("price"))
 
 
 def priced_barcodes(prices: DataFrame, multiplier: Decimal) -> DataFrame:
@@ -321,7 +333,7 @@ def top_reserved(reservations: DataFrame, k: int = 10) -> DataFrame:
 def balance_changes(balances: DataFrame) -> DataFrame:
     """Change between consecutive dated balances of each position (one balance per date:
     the first read)."""
-    per_date = top_one(counted_rows(balances), POSITION + ["as_of"], [-F.col("seq")], ["qty"])
+    per_date = first_read_per_date(counted_rows(balances)).drop("seq")
     w = Window.partitionBy(*POSITION).orderBy("as_of")
     return (per_date
             .withColumn("prev_as_of", F.lag("as_of").over(w))
@@ -340,7 +352,8 @@ def stock_history_monthly(balances: DataFrame) -> DataFrame:
     grows with positions times months and no global calendar is joined.
     """
     rows = counted_rows(balances).withColumn("month", F.trunc("as_of", "month").cast("date"))
-    monthly = top_one(rows, POSITION + ["month"], [F.col("as_of"), -F.col("seq")], ["qty"])
+    monthly = (first_read_per_date(rows, POSITION + ["month"])
+               .groupBy(*POSITION, "month").agg(F.max_by("qty", "as_of").alias("qty")))
     last = rows.agg(F.max("month")).scalar()
     w = Window.partitionBy(*POSITION).orderBy("month")
     spans = (monthly.withColumn("_next", F.lead("month").over(w))
