@@ -21,15 +21,14 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from vitrine.session import build_session
+    folder = tempfile.mkdtemp(prefix="vitrine-ckpt-")
     session = build_session(
         "vitrine-tests", master="local[4]",
         extra={"spark.sql.shuffle.partitions": "4",
                "spark.default.parallelism": "4",
-               "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+               "spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="vitrine-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

@@ -37,9 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor or a restarted job finds them again. The folder must be on storage every
     executor sees; it is read from the session and never invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
