@@ -103,3 +103,20 @@ def failure_log(replies: DataFrame, job: str) -> DataFrame:
 def json_reply(obj) -> str:
     """Serialise a reply body the way a service would send it."""
     return json.dumps(obj, ensure_ascii=False)
+
+
+def page_requests(spark, tenants: list[str], kind: str, pages: int) -> DataFrame:
+    """Requests for pages 1..``pages`` of a listing, per tenant."""
+    tenant_list = F.array(*[F.lit(t) for t in tenants])
+    return (spark.range(1, pages + 1)
+            .select(F.explode(tenant_list).alias("tenant"), F.lit(kind).alias("kind"),
+                    F.col("id").cast("string").alias("key")))
+
+
+def listed_entries(replies: DataFrame) -> DataFrame:
+    """One row per entry of the ``data`` list of each landed page, with its page and
+    position, so "the first match" can be taken in listing order."""
+    return replies.where(F.col("status") == 200).select(
+        "tenant", F.col("key").cast("long").alias("page"),
+        F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>"))
+        .alias("pos", "entry"))

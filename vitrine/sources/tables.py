@@ -85,3 +85,13 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def for_tenant(df: DataFrame, tenant: str) -> DataFrame:
+    """The rows of one known tenant; an unknown tenant is an error, never an empty result.
+    With tables written partitioned by ``tenant`` the filter prunes whole folders."""
+    from pyspark.sql import functions as F
+
+    from vitrine.settings import tenant_settings
+    tenant_settings(tenant)
+    return df.where(F.col("tenant") == tenant)
