@@ -19,13 +19,30 @@ SESSION_DEFAULTS = {
 }
 
 
+# Added on a large cluster. Shuffles start wide and adaptive execution coalesces them to
+# about 256 MB each, so no stage is sized by hand; large files are read in 256 MB splits;
+# skewed join partitions over 512 MB are split; streaming state (positions, dispatched order
+# keys) lives in RocksDB instead of executor heap; Arrow batches keep REST tasks bounded.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
+
 def build_session(app_name: str = "vitrine", master: str | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the engine's defaults applied."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the engine's defaults applied; ``cluster`` adds the
+    settings for large clusters."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
+    base = {**SESSION_DEFAULTS, **(CLUSTER_SETTINGS if cluster else {})}
+    for key, value in {**base, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
