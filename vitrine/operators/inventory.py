@@ -383,3 +383,13 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFra
     return (usable.agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("n", *[F.col("_q")[i].cast("decimal(13,2)").alias(name)
                            for i, name in enumerate(("p25", "p50", "p75"))]))
+
+
+def style_stock_value(stock: DataFrame) -> DataFrame:
+    """Sellable units and their value at retail and wholesale prices per style code and
+    warehouse; negative availability counts as none."""
+    units = F.greatest(F.col("available"), F.lit(0))
+    return (stock.groupBy("style_code", "warehouse_id")
+            .agg(F.sum(units).cast("long").alias("units"),
+                 F.sum(units * F.col("price_b2c")).cast("decimal(18,2)").alias("retail_value"),
+                 F.sum(units * F.col("price_b2b")).cast("decimal(18,2)").alias("wholesale_value")))

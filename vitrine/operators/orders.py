@@ -305,3 +305,15 @@ def apply_acknowledgements(orders: DataFrame, acks: DataFrame) -> DataFrame:
              .withColumn("synced", F.lit(True))
              .withColumn("status", F.lit(settings.RECEIVED_STATUS)))
     return apply_patch(orders, patch, ORDER_KEY, ["synced", "status", "erp_number"])
+
+
+def b2b_price_mismatches(orders: DataFrame, lines: DataFrame, barcode_per_key: DataFrame,
+                         priced: DataFrame) -> DataFrame:
+    """Lines of unsynced B2B orders (barcodes filled as for dispatch) whose unit price is
+    not the barcode's current wholesale price; lines whose barcode has no price count too."""
+    b2b = unsynced(orders).where(F.col("order_type") == "B2B").select(*ORDER_KEY)
+    filled = filled_lines(orders, lines, barcode_per_key).join(b2b, ORDER_KEY, "left_semi")
+    j = filled.where(F.col("barcode").isNotNull()).join(
+        priced.select("barcode", "price_b2b"), "barcode", "left")
+    return (j.where(F.col("price_b2b").isNull() | (F.col("unit_price") != F.col("price_b2b")))
+            .select("tenant", "order_id", "item_id", "barcode", "unit_price", "price_b2b"))

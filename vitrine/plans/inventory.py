@@ -137,3 +137,8 @@ def approx_skus_per_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate price quartiles and median of priced barcodes."""
     return inv.approx_price_quantiles(Tables(spark, root).barcode_prices)
+
+
+def style_stock_value(spark: SparkSession, root: str) -> DataFrame:
+    """Sellable units and stock value per style code and warehouse."""
+    return inv.style_stock_value(stock_availability(spark, root))

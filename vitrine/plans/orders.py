@@ -88,3 +88,10 @@ def customer_orders(spark: SparkSession, root: str) -> DataFrame:
 def order_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Orders per tenant and processing state."""
     return ops.order_backlog(Tables(spark, root).store_orders)
+
+
+def b2b_price_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Unsynced B2B order lines priced differently from the barcode's wholesale price."""
+    t = Tables(spark, root)
+    priced = inv.priced_barcodes(t.barcode_prices, settings.TENANTS["a"].retail_multiplier)
+    return ops.b2b_price_mismatches(t.store_orders, t.order_lines, _barcode_per_key(t), priced)

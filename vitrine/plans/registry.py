@@ -13,7 +13,7 @@ QUERIES = {
         "channel_prices", "barcode_per_sku", "negative_availability", "unpriced_skus",
         "orphan_positions", "top_reserved_skus", "reservation_deltas_by_position",
         "balance_changes", "stock_history_monthly", "approx_skus_per_warehouse",
-        "approx_price_quantiles",
+        "approx_price_quantiles", "style_stock_value",
     ]
 }
 
@@ -22,7 +22,7 @@ QUERIES.update({
     for name in [
         "catalog_scope", "rollup_products", "concat_distinct_variants", "product_titles",
         "care_text", "product_descriptions", "catalog_weights", "product_catalog",
-        "catalog_rejects",
+        "catalog_rejects", "catalog_without_stock",
     ]
 })
 
@@ -32,7 +32,7 @@ QUERIES.update({
         "pending_orders", "empty_orders", "nest_order_items", "backfill_barcodes",
         "order_dispatch", "check_keys", "pending_work", "order_release",
         "missing_contact_orders", "latest_contact", "contact_completion", "customer_orders",
-        "order_backlog",
+        "order_backlog", "b2b_price_mismatches",
     ]
 })
 QUERIES.update({
