@@ -161,7 +161,8 @@ def barcode_per_sku_key(barcodes: DataFrame, styles: DataFrame, colors: DataFram
     return labelled.groupBy("sku_key").agg(F.min("barcode").alias("barcode"))
 
 
-def _rounded(c: str) -> Column:
+def rounded_qty(c: str) -> Column:
+    """Quantity column ``c`` rounded half away from zero to a 32-bit int (NULL when out of range)."""
     return money.to_int32(money.round_half_away(F.col(c))).alias(c)
 
 
@@ -190,8 +191,8 @@ def stock_availability(balances: DataFrame, reservations: DataFrame, styles: Dat
                      F.coalesce("on_hand", zero).alias("on_hand"),
                      F.coalesce("reserved", zero).alias("reserved"),
                      F.coalesce("available", zero).alias("available")))
-    return stock.select(*STOCK_COLUMNS[:8], _rounded("on_hand"), _rounded("reserved"),
-                        _rounded("available"))
+    return stock.select(*STOCK_COLUMNS[:8], rounded_qty("on_hand"), rounded_qty("reserved"),
+                        rounded_qty("available"))
 
 
 def stock_unrounded_rules() -> list[tuple[str, Column]]:
@@ -231,7 +232,7 @@ def stock_on_record(balances: DataFrame, reservations: DataFrame, styles: DataFr
         F.coalesce("price_b2c", zero_price).alias("price_b2c"),
         F.coalesce("price_b2b", zero_price).alias("price_b2b"),
         F.col("warehouse_id").cast("int").alias("warehouse_id"),
-        _rounded("on_hand"), _rounded("reserved"), _rounded("available"))
+        rounded_qty("on_hand"), rounded_qty("reserved"), rounded_qty("available"))
 
 
 def stock_rejects(stock: DataFrame) -> DataFrame:

@@ -8,10 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it is proven to hold at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
-
 def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             values: Sequence[str]) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is greatest, returning ``values``.
@@ -26,17 +22,6 @@ def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             .select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values]))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the side is small.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
-    unhinted, so the planner falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def apply_patch(base: DataFrame, patch: DataFrame, keys: Sequence[str],
                 columns: Sequence[str]) -> DataFrame:
     """Keyed update: rows of ``base`` whose key is in ``patch`` take the patch's values of

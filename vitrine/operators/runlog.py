@@ -16,9 +16,3 @@ def run_history(logs: DataFrame, tenant: str, term: str, k: int = 20) -> DataFra
             .orderBy(F.col("created_at").desc_nulls_first(), F.col("log_id").desc())
             .limit(k))
 
-
-def summary_lines(summary: DataFrame, job: str, template: str, *cols: str) -> DataFrame:
-    """Project per-tenant job summaries to log rows with a formatted text."""
-    return summary.select("tenant", F.lit(job).alias("job"),
-                          F.format_string(template, *[F.col(c) for c in cols]).alias("output"),
-                          F.current_timestamp().alias("created_at"))

@@ -7,7 +7,7 @@ can change it without touching the operators.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
 # Collections that tenant A no longer sells (summer 2019-2023, winter 2019-2022).
@@ -91,7 +91,6 @@ class TenantSettings:
     store_customer_code: str = "00000000000000"
     flat_b2c_price: Decimal = Decimal("0.01")
     local_offset_hours: int = -3
-    extra: dict = field(default_factory=dict)
 
 
 TENANTS = {

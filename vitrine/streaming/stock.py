@@ -71,7 +71,7 @@ def stock_rows(skus: DataFrame, positions: DataFrame, dims: dict,
         F.coalesce("price_b2b", zero_price).alias("price_b2b"),
         F.coalesce("warehouse_id", F.lit(0)).cast("int").alias("warehouse_id"),
         *[F.coalesce(c, zero).alias(c) for c in ("on_hand", "reserved", "available")])
-    rounded = [inv._rounded(c) for c in ("on_hand", "reserved", "available")]
+    rounded = [inv.rounded_qty(c) for c in ("on_hand", "reserved", "available")]
     return rows.select(*SKU, *inv.STOCK_COLUMNS[:8], *rounded)
 
 
