@@ -46,6 +46,14 @@ def test_stock_stream_equals_batch_after_restart(spark, scratch):
     job.start().awaitTermination()
     job.start().awaitTermination()                  # nothing new: nothing changes
     got = current_stock(spark, f"{scratch}/out")
+    assert job.compact() == 1
+    compacted = current_stock(spark, f"{scratch}/out")
+    assert compacted.exceptAll(got).count() == 0 and got.exceptAll(compacted).count() == 0
+    drop_in(table(spark, "stock_reservations", [(3, 3, 1, 1, D("1"))]), f"{scratch}/in/r", "r3")
+    job.start().awaitTermination()                  # a batch after compaction
+    after = [(r.barcode, r.warehouse_id, r.reserved)
+             for r in current_stock(spark, f"{scratch}/out").collect()]
+    assert sorted(after) == [("111", 1, 3), ("222", 1, 0), ("333", 1, 1)]
     want = inv.stock_availability(new.unionByName(late), res1.unionByName(res2), styles, colors,
                                   sizes, barcodes, prices)
     assert got.count() == want.count() == 3

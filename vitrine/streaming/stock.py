@@ -1,20 +1,18 @@
 """Keep the stock table current as balance snapshots and reservation changes arrive.
 
 Both inputs are read as file streams. One stateful aggregation keyed by position holds the
-latest balance (greatest ``as_of``, then smallest ``seq``) and the net reservation; Spark's
-state store and checkpoint count every input row exactly once across restarts, whatever
-the arrival order. Each micro-batch receives only the positions it changed and, in
-``foreachBatch``:
-
-1. appends those positions to a position log under ``batch_id=<id>``;
-2. rebuilds the complete stock rows of each touched SKU from the log (the newest entry of
-   each of its positions) with the same operators as the batch stock job, and appends them
-   to the stock log under ``batch_id=<id>``.
-
-Both writes replace their batch folder, so a retried batch is idempotent. The current table
-is the rows of each SKU's newest batch (merge on read), so a batch rewrites only what it
-touched and the table never has to be copied whole. Before the first batch every barcoded
-SKU gets its zero row in warehouse 0 (batch -1).
+latest balance (greatest ``as_of``, then smallest ``seq``) and the net reservation; it is
+reduced map-side before the shuffle, so a hot key costs no single task, and Spark's state
+store and checkpoint count every input row exactly once across restarts, whatever the
+arrival order. Each micro-batch receives only the positions it changed and, in
+``foreachBatch``, writes their stock rows (with the same operators as the batch stock job)
+to the stock log under ``batch_id=<id>``; a retried batch rewrites its own folder.
+
+The table is an upsert keyed by SKU and warehouse, merged on read: the newest row of each
+(SKU, warehouse) wins, and the zero row in warehouse 0 that every barcoded SKU gets before
+the first batch yields once the SKU has a real position. A batch therefore writes only what
+it changed. ``compact`` folds the log into a new generation so reads stay proportional to
+the table, not to its history.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators import inventory as inv
-from vitrine.operators.relational import top_one
+from vitrine.sources import sinks
 from vitrine.sources.tables import SCHEMAS
 
 SKU, POSITION = inv.SKU, inv.POSITION
@@ -55,9 +53,10 @@ def _positions_frame(log: DataFrame) -> DataFrame:
 
 
 def stock_rows(skus: DataFrame, positions: DataFrame, dims: dict,
-               multiplier: Decimal) -> DataFrame:
+               multiplier: Decimal, only_positions: bool = False) -> DataFrame:
     """Stock rows (with SKU ids) of the given SKUs, from their barcode, price, labels and
-    positions; the same rules as the batch stock table."""
+    positions; the same rules as the batch stock table. With ``only_positions`` the rows of
+    the given positions only, else every SKU with a zero row where it has none."""
     barcodes = dims["barcodes"].join(skus, SKU, "left_semi")
     per_sku = (inv.sku_barcode(barcodes)
                .join(inv.priced_barcodes(dims["prices"], multiplier).drop("price"),
@@ -65,14 +64,14 @@ def stock_rows(skus: DataFrame, positions: DataFrame, dims: dict,
     labelled = inv.with_sku_labels(per_sku, dims["styles"], dims["colors"], dims["sizes"])
     zero = F.lit(Decimal("0")).cast(inv.QTY)
     zero_price = F.lit(Decimal("0.00")).cast("decimal(13,2)")
-    rows = labelled.join(positions, SKU, "left").select(
-        *SKU, "sku_key", "sku_color_key", "style_code", "variation", "barcode",
+    rows = labelled.join(positions, SKU, "inner" if only_positions else "left").select(
+        *SKU, F.col("warehouse_id").isNull().alias("placeholder"), "sku_key", "sku_color_key", "style_code", "variation", "barcode",
         F.coalesce("price_b2c", zero_price).alias("price_b2c"),
         F.coalesce("price_b2b", zero_price).alias("price_b2b"),
         F.coalesce("warehouse_id", F.lit(0)).cast("int").alias("warehouse_id"),
         *[F.coalesce(c, zero).alias(c) for c in ("on_hand", "reserved", "available")])
     rounded = [inv.rounded_qty(c) for c in ("on_hand", "reserved", "available")]
-    return rows.select(*SKU, *inv.STOCK_COLUMNS[:8], *rounded)
+    return rows.select(*SKU, "placeholder", *inv.STOCK_COLUMNS[:8], *rounded)
 
 
 class StockStream:
@@ -87,13 +86,9 @@ class StockStream:
         self.out_root, self.checkpoint = out_root.rstrip("/"), checkpoint
         self.warehouses, self.max_files = tuple(warehouses), max_files_per_trigger
 
-    @property
-    def position_log(self) -> str:
-        return f"{self.out_root}/position_log"
-
     @property
     def stock_log(self) -> str:
-        return f"{self.out_root}/stock_log"
+        return stock_log(self.spark, self.out_root)
 
     def _read(self, path: str, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[table])
@@ -103,26 +98,18 @@ class StockStream:
 
     def _seed(self) -> None:
         """Zero rows in warehouse 0 for every barcoded SKU, once."""
-        from vitrine.sources.sinks import _fs
-        fs, p, _ = _fs(self.spark, f"{self.stock_log}/batch_id=-1/_SUCCESS")
-        if fs.exists(p):
+        if sinks.exists(self.spark, f"{self.out_root}/generation=0/batch_id=-1/_SUCCESS"):
             return
         skus = self.dims["barcodes"].select(*SKU).distinct()
         empty = self.spark.createDataFrame([], "style_id bigint, color_id bigint, size_id bigint, "
                                                "warehouse_id int, on_hand decimal(18,4), "
                                                "reserved decimal(18,4), available decimal(18,4)")
         stock_rows(skus, empty, self.dims, self.multiplier).write.mode("overwrite").parquet(
-            f"{self.stock_log}/batch_id=-1")
+            f"{self.out_root}/generation=0/batch_id=-1")
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        changed.select(*POSITION, "bal", "res").write.mode("overwrite").parquet(
-            f"{self.position_log}/batch_id={batch_id}")
-        touched = changed.select(*SKU).distinct()
-        log = (self.spark.read.parquet(self.position_log)
-               .where(F.col("batch_id") <= batch_id)
-               .join(touched, SKU, "left_semi"))
-        current = top_one(log, POSITION, [F.col("batch_id")], ["bal", "res"])
-        rows = stock_rows(touched, _positions_frame(current), self.dims, self.multiplier)
+        rows = stock_rows(changed.select(*SKU).distinct(), _positions_frame(changed), self.dims,
+                          self.multiplier, only_positions=True)
         rows.write.mode("overwrite").parquet(f"{self.stock_log}/batch_id={batch_id}")
 
     def start(self, available_now: bool = True,
@@ -137,9 +124,47 @@ class StockStream:
                   else writer.trigger(processingTime=processing_time))
         return writer.start()
 
+    def compact(self) -> int:
+        """Fold the current log into the next generation (run while the stream is stopped);
+        later batches go there. Earlier generations stay until removed by their owner."""
+        current_gen = _generation(self.spark, self.out_root)
+        log = self.spark.read.parquet(self.stock_log)
+        last = log.agg(F.max("batch_id")).first()[0]
+        folded = _merged(log, with_ids=True)
+        target = f"{self.out_root}/generation={current_gen + 1}/batch_id={last}"
+        folded.write.mode("overwrite").parquet(target)
+        return current_gen + 1
+
+
+def _generation(spark: SparkSession, out_root: str) -> int:
+    fs, p, _ = sinks._fs(spark, out_root)
+    gens = [0]
+    if fs.exists(p):
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("generation="):
+                gens.append(int(name.split("=", 1)[1]))
+    return max(gens)
+
+
+def stock_log(spark: SparkSession, out_root: str) -> str:
+    """Folder of the newest generation of the stock log."""
+    return f"{out_root.rstrip('/')}/generation={_generation(spark, out_root)}"
+
+
+def _merged(log: DataFrame, with_ids: bool = False) -> DataFrame:
+    keys = SKU + ["warehouse_id"]
+    newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    rows = log.join(newest, keys + ["batch_id"], "left_semi")
+    real = rows.where(~F.col("placeholder")).select(*SKU).distinct()
+    placeholders = rows.where(F.col("placeholder")).join(real, SKU, "left_anti")
+    out = rows.where(~F.col("placeholder")).unionByName(placeholders)
+    if with_ids:
+        return out.drop("batch_id")
+    return out.select(*inv.STOCK_COLUMNS)
+
 
 def current_stock(spark: SparkSession, out_root: str) -> DataFrame:
-    """The maintained stock table: for each SKU, the rows written by its newest batch."""
-    log = spark.read.parquet(f"{out_root.rstrip('/')}/stock_log")
-    newest = log.groupBy(*SKU).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, SKU + ["batch_id"], "left_semi").select(*inv.STOCK_COLUMNS)
+    """The maintained stock table: the newest row per SKU and warehouse, without the zero
+    placeholders of SKUs that have a real position."""
+    return _merged(spark.read.parquet(stock_log(spark, out_root)))
