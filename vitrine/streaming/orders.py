@@ -31,10 +31,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _batches_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, root):
+def _latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The newest complete batch folder before ``batch_id``, found by listing folders."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
         return None
-    return spark.read.parquet(root).where(F.col("batch_id") < batch_id)
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(n)
+    if not done:
+        return None
+    return spark.read.parquet(f"{root}/batch_id={max(done)}")
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool,
@@ -50,9 +61,11 @@ class DispatchOnceStream:
 
     Orders arrive as versions. A streaming ``dropDuplicates`` on (tenant, order_id) keeps
     only the first version of each order, its state held in the checkpoint, so re-read
-    rows and later versions produce nothing; an order whose first version is unsynced is
-    validated and its payload built as in the batch dispatch. Accepted payloads are sent
-    with the transport, if one is given, unless a reply for the order has been landed.
+    rows and later versions produce nothing and no batch sees an order twice; an order
+    whose first version is unsynced is validated and its payload built as in the batch
+    dispatch. Accepted payloads are sent with the transport, if one is given; a batch whose
+    replies were already landed (a retry after the send) sends nothing again. Each batch
+    costs work in proportion to its own orders, not to the history.
     """
 
     def __init__(self, spark: SparkSession, orders_dir: str, tables: dict, out_root: str,
@@ -68,9 +81,6 @@ class DispatchOnceStream:
                                           self.t["colors"], self.t["sizes"])
         result = ops.dispatch(firsts, self.t["lines"], per_key, self.store_customer,
                               self.flat_price)
-        earlier = _batches_before(self.spark, f"{self.out}/dispatched", batch_id)
-        if earlier is not None:
-            result = result.join(earlier.select(*ORDER_KEY), ORDER_KEY, "left_anti")
         target = f"{self.out}/dispatched/batch_id={batch_id}"
         result.write.mode("overwrite").parquet(target)
         if self.transport is None:
@@ -80,9 +90,6 @@ class DispatchOnceStream:
             return
         outbox = ops.payload_json(self.spark.read.parquet(target), self.seller).select(
             "tenant", F.lit("order").alias("kind"), F.col("order_id").alias("key"), "payload")
-        before = _batches_before(self.spark, f"{self.out}/replies", batch_id)
-        if before is not None:
-            outbox = outbox.join(before.select("tenant", "key"), ["tenant", "key"], "left_anti")
         rest.send_payloads(outbox, self.transport, self.partitions).write.mode(
             "overwrite").parquet(landed)
 
@@ -118,10 +125,8 @@ class OrderCycleStream:
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.spark
         new = arrived.dropDuplicates(ORDER_KEY)
-        before = _batches_before(spark, self.orders_root, batch_id)
-        if before is not None:
-            last = before.agg(F.max("batch_id")).first()[0]
-            current = before.where(F.col("batch_id") == last).drop("batch_id")
+        current = _latest_before(spark, self.orders_root, batch_id)
+        if current is not None:
             orders = current.join(new.select(*ORDER_KEY), ORDER_KEY, "left_anti").unionByName(new)
         else:
             orders = new
@@ -186,18 +191,16 @@ class LateDocumentsStream:
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.spark
         arrived = arrived.withColumn("batch_id", F.lit(batch_id))
-        kept = _batches_before(spark, f"{self.out}/replies", batch_id)
-        replies = arrived if kept is None else kept.unionByName(arrived)
+        kept = _latest_before(spark, f"{self.out}/replies", batch_id)
+        replies = arrived if kept is None else kept.withColumn(
+            "batch_id", F.lit(batch_id - 1)).unionByName(arrived)
         replies = top_one(replies, ["tenant", "kind", "key"], [F.col("batch_id")],
-                          ["status", "body", "error"])
-        replies.write.mode("overwrite").parquet(f"{self.out}/replies/batch_id={batch_id}")
+                          ["status", "body", "error"]).withColumn("batch_id", F.lit(batch_id))
+        replies.drop("batch_id").write.mode("overwrite").parquet(f"{self.out}/replies/batch_id={batch_id}")
         replies = spark.read.parquet(f"{self.out}/replies/batch_id={batch_id}")
-        before = _batches_before(spark, f"{self.out}/orders", batch_id)
-        if before is None:
+        orders = _latest_before(spark, f"{self.out}/orders", batch_id)
+        if orders is None:
             orders = self.initial
-        else:
-            last = before.agg(F.max("batch_id")).first()[0]
-            orders = before.where(F.col("batch_id") == last).drop("batch_id")
         enriched, _ = docs.enrich(orders, replies, replies, replies)
         enriched.write.mode("overwrite").parquet(f"{self.out}/orders/batch_id={batch_id}")
 
