@@ -137,3 +137,14 @@ def test_positions_and_row_ids_are_dense_across_partitions(spark):
         assert sorted(ranks) == list(range(1, len(ranks) + 1))
     ids = [r.row_id for r in assign_row_ids(df, ["k"]).orderBy("k").collect()]
     assert ids == list(range(1, 1001))
+
+
+def test_report_column_filters(spark):
+    from vitrine.operators import reports as rep
+    orders = table(spark, "store_orders", [order(1), order(2, otype="B2B"), order(3, email="x@y.test")])
+    rows = rep.report_rows(orders)
+    got = {r.order_id for r in rep.column_filters(rows, [("customer_name", "contains", "cliente"),
+                                                          ("order_id", ">", 1)]).collect()}
+    assert got == {2, 3}
+    assert {r.order_id for r in rep.column_filters(rows, [("email", "isNotEmpty", None)]).collect()} == {3}
+    assert {r.order_id for r in rep.column_filters(rows, [("local_date", "startsWith", "01/")]).collect()} == {1, 2, 3}

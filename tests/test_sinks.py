@@ -69,3 +69,20 @@ def test_fetch_and_send_land_every_reply(spark):
     assert sent.status == 200 and '"eco": "{\\"x\\": 1}"' in sent.body
     log = rest.failure_log(rest.fetch_replies(keys, FlakyService()), "docs").collect()
     assert len(log) == 7 and all(r.job == "docs" for r in log)
+
+
+def test_ordered_calls_follow_the_worklist_within_each_task(spark):
+    seen = []
+
+    class Recorder:
+        """Answers everything; made up for the test."""
+
+        def __call__(self, tenant, kind, key, payload=None):
+            return 200, key
+
+    keys = spark.createDataFrame([("a", "sale", str(i)) for i in range(50, 0, -1)],
+                                 "tenant string, kind string, key string")
+    out = rest.fetch_replies(keys, Recorder(), partitions=1,
+                             order=[F.col("key").cast("long").desc()])
+    seen = [int(r.body) for r in out.collect()]
+    assert seen == list(range(50, 0, -1))

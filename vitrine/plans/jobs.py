@@ -138,7 +138,8 @@ def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transpor
     if sinks.exists(spark, landed_root):
         landed = spark.read.parquet(landed_root).where(F.col("status") == 200)
         outbox = outbox.join(landed.select("tenant", "key"), ["tenant", "key"], "left_anti")
-    replies = rest.send_payloads(outbox, transport, partitions)
+    replies = rest.send_payloads(outbox, transport, partitions,
+                                 order=[F.col("tenant"), F.col("key").cast("long")])
     sinks.append_rows(replies, landed_root)
     replies = spark.read.parquet(landed_root)
     acks = ops.acknowledgements(replies).select(*ORDER_KEY, "erp_number")

@@ -72,23 +72,33 @@ def _ship(transport) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
+def _spread(df: DataFrame, partitions: int | None, order=None) -> DataFrame:
+    """Spread requests over ``partitions`` tasks (the cap on concurrent calls); with an
+    order, as ranges called in that order within each task (the worklist order)."""
+    if order is not None:
+        parts = [partitions] if partitions else []
+        return df.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
+    if partitions:
+        return df.repartition(partitions, "tenant", "key")
+    return df
+
+
 def fetch_replies(requests_df: DataFrame, transport: Transport,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, order=None) -> DataFrame:
     """One landed reply per distinct (tenant, kind, key) request."""
     _ship(transport)
     keys = requests_df.select("tenant", "kind", F.col("key").cast("string")).distinct()
-    if partitions:
-        keys = keys.repartition(partitions, "tenant", "kind", "key")
+    keys = _spread(keys, partitions, order)
     return keys.mapInPandas(_call_all(transport, False), REPLY_SCHEMA)
 
 
 def send_payloads(outbox: DataFrame, transport: Transport,
-                  partitions: int | None = None) -> DataFrame:
-    """POST each outbox payload ``(tenant, kind, key, payload)`` and land the reply."""
+                  partitions: int | None = None, order=None) -> DataFrame:
+    """POST each outbox payload ``(tenant, kind, key, payload)`` and land the reply; with
+    an order (ascending order id for dispatch), calls follow it within each task."""
     _ship(transport)
     out = outbox.select("tenant", "kind", F.col("key").cast("string"), "payload")
-    if partitions:
-        out = out.repartition(partitions, "tenant", "key")
+    out = _spread(out, partitions, order)
     return out.mapInPandas(_call_all(transport, True), REPLY_SCHEMA)
 
 
