@@ -106,3 +106,34 @@ def test_history_carries_forward(spark):
         (2, 1, 1, 1, D("1"), M1, 3)])
     rows = {(r.style_id, r.month): r.qty for r in inv.stock_history_monthly(balances).collect()}
     assert rows == {(1, J1): D("6"), (1, F1): D("6"), (1, M1): D("6"), (2, M1): D("1")}
+
+
+def test_stock_turnover_carries_stock_through_quiet_months(spark):
+    styles, _, _ = dims(spark)
+    d = dt.date
+    balances = table(spark, "stock_balances", [
+        (1, 1, 1, 1, D("10"), d(2024, 1, 10), 1), (1, 1, 1, 1, D("99"), d(2024, 1, 10), 5),
+        (1, 1, 1, 1, D("6"), d(2024, 1, 20), 2), (1, 1, 1, 1, None, d(2024, 2, 3), 3),
+        (1, 1, 1, 1, D("8"), d(2024, 3, 5), 4), (1, 1, 1, 1, D("3"), d(2024, 3, 25), 6),
+        (1, 2, 1, 1, D("4"), d(2024, 2, 15), 7), (1, 2, 1, 1, D("4"), d(2024, 2, 20), 8),
+        (1, 2, 1, 1, D("4"), d(2024, 2, 20), 8),
+        (2, 1, 1, 2, D("-2"), d(2024, 3, 1), 9), (2, 1, 1, 2, D("-4"), d(2024, 3, 10), 10),
+        (9, 1, 1, 1, D("5"), d(2024, 4, 1), 11)])
+    out = {(r.style_id, r.warehouse_id, r.month): r
+           for r in inv.stock_turnover(balances, styles).collect()}
+    assert set(out) == {(1, 1, d(2024, m, 1)) for m in (1, 2, 3, 4)} | {
+        (2, 2, d(2024, 3, 1)), (2, 2, d(2024, 4, 1)), (9, 1, d(2024, 4, 1))}
+    got = {k: (r.opening, r.closing, r.units_in, r.units_out, r.avg_balance)
+           for k, r in out.items()}
+    assert got[(1, 1, d(2024, 1, 1))] == (10, 6, 0, 4, 8)
+    assert got[(1, 1, d(2024, 2, 1))] == (10, 10, 0, 0, 10)     # one carried, one new position
+    assert got[(1, 1, d(2024, 3, 1))] == (10, 7, 2, 5, D("8.5"))
+    assert got[(1, 1, d(2024, 4, 1))] == (7, 7, 0, 0, 7)
+    assert got[(2, 2, d(2024, 3, 1))] == (-2, -4, 0, 2, -3)
+    assert out[(1, 1, d(2024, 1, 1))].turnover == 0.5
+    assert abs(out[(1, 1, d(2024, 3, 1))].turnover - 5 / 8.5) < 1e-12
+    assert out[(2, 2, d(2024, 3, 1))].turnover is None           # no positive average stock
+    assert out[(9, 1, d(2024, 4, 1))].style_code is None
+    assert out[(1, 1, d(2024, 1, 1))].style_code == "10.001"
+    for r in out.values():
+        assert r.closing == r.opening + r.units_in - r.units_out

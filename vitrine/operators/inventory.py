@@ -365,6 +365,70 @@ def stock_history_monthly(balances: DataFrame) -> DataFrame:
             .select(*POSITION, F.col("month").cast("date").alias("month"), "qty"))
 
 
+def stock_turnover(balances: DataFrame, styles: DataFrame) -> DataFrame:
+    """Monthly stock movement per style and warehouse, to spot slow movers.
+
+    For every style, warehouse and month from the style's first balance month to the
+    table's last month: ``opening`` and ``closing`` stock (sums over the style's positions of
+    the last balance before the month, or the month's first balance for a new position, and
+    of the last balance at the month's end), ``units_in`` and ``units_out`` (rises and falls
+    between consecutive dated balances inside the month), their mean ``avg_balance`` and
+    ``turnover`` = units out / average stock (NULL unless the average is positive).
+
+    No position is expanded over the calendar. Each position's rows become one event row per
+    month it has balances in (the change of its closing stock, its opening stock when it is
+    new, its rises and falls); events are summed per style, warehouse and month, partially
+    on the map side, and the closing stock is a running sum of the closing changes. Windows
+    therefore hold one position's dates or one style's months, however hot a style is.
+    """
+    zero = F.lit(Decimal("0")).cast(QTY)
+    dated = first_read_per_date(counted_rows(balances)).drop("seq")
+    by_date = Window.partitionBy(*POSITION).orderBy("as_of")
+    change = F.col("qty") - F.col("_prev")
+    moves = (dated.withColumn("_prev", F.lag("qty").over(by_date))
+             .withColumn("month", F.trunc("as_of", "month").cast("date"))
+             .groupBy(*POSITION, "month")
+             .agg(F.min_by(F.coalesce("_prev", "qty"), "as_of").alias("_opening"),
+                  F.min_by(F.col("_prev").isNull(), "as_of").alias("_new"),
+                  F.max_by("qty", "as_of").alias("_closing"),
+                  F.sum(F.greatest(change, zero)).alias("_in"),
+                  F.sum(F.greatest(-change, zero)).alias("_out")))
+    by_month = Window.partitionBy(*POSITION).orderBy("month")
+    events = (moves
+              .withColumn("_delta", F.col("_closing")
+                          - F.coalesce(F.lag("_closing").over(by_month), zero))
+              .withColumn("_started", F.when(F.col("_new"), F.col("_opening")).otherwise(zero))
+              .groupBy("style_id", "warehouse_id", "month")
+              .agg(F.sum("_delta").alias("_delta"), F.sum("_started").alias("_started"),
+                   F.sum(F.coalesce("_in", zero)).alias("units_in"),
+                   F.sum(F.coalesce("_out", zero)).alias("units_out")))
+    last = dated.agg(F.max(F.trunc("as_of", "month"))).scalar()
+    style_months = Window.partitionBy("style_id", "warehouse_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(style_months), -1), F.lit(last))
+    filled = (events.withColumn("_until", until)
+              .select("style_id", "warehouse_id", "_delta", "_started", "units_in", "units_out",
+                      F.posexplode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))
+                      .alias("_i", "month")))
+    first = F.col("_i") == 0
+    filled = filled.select(
+        "style_id", "warehouse_id", F.col("month").cast("date").alias("month"),
+        *[F.when(first, F.col(c)).otherwise(zero).alias(c)
+          for c in ("_delta", "_started", "units_in", "units_out")])
+    closing = F.sum("_delta").over(style_months.rowsBetween(Window.unboundedPreceding, 0))
+    totals = (filled.withColumn("closing", closing.cast(QTY))
+              .withColumn("opening", (F.col("closing") - F.col("_delta")
+                                      + F.col("_started")).cast(QTY)))
+    average = ((F.col("opening") + F.col("closing")).cast("decimal(19,5)") / 2).cast("decimal(19,5)")
+    turnover = F.when(F.col("avg_balance") > 0,
+                      F.col("units_out").cast("double") / F.col("avg_balance").cast("double"))
+    return (totals.withColumn("avg_balance", average)
+            .join(style_codes(styles, None), "style_id", "left")
+            .select("style_id", "style_code", "warehouse_id", "month", "opening", "closing",
+                    F.col("units_in").cast(QTY).alias("units_in"),
+                    F.col("units_out").cast(QTY).alias("units_out"),
+                    "avg_balance", turnover.alias("turnover")))
+
+
 def approx_skus_per_warehouse(balances: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct SKUs with any balance row per warehouse (HyperLogLog++ sketches
     merged across tasks), with the exact row count."""

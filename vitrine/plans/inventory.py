@@ -129,6 +129,13 @@ def stock_history_monthly(spark: SparkSession, root: str) -> DataFrame:
     return inv.stock_history_monthly(Tables(spark, root).stock_balances)
 
 
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly opening and closing stock, units in and out and turnover per style and
+    warehouse."""
+    t = Tables(spark, root)
+    return inv.stock_turnover(t.stock_balances, t.erp_styles)
+
+
 def approx_skus_per_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct SKUs with a balance per warehouse."""
     return inv.approx_skus_per_warehouse(Tables(spark, root).stock_balances)
