@@ -78,12 +78,18 @@ def backfill_barcodes(orders: DataFrame, lines: DataFrame,
 
 
 def filled_lines(orders: DataFrame, lines: DataFrame, barcode_per_key: DataFrame) -> DataFrame:
-    """Lines of unsynced orders with missing barcodes filled where the key is known."""
+    """Lines of unsynced orders with missing barcodes filled where the key is known.
+
+    Only the lines that lack a barcode go through the lookup join on the SKU key; the
+    others pass straight on, so the bulk of the lines is not shuffled by SKU key (where a
+    best-selling SKU would also be a hot key) before being grouped by order.
+    """
+    todo = lines_of_unsynced(orders, lines)
+    lacking = missing_barcode(F.col("barcode"))
     found = barcode_per_key.select("sku_key", F.col("barcode").alias("_found"))
-    return (lines_of_unsynced(orders, lines).join(found, "sku_key", "left")
-            .withColumn("barcode", F.when(missing_barcode(F.col("barcode")), F.col("_found"))
-                        .otherwise(F.col("barcode")))
-            .drop("_found"))
+    filled = (todo.where(lacking).join(found, "sku_key", "left")
+              .withColumn("barcode", F.col("_found")).select(*todo.columns))
+    return todo.where(~lacking).unionByName(filled)
 
 
 def order_note(order_type: Column) -> Column:
