@@ -38,3 +38,26 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
     text = plan(QUERIES["top_reserved_skus"](spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def single_partition_inputs(text: str) -> list[str]:
+    """For every exchange into one partition, the operator that feeds it."""
+    nodes = [l for l in text.splitlines() if l.startswith("(")]
+    feeders, current = [], None
+    for line in text.splitlines():
+        if line.startswith("("):
+            current = line
+        elif "SinglePartition" in line and current and "Exchange" in current:
+            number = int(current[1:current.index(")")])
+            before = [n for n in nodes if n.startswith(f"({number - 1})")]
+            feeders.append(before[0] if before else "")
+    return feeders
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_only_partial_aggregates_reach_a_single_task(spark, data_dir, name):
+    """No query funnels raw rows into one task: a global window or an unbounded global
+    sort would; a global aggregate only sends one partial result per task."""
+    text = plan(QUERIES[name](spark, f"{data_dir}/sf0.001"))
+    for feeder in single_partition_inputs(text):
+        assert "Aggregate" in feeder, (name, feeder)
