@@ -148,3 +148,31 @@ def test_report_column_filters(spark):
     assert got == {2, 3}
     assert {r.order_id for r in rep.column_filters(rows, [("email", "isNotEmpty", None)]).collect()} == {3}
     assert {r.order_id for r in rep.column_filters(rows, [("local_date", "startsWith", "01/")]).collect()} == {1, 2, 3}
+
+
+def test_demand_over_stock_counts_only_unsynced_demand(spark):
+    from vitrine.operators import inventory as inv
+    orders = table(spark, "store_orders", [
+        order(1), order(2), order(3, synced=True), order(1, tenant="b")])
+    lines = table(spark, "order_lines", [
+        (10, 1, "a", "A1", "K1", 2, D("1")), (11, 1, "a", "A1", "K1", 3, D("1")),  # same order twice
+        (12, 2, "a", "", "K1", 1, D("1")),          # barcode filled from its SKU key
+        (13, 2, "a", None, "UNKNOWN", 9, D("1")),   # still without barcode: left out
+        (14, 3, "a", "A1", "K1", 50, D("1")),       # synced: already a reservation in the ERP
+        (15, 1, "b", "B1", "K2", 4, D("1")), (16, 1, "b", "C1", "K3", 1, D("1")),
+        (17, 1, "b", "N1", "K4", 2, D("1"))])       # barcode with no stock row at all
+    per_key = spark.createDataFrame([("K1", "A1")], "sku_key string, barcode string")
+    d = dt.date(2025, 1, 1)
+    balances = table(spark, "stock_balances", [
+        (1, 1, 1, 1, D("4.5"), d, 1), (2, 1, 1, 1, D("1"), d, 2), (3, 1, 1, 1, D("9"), d, 3),
+        (1, 1, 1, 2, D("100"), d, 4)])               # other warehouse: not the store's stock
+    reservations = table(spark, "stock_reservations", [(2, 1, 1, 1, D("3"))])
+    barcodes = table(spark, "sku_barcodes", [
+        (1, 1, 1, "A1", 1), (2, 1, 1, "B1", 2), (3, 1, 1, "C1", 3)])
+    available = inv.barcode_availability(balances, reservations, barcodes, 1)
+    out = {r.barcode: (r.orders, r.demand, r.available, r.shortfall)
+           for r in ops.demand_over_stock(orders, lines, per_key, available).collect()}
+    assert out == {
+        "A1": (2, 6, 5, 1),      # 4.5 rounds half away to 5
+        "B1": (1, 4, -2, 4),     # oversold already: the whole demand is short
+        "N1": (1, 2, 0, 2)}      # C1 has enough stock

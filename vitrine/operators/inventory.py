@@ -161,6 +161,17 @@ def barcode_per_sku_key(barcodes: DataFrame, styles: DataFrame, colors: DataFram
     return labelled.groupBy("sku_key").agg(F.min("barcode").alias("barcode"))
 
 
+def barcode_availability(balances: DataFrame, reservations: DataFrame, barcodes: DataFrame,
+                         warehouse: int = 1) -> DataFrame:
+    """Available units per barcode in one warehouse, as the store's stock table shows them:
+    each SKU's availability rounded half away from zero, summed over the SKUs whose chosen
+    barcode it is. Barcodes of SKUs without a position there are absent."""
+    positions = balance_and_reserved(balances, reservations, (warehouse,))
+    return (sku_barcode(barcodes).join(positions, SKU)
+            .groupBy("barcode")
+            .agg(F.sum(money.round_half_away(F.col("available"))).cast("long").alias("available")))
+
+
 def rounded_qty(c: str) -> Column:
     """Quantity column ``c`` rounded half away from zero to a 32-bit int (NULL when out of range)."""
     return money.to_int32(money.round_half_away(F.col(c))).alias(c)

@@ -313,6 +313,29 @@ def apply_acknowledgements(orders: DataFrame, acks: DataFrame) -> DataFrame:
     return apply_patch(orders, patch, ORDER_KEY, ["synced", "status", "erp_number"])
 
 
+def demand_over_stock(orders: DataFrame, lines: DataFrame, barcode_per_key: DataFrame,
+                      available: DataFrame) -> DataFrame:
+    """Barcodes that unsynced orders ask for in larger quantity than the stock has.
+
+    Orders already sent to the ERP are reservations there and so already lower the
+    available stock; unsynced orders are the demand the stock does not yet reflect. Their
+    lines (barcodes filled as for dispatch; lines still without one are left out) are summed
+    per barcode over all tenants and compared with ``available`` (barcode, available; a
+    barcode missing there has none). Returns the number of orders, the demand, the available
+    units and the shortfall, the demand beyond the positive part of the stock.
+    """
+    demand = (filled_lines(orders, lines, barcode_per_key)
+              .where(F.col("barcode").isNotNull())
+              .groupBy("barcode")
+              .agg(F.count_distinct("tenant", "order_id").alias("orders"),
+                   F.sum("quantity").cast("long").alias("demand")))
+    have = F.coalesce(F.col("available"), F.lit(0).cast("long"))
+    return (demand.join(available.select("barcode", "available"), "barcode", "left")
+            .select("barcode", "orders", "demand", have.alias("available"))
+            .withColumn("shortfall", F.col("demand") - F.greatest(F.col("available"), F.lit(0)))
+            .where(F.col("shortfall") > 0))
+
+
 def b2b_price_mismatches(orders: DataFrame, lines: DataFrame, barcode_per_key: DataFrame,
                          priced: DataFrame) -> DataFrame:
     """Lines of unsynced B2B orders (barcodes filled as for dispatch) whose unit price is

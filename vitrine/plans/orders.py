@@ -90,6 +90,15 @@ def order_backlog(spark: SparkSession, root: str) -> DataFrame:
     return ops.order_backlog(Tables(spark, root).store_orders)
 
 
+def demand_over_stock(spark: SparkSession, root: str, warehouse: int = 1) -> DataFrame:
+    """Barcodes whose quantity in unsynced orders exceeds the available stock of the store's
+    warehouse, so they would be oversold once those orders reach the ERP."""
+    t = Tables(spark, root)
+    available = inv.barcode_availability(t.stock_balances, t.stock_reservations,
+                                         t.sku_barcodes, warehouse)
+    return ops.demand_over_stock(t.store_orders, t.order_lines, _barcode_per_key(t), available)
+
+
 def b2b_price_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Unsynced B2B order lines priced differently from the barcode's wholesale price."""
     t = Tables(spark, root)

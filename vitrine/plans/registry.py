@@ -32,7 +32,7 @@ QUERIES.update({
         "pending_orders", "empty_orders", "nest_order_items", "backfill_barcodes",
         "order_dispatch", "check_keys", "pending_work", "order_release",
         "missing_contact_orders", "latest_contact", "contact_completion", "customer_orders",
-        "order_backlog", "b2b_price_mismatches",
+        "order_backlog", "b2b_price_mismatches", "demand_over_stock",
     ]
 })
 QUERIES.update({
