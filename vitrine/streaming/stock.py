@@ -57,10 +57,11 @@ def stock_rows(skus: DataFrame, positions: DataFrame, dims: dict,
     """Stock rows (with SKU ids) of the given SKUs, from their barcode, price, labels and
     positions; the same rules as the batch stock table. With ``only_positions`` the rows of
     the given positions only, else every SKU with a zero row where it has none."""
-    barcodes = dims["barcodes"].join(skus, SKU, "left_semi")
-    per_sku = (inv.sku_barcode(barcodes)
-               .join(inv.priced_barcodes(dims["prices"], multiplier).drop("price"),
-                     "barcode", "left"))
+    chosen = inv.sku_barcode(dims["barcodes"].join(skus, SKU, "left_semi"))
+    # Only the price rows of the chosen barcodes are aggregated, so a micro-batch's price
+    # work follows the SKUs it changed rather than the size of the price history.
+    prices = dims["prices"].join(chosen.select("barcode"), "barcode", "left_semi")
+    per_sku = chosen.join(inv.priced_barcodes(prices, multiplier).drop("price"), "barcode", "left")
     labelled = inv.with_sku_labels(per_sku, dims["styles"], dims["colors"], dims["sizes"])
     zero = F.lit(Decimal("0")).cast(inv.QTY)
     zero_price = F.lit(Decimal("0.00")).cast("decimal(13,2)")
