@@ -386,49 +386,47 @@ def stock_turnover(balances: DataFrame, styles: DataFrame) -> DataFrame:
     between consecutive dated balances inside the month), their mean ``avg_balance`` and
     ``turnover`` = units out / average stock (NULL unless the average is positive).
 
-    No position is expanded over the calendar. Each position's rows become one event row per
-    month it has balances in (the change of its closing stock, its opening stock when it is
-    new, its rises and falls); events are summed per style, warehouse and month, partially
-    on the map side, and the closing stock is a running sum of the closing changes. Windows
-    therefore hold one position's dates or one style's months, however hot a style is.
+    No position is expanded over the calendar. Each dated balance becomes an event (its
+    quantity when it starts a position, else its rise or fall against the previous one);
+    events are summed per style, warehouse and month, partially on the map side, and the
+    closing stock is their running sum. Windows therefore hold one position's dates or one
+    style's months, however hot a style is.
     """
     zero = F.lit(Decimal("0")).cast(QTY)
     dated = first_read_per_date(counted_rows(balances)).drop("seq")
     by_date = Window.partitionBy(*POSITION).orderBy("as_of")
-    change = F.col("qty") - F.col("_prev")
-    moves = (dated.withColumn("_prev", F.lag("qty").over(by_date))
-             .withColumn("month", F.trunc("as_of", "month").cast("date"))
-             .groupBy(*POSITION, "month")
-             .agg(F.min_by(F.coalesce("_prev", "qty"), "as_of").alias("_opening"),
-                  F.min_by(F.col("_prev").isNull(), "as_of").alias("_new"),
-                  F.max_by("qty", "as_of").alias("_closing"),
-                  F.sum(F.greatest(change, zero)).alias("_in"),
-                  F.sum(F.greatest(-change, zero)).alias("_out")))
-    by_month = Window.partitionBy(*POSITION).orderBy("month")
-    events = (moves
-              .withColumn("_delta", F.col("_closing")
-                          - F.coalesce(F.lag("_closing").over(by_month), zero))
-              .withColumn("_started", F.when(F.col("_new"), F.col("_opening")).otherwise(zero))
+    change = F.coalesce(F.col("qty") - F.col("_prev"), zero)
+    # A position's first balance starts its stock; each later one moves it up or down.
+    events = (dated.withColumn("_prev", F.lag("qty").over(by_date))
+              .select("style_id", "warehouse_id",
+                      F.trunc("as_of", "month").cast("date").alias("month"),
+                      F.when(F.col("_prev").isNull(), F.col("qty")).otherwise(zero)
+                      .alias("_started"),
+                      F.greatest(change, zero).alias("_in"), F.greatest(-change, zero).alias("_out"))
               .groupBy("style_id", "warehouse_id", "month")
-              .agg(F.sum("_delta").alias("_delta"), F.sum("_started").alias("_started"),
-                   F.sum(F.coalesce("_in", zero)).alias("units_in"),
-                   F.sum(F.coalesce("_out", zero)).alias("units_out")))
+              .agg(F.sum("_started").alias("_started"), F.sum("_in").alias("units_in"),
+                   F.sum("_out").alias("units_out")))
+    # Closing stock is the running sum of starts, rises and falls over the event months, in
+    # the same window that finds the span until the next event month; the months between
+    # events repeat the closing stock, so they are generated afterwards without a sort.
     last = dated.agg(F.max(F.trunc("as_of", "month"))).scalar()
     style_months = Window.partitionBy("style_id", "warehouse_id").orderBy("month")
     until = F.coalesce(F.add_months(F.lead("month").over(style_months), -1), F.lit(last))
-    filled = (events.withColumn("_until", until)
-              .select("style_id", "warehouse_id", "_delta", "_started", "units_in", "units_out",
-                      F.posexplode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))
-                      .alias("_i", "month")))
+    moved = F.col("_started") + F.col("units_in") - F.col("units_out")
+    closing = F.sum(moved).over(style_months.rowsBetween(Window.unboundedPreceding, 0))
+    spans = (events.withColumn("_until", until).withColumn("_closing", closing.cast(QTY))
+             .withColumn("_opening", (F.col("_closing") - F.col("units_in")
+                                      + F.col("units_out")).cast(QTY)))
+    filled = spans.select("style_id", "warehouse_id", "_opening", "_closing", "units_in",
+                          "units_out",
+                          F.posexplode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))
+                          .alias("_i", "month"))
     first = F.col("_i") == 0
-    filled = filled.select(
+    totals = filled.select(
         "style_id", "warehouse_id", F.col("month").cast("date").alias("month"),
-        *[F.when(first, F.col(c)).otherwise(zero).alias(c)
-          for c in ("_delta", "_started", "units_in", "units_out")])
-    closing = F.sum("_delta").over(style_months.rowsBetween(Window.unboundedPreceding, 0))
-    totals = (filled.withColumn("closing", closing.cast(QTY))
-              .withColumn("opening", (F.col("closing") - F.col("_delta")
-                                      + F.col("_started")).cast(QTY)))
+        F.when(first, F.col("_opening")).otherwise(F.col("_closing")).alias("opening"),
+        F.col("_closing").alias("closing"),
+        *[F.when(first, F.col(c)).otherwise(zero).alias(c) for c in ("units_in", "units_out")])
     average = ((F.col("opening") + F.col("closing")).cast("decimal(19,5)") / 2).cast("decimal(19,5)")
     turnover = F.when(F.col("avg_balance") > 0,
                       F.col("units_out").cast("double") / F.col("avg_balance").cast("double"))
