@@ -365,7 +365,9 @@ def stock_history_monthly(balances: DataFrame) -> DataFrame:
     grows with positions times months and no global calendar is joined.
     """
     rows = counted_rows(balances).withColumn("month", F.trunc("as_of", "month").cast("date"))
-    monthly = (first_read_per_date(rows, POSITION + ["month"])
+    # After the first read per date a position holds at most one row per date, so one
+    # shuffle by position serves both the month's latest balance and the window.
+    monthly = (first_read_per_date(rows, POSITION + ["month"]).repartition(*POSITION)
                .groupBy(*POSITION, "month").agg(F.max_by("qty", "as_of").alias("qty")))
     last = rows.agg(F.max("month")).scalar()
     w = Window.partitionBy(*POSITION).orderBy("month")
