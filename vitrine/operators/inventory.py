@@ -274,11 +274,13 @@ def position_keys(balances: DataFrame, reservations: DataFrame) -> DataFrame:
 
 
 def warehouses_per_sku(balances: DataFrame, reservations: DataFrame) -> DataFrame:
-    """The distinct warehouses, ascending, in which each SKU has any row."""
-    both = (balances.select(*POSITION).distinct()
-            .unionByName(reservations.select(*POSITION).distinct()).distinct())
+    """The distinct warehouses, ascending, in which each SKU has any row.
+
+    One set aggregation over both sources: its map-side step already keeps each SKU's
+    warehouses once per task, so the rows are shuffled once, by SKU."""
+    both = balances.select(*POSITION).unionByName(reservations.select(*POSITION))
     return (both.groupBy(*SKU)
-            .agg(F.array_sort(F.collect_list("warehouse_id")).alias("warehouses")))
+            .agg(F.array_sort(F.collect_set("warehouse_id")).alias("warehouses")))
 
 
 def distinct_skus(barcodes: DataFrame) -> DataFrame:
