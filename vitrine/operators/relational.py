@@ -1,5 +1,5 @@
-"""Generic relational building blocks: one row per key, checked broadcasts, keyed patches,
-load-time conformance, surrogate ids and key checks."""
+"""Generic relational building blocks: one row per key, keyed patches, load-time
+conformance, dense ids and positions without single-task windows, and key checks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             values: Sequence[str]) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is greatest, returning ``values``.
