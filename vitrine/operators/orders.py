@@ -201,12 +201,25 @@ def release_queue(orders: DataFrame, run_date: dt.date | None = None,
                     F.date_add(day, window_days).alias("window_to")))
 
 
+def lacks_contact(min_tax_len: int = 11) -> Column:
+    """An email or a phone is NULL and the stripped tax id is long enough to look up."""
+    return ((F.col("email").isNull() | F.col("phone").isNull())
+            & (F.length(text.strip("tax_id")) >= min_tax_len))
+
+
+def needs_work(orders: DataFrame) -> Column:
+    """True while the order cycle can still change an order: it is unsynced, waiting for
+    release, or lacks a contact that a contact record could fill. Never NULL."""
+    return (F.coalesce(~F.col("synced"), F.lit(False))
+            | F.coalesce(waiting_release(orders), F.lit(False))
+            | F.coalesce(lacks_contact(), F.lit(False)))
+
+
 def missing_contact_orders(orders: DataFrame, min_tax_len: int = 11) -> DataFrame:
     """Orders lacking an email or a phone (NULL only) whose stripped tax id is long enough
     to look up."""
     key = text.strip("tax_id")
-    return (orders.where((F.col("email").isNull() | F.col("phone").isNull())
-                         & (F.length(key) >= min_tax_len))
+    return (orders.where(lacks_contact(min_tax_len))
             .select(*ORDER_KEY, key.alias("tax_key"),
                     F.col("email").isNull().alias("email_missing"),
                     F.col("phone").isNull().alias("phone_missing")))

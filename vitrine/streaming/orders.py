@@ -31,18 +31,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest complete batch folder before ``batch_id``, found by listing folders."""
+def _complete_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batch folders under ``root`` that were written completely, ascending."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
-        return None
+        return []
     done = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(n)
+        if name.startswith("batch_id=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def _latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The newest complete batch folder before ``batch_id``, found by listing folders."""
+    done = [n for n in _complete_batches(spark, root) if n < batch_id]
     if not done:
         return None
     return spark.read.parquet(f"{root}/batch_id={max(done)}")
@@ -105,10 +110,17 @@ def dispatched_orders(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 class OrderCycleStream:
-    """The order cycle over arriving orders: merge the batch into the current orders,
+    """The order cycle over arriving orders: merge the batch into the open orders,
     dispatch unsynced orders (when there are any), release the synced ones waiting
-    (when there are any), then fill missing contacts, and write one new orders version and
-    one log row per tenant and step."""
+    (when there are any), then fill missing contacts, and log one row per tenant and step.
+
+    Only orders the cycle can still change are carried from batch to batch: the open set
+    (unsynced, waiting for release, or lacking a contact a record could fill) is rewritten
+    whole under ``open/batch_id=<id>``, and orders that leave it are appended once under
+    ``closed/batch_id=<id>``. A batch therefore reads and writes the open set and its own
+    arrivals, not the order history; ``current_orders`` gives the whole table. A new
+    version of a closed order simply re-enters the open set and, being newer, wins.
+    """
 
     def __init__(self, spark: SparkSession, orders_dir: str, tables: dict, out_root: str,
                  checkpoint: str, store_customer: str, flat_price: Decimal, transport,
@@ -118,16 +130,12 @@ class OrderCycleStream:
         self.store_customer, self.flat_price = store_customer, flat_price
         self.transport, self.seller, self.partitions = transport, seller, partitions
 
-    @property
-    def orders_root(self) -> str:
-        return f"{self.out}/orders"
-
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.spark
         new = arrived.dropDuplicates(ORDER_KEY)
-        current = _latest_before(spark, self.orders_root, batch_id)
-        if current is not None:
-            orders = current.join(new.select(*ORDER_KEY), ORDER_KEY, "left_anti").unionByName(new)
+        carried = _latest_before(spark, f"{self.out}/open", batch_id)
+        if carried is not None:
+            orders = carried.join(new.select(*ORDER_KEY), ORDER_KEY, "left_anti").unionByName(new)
         else:
             orders = new
         orders = orders.checkpoint(eager=True)
@@ -155,7 +163,12 @@ class OrderCycleStream:
         logs.append(filled.groupBy("tenant").agg(F.sum("filled").alias("n"))
                     .withColumn("step", F.lit("contacts")))
         orders = apply_patch(orders, filled.drop("filled"), ORDER_KEY, ["email", "phone"])
-        orders.write.mode("overwrite").parquet(f"{self.orders_root}/batch_id={batch_id}")
+        orders = orders.checkpoint(eager=True)
+        still_open = ops.needs_work(orders)
+        orders.where(~still_open).write.mode("overwrite").parquet(
+            f"{self.out}/closed/batch_id={batch_id}")
+        orders.where(still_open).write.mode("overwrite").parquet(
+            f"{self.out}/open/batch_id={batch_id}")
         log = logs[0]
         for extra in logs[1:]:
             log = log.unionByName(extra)
@@ -167,6 +180,24 @@ class OrderCycleStream:
         return _start(orders, self._apply, self.checkpoint, available_now, processing_time)
 
 
+def current_orders(spark: SparkSession, out_root: str) -> DataFrame:
+    """The orders table the order cycle maintains, as of its newest complete batch: the
+    newest row of each order among that batch's open set and the orders closed up to it."""
+    out = out_root.rstrip("/")
+    opened = _complete_batches(spark, f"{out}/open")
+    if not opened:
+        raise ValueError(f"no complete batch under {out}/open")
+    last = opened[-1]
+    closed = [n for n in _complete_batches(spark, f"{out}/closed") if n <= last]
+    rows = spark.read.parquet(f"{out}/open/batch_id={last}").withColumn("batch_id", F.lit(last))
+    if closed:
+        rows = rows.unionByName(
+            spark.read.option("basePath", f"{out}/closed")
+            .parquet(*[f"{out}/closed/batch_id={n}" for n in closed]))
+    newest = rows.groupBy(*ORDER_KEY).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*ORDER_KEY, "batch_id"], "left_semi").drop("batch_id")
+
+
 def latest_batch_table(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the newest batch of a per-batch table."""
     df = spark.read.parquet(root)
