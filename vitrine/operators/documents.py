@@ -22,6 +22,15 @@ def worklist_conditions() -> list[tuple[str, Column]]:
     ]
 
 
+def lacks_documents() -> Column:
+    """True while an order is on any of the three worklists, so that enrichment can still
+    change it. Never NULL."""
+    cond = F.lit(False)
+    for _, on_list in worklist_conditions():
+        cond = cond | F.coalesce(on_list, F.lit(False))
+    return cond
+
+
 def document_worklists(orders: DataFrame) -> DataFrame:
     """One row per order and worklist it is on, numbered by descending order id within
     (tenant, list), the order in which enrichment calls the service."""

@@ -181,7 +181,7 @@ class OrderCycleStream:
 
 
 def current_orders(spark: SparkSession, out_root: str) -> DataFrame:
-    """The orders table the order cycle maintains, as of its newest complete batch: the
+    """The orders table an order stream maintains, as of its newest complete batch: the
     newest row of each order among that batch's open set and the orders closed up to it."""
     out = out_root.rstrip("/")
     opened = _complete_batches(spark, f"{out}/open")
@@ -195,23 +195,19 @@ def current_orders(spark: SparkSession, out_root: str) -> DataFrame:
             spark.read.option("basePath", f"{out}/closed")
             .parquet(*[f"{out}/closed/batch_id={n}" for n in closed]))
     newest = rows.groupBy(*ORDER_KEY).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*ORDER_KEY, "batch_id"], "left_semi").drop("batch_id")
-
-
-def latest_batch_table(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the newest batch of a per-batch table."""
-    df = spark.read.parquet(root)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return rows.join(newest, [*ORDER_KEY, "batch_id"], "left_semi").select(*columns)
 
 
 class LateDocumentsStream:
     """Attach sales, invoices and invoice amounts whenever their replies arrive.
 
     Replies arrive as files of landed rows. Each batch merges them into the kept replies
-    (the newest per request), enriches the current orders, and writes the new orders
-    version. Replies are never dropped for being late, so an order that lacks a document
-    picks it up in whichever later batch the document appears.
+    (the newest per request) and enriches the orders that still lack a document. Replies are
+    never dropped for being late, so an order that lacks a document picks it up in whichever
+    later batch the document appears. As in the order cycle, only those open orders are
+    carried between batches (``open/batch_id=<id>``); completed ones are appended once under
+    ``closed/batch_id=<id>``, and ``current_orders`` gives the whole table.
     """
 
     def __init__(self, spark: SparkSession, orders: DataFrame, replies_dir: str,
@@ -229,11 +225,16 @@ class LateDocumentsStream:
                           ["status", "body", "error"]).withColumn("batch_id", F.lit(batch_id))
         replies.drop("batch_id").write.mode("overwrite").parquet(f"{self.out}/replies/batch_id={batch_id}")
         replies = spark.read.parquet(f"{self.out}/replies/batch_id={batch_id}")
-        orders = _latest_before(spark, f"{self.out}/orders", batch_id)
+        orders = _latest_before(spark, f"{self.out}/open", batch_id)
         if orders is None:
             orders = self.initial
         enriched, _ = docs.enrich(orders, replies, replies, replies)
-        enriched.write.mode("overwrite").parquet(f"{self.out}/orders/batch_id={batch_id}")
+        enriched = enriched.checkpoint(eager=True)
+        still_open = docs.lacks_documents()
+        enriched.where(~still_open).write.mode("overwrite").parquet(
+            f"{self.out}/closed/batch_id={batch_id}")
+        enriched.where(still_open).write.mode("overwrite").parquet(
+            f"{self.out}/open/batch_id={batch_id}")
 
     def start(self, available_now: bool = True, processing_time: str = "10 minutes"):
         schema = "tenant string, kind string, key string, status int, body string, error string"
