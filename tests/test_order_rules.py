@@ -176,3 +176,25 @@ def test_demand_over_stock_counts_only_unsynced_demand(spark):
         "A1": (2, 6, 5, 1),      # 4.5 rounds half away to 5
         "B1": (1, 4, -2, 4),     # oversold already: the whole demand is short
         "N1": (1, 2, 0, 2)}      # C1 has enough stock
+
+
+def test_open_orders_are_those_a_later_step_can_change(spark):
+    from vitrine.operators import documents as docs
+    orders = table(spark, "store_orders", [
+        order(1),                                                     # unsynced
+        order(2, synced=True, erp=5, released=False, email="e", phone="p"),   # waiting release
+        order(3, synced=True, erp=0, released=False, email="e", phone="p"),   # number 0: never released
+        order(4, synced=True, erp=5, released=None, email="e", phone="p"),    # NULL is not false
+        order(5, synced=True, erp=5, released=True, email=None, phone="p"),   # contact to fill
+        order(6, synced=True, erp=5, released=True, tax="123", phone="p")])   # tax id too short
+    got = {r.order_id: r.open for r in
+           orders.select("order_id", ops.needs_work(orders).alias("open")).collect()}
+    assert got == {1: True, 2: True, 3: False, 4: False, 5: True, 6: False}
+    with_docs = orders.select(
+        "order_id", F.lit("S").alias("sale_number"), F.lit("N").alias("invoice_number"),
+        F.when(F.col("order_id") == 1, F.lit("I")).alias("invoice_id"),
+        F.lit(None).cast("decimal(19,2)").alias("invoice_total"),
+        F.lit(None).cast("decimal(19,2)").alias("freight"))
+    lacking = {r.order_id: r.open for r in
+               with_docs.select("order_id", docs.lacks_documents().alias("open")).collect()}
+    assert lacking == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
