@@ -207,7 +207,8 @@ class LateDocumentsStream:
     never dropped for being late, so an order that lacks a document picks it up in whichever
     later batch the document appears. As in the order cycle, only those open orders are
     carried between batches (``open/batch_id=<id>``); completed ones are appended once under
-    ``closed/batch_id=<id>``, and ``current_orders`` gives the whole table.
+    ``closed/batch_id=<id>``, and ``current_orders`` gives the whole table. Kept replies are
+    trimmed to those a later batch could still use.
     """
 
     def __init__(self, spark: SparkSession, orders: DataFrame, replies_dir: str,
@@ -215,19 +216,40 @@ class LateDocumentsStream:
         self.spark, self.initial, self.replies_dir = spark, orders, replies_dir
         self.out, self.checkpoint = out_root.rstrip("/"), checkpoint
 
+    def _usable(self, replies: DataFrame, orders: DataFrame, batch_id: int) -> DataFrame:
+        """The replies a batch from this one on could still use.
+
+        Sale and invoice replies are kept only while an open order still asks for them (no
+        sale yet, or no invoice yet). Detail replies are keyed by an invoice id that may only
+        become known later, so they are kept, except those of the orders closed in the
+        previous batch (unless an open order has the same invoice id).
+        """
+        by_order = replies.where(F.col("kind").isin("sale", "invoice")).join(
+            docs.lookup_requests(orders), ["tenant", "kind", "key"], "left_semi")
+        details = replies.where(~F.col("kind").isin("sale", "invoice"))
+        closed = _latest_before(self.spark, f"{self.out}/closed", batch_id)
+        if closed is not None:
+            done = (closed.where(F.col("invoice_id").isNotNull())
+                    .select("tenant", F.col("invoice_id").alias("key"))
+                    .join(orders.select("tenant", F.col("invoice_id").alias("key")),
+                          ["tenant", "key"], "left_anti"))
+            details = details.join(done, ["tenant", "key"], "left_anti")
+        return by_order.unionByName(details)
+
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        orders = _latest_before(spark, f"{self.out}/open", batch_id)
+        if orders is None:
+            orders = self.initial
         arrived = arrived.withColumn("batch_id", F.lit(batch_id))
         kept = _latest_before(spark, f"{self.out}/replies", batch_id)
         replies = arrived if kept is None else kept.withColumn(
             "batch_id", F.lit(batch_id - 1)).unionByName(arrived)
         replies = top_one(replies, ["tenant", "kind", "key"], [F.col("batch_id")],
-                          ["status", "body", "error"]).withColumn("batch_id", F.lit(batch_id))
-        replies.drop("batch_id").write.mode("overwrite").parquet(f"{self.out}/replies/batch_id={batch_id}")
+                          ["status", "body", "error"])
+        self._usable(replies, orders, batch_id).write.mode("overwrite").parquet(
+            f"{self.out}/replies/batch_id={batch_id}")
         replies = spark.read.parquet(f"{self.out}/replies/batch_id={batch_id}")
-        orders = _latest_before(spark, f"{self.out}/open", batch_id)
-        if orders is None:
-            orders = self.initial
         enriched, _ = docs.enrich(orders, replies, replies, replies)
         enriched = enriched.checkpoint(eager=True)
         still_open = docs.lacks_documents()
