@@ -60,3 +60,35 @@ def test_stock_stream_equals_batch_after_restart(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     rows = {r.barcode: (r.warehouse_id, r.on_hand, r.reserved) for r in got.collect()}
     assert rows == {"111": (1, 5, 3), "222": (1, 3, 0), "333": (0, 0, 0)}
+
+
+def test_late_documents_keep_only_usable_replies(spark, scratch):
+    """Reply bodies are made up for the test."""
+    from tests.test_order_rules import order
+    from vitrine.streaming.orders import LateDocumentsStream, current_orders
+    schema = "tenant string, kind string, key string, status int, body string, error string"
+    detail = '{"data":{"valorNota":100.1,"valorFrete":9,"itens":[{},{}]}}'
+    rounds = [
+        [("a", "detail", "I1", 200, detail, None),            # before its invoice is known
+         ("a", "sale", "2", 200, '{"data":[{"numero":"S2","numeroLoja":"2"}]}', None),
+         ("a", "sale", "99", 200, '{"data":[{"numero":"S99","numeroLoja":"99"}]}', None)],
+        [("a", "sale", "1", 200, '{"data":[{"numero":"S1","numeroLoja":"1"}]}', None),
+         ("a", "invoice", "1", 200, '{"data":[{"id":"I1","numero":"N1"}]}', None),
+         ("a", "invoice", "2", 200, '{"data":[{"id":"I2","numero":"N2"}]}', None)],
+        [("a", "detail", "I2", 200, detail, None)]]
+    orders = table(spark, "store_orders", [order(1), order(2)])
+    job = LateDocumentsStream(spark, orders, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    kept = []
+    for i, rows in enumerate(rounds):
+        drop_in(spark.createDataFrame(rows, schema), f"{scratch}/in", f"r{i}")
+        job.start().awaitTermination()
+        kept.append(sorted((r.kind, r.key) for r in
+                           spark.read.parquet(f"{scratch}/out/replies/batch_id={i}").collect()))
+    assert kept == [[("detail", "I1"), ("sale", "2")],
+                    [("detail", "I1"), ("invoice", "1"), ("invoice", "2"), ("sale", "1")],
+                    [("detail", "I2")]]
+    got = {r.order_id: (r.sale_number, r.invoice_number, r.invoice_id, r.invoice_total, r.freight)
+           for r in current_orders(spark, f"{scratch}/out").collect()}
+    assert got == {1: ("S1", "N1", "I1", D("100.10"), D("9.00")),
+                   2: ("S2", "N2", "I2", D("100.10"), D("9.00"))}
+    assert spark.read.parquet(f"{scratch}/out/open/batch_id=2").count() == 0
