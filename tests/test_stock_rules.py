@@ -137,3 +137,19 @@ def test_stock_turnover_carries_stock_through_quiet_months(spark):
     assert out[(1, 1, d(2024, 1, 1))].style_code == "10.001"
     for r in out.values():
         assert r.closing == r.opening + r.units_in - r.units_out
+
+
+def test_price_changes_compare_the_two_latest_reads(spark):
+    prices = table(spark, "barcode_prices", [
+        ("A", D("5.00"), 1), ("A", D("10.95"), 2), ("A", D("10.99"), 3),   # same channel prices
+        ("B", D("10.00"), 4), ("B", D("12.00"), 5), ("B", D("12.00"), 5),  # copies of one read
+        ("C", None, 6), ("C", D("3.50"), 7),                                # priced at last
+        ("D", D("7.00"), 8),                                                # one read only
+        ("E", D("4.00"), 9), ("E", D("0"), 10)])                            # price removed
+    out = {r.barcode: (r.previous_price, r.latest_price, r.previous_b2c, r.latest_b2c,
+                       r.previous_b2b, r.latest_b2b)
+           for r in inv.price_changes(prices, D("2.0")).collect()}
+    assert out == {
+        "B": (D("10.00"), D("12.00"), D("20.90"), D("24.90"), D("10.90"), D("12.90")),
+        "C": (None, D("3.50"), D("0.00"), D("7.90"), D("0.00"), D("3.90")),
+        "E": (D("4.00"), D("0.00"), D("8.90"), D("0.00"), D("4.90"), D("0.00"))}

@@ -100,6 +100,29 @@ def priced_barcodes(prices: DataFrame, multiplier: Decimal) -> DataFrame:
                                         b2b.alias("price_b2b"))
 
 
+def price_changes(prices: DataFrame, multiplier: Decimal) -> DataFrame:
+    """Barcodes whose retail or wholesale channel price differs between their latest price
+    read (greatest ``seq``) and the read before it, so the storefront must be updated.
+
+    Only the two newest reads of each barcode are kept, with a ``dense_rank`` filter that
+    Spark applies per task before the shuffle, so a barcode with many reads costs no more.
+    """
+    newest = Window.partitionBy("barcode").orderBy(F.col("seq").desc())
+    two = (prices.withColumn("_r", F.dense_rank().over(newest)).where(F.col("_r") <= 2)
+           .groupBy("barcode")
+           .agg(F.max_by("price", "_r").alias("previous_price"),
+                F.min_by("price", "_r").alias("latest_price"),
+                F.count_distinct("_r").alias("_reads"))
+           .where(F.col("_reads") == 2))
+    old_b2c, old_b2b = money.channel_prices(F.col("previous_price"), multiplier)
+    new_b2c, new_b2b = money.channel_prices(F.col("latest_price"), multiplier)
+    return (two.select("barcode", "previous_price", "latest_price",
+                       old_b2c.alias("previous_b2c"), new_b2c.alias("latest_b2c"),
+                       old_b2b.alias("previous_b2b"), new_b2b.alias("latest_b2b"))
+            .where((F.col("previous_b2c") != F.col("latest_b2c"))
+                   | (F.col("previous_b2b") != F.col("latest_b2b"))))
+
+
 def style_codes(styles: DataFrame, style_type: int | None) -> DataFrame:
     """Style id to code; with ``style_type`` only styles of that type are known."""
     out = styles

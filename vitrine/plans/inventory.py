@@ -129,6 +129,12 @@ def stock_history_monthly(spark: SparkSession, root: str) -> DataFrame:
     return inv.stock_history_monthly(Tables(spark, root).stock_balances)
 
 
+def price_changes(spark: SparkSession, root: str,
+                  multiplier: Decimal = Decimal("2.0")) -> DataFrame:
+    """Barcodes whose channel prices changed between their two latest price reads."""
+    return inv.price_changes(Tables(spark, root).barcode_prices, multiplier)
+
+
 def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Monthly opening and closing stock, units in and out and turnover per style and
     warehouse."""

@@ -13,7 +13,7 @@ QUERIES = {
         "channel_prices", "barcode_per_sku", "negative_availability", "unpriced_skus",
         "orphan_positions", "top_reserved_skus", "reservation_deltas_by_position",
         "balance_changes", "stock_history_monthly", "approx_skus_per_warehouse",
-        "approx_price_quantiles", "style_stock_value", "stock_turnover",
+        "approx_price_quantiles", "style_stock_value", "stock_turnover", "price_changes",
     ]
 }
 
