@@ -20,20 +20,20 @@ from vitrine.operators import inventory as inv
 from vitrine.operators import orders as ops
 from vitrine.operators.relational import apply_patch, top_one
 from vitrine.sources import rest
-from vitrine.sources.sinks import _fs
+from vitrine.sources.sinks import filesystem
 from vitrine.sources.tables import SCHEMAS
 
 ORDER_KEY = ops.ORDER_KEY
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = filesystem(spark, path)
     return fs.exists(p)
 
 
 def _complete_batches(spark: SparkSession, root: str) -> list[int]:
     """Ids of the batch folders under ``root`` that were written completely, ascending."""
-    fs, p, jvm = _fs(spark, root)
+    fs, p, jvm = filesystem(spark, root)
     if not fs.exists(p):
         return []
     done = []

@@ -66,7 +66,8 @@ def stock_rows(skus: DataFrame, positions: DataFrame, dims: dict,
     zero = F.lit(Decimal("0")).cast(inv.QTY)
     zero_price = F.lit(Decimal("0.00")).cast("decimal(13,2)")
     rows = labelled.join(positions, SKU, "inner" if only_positions else "left").select(
-        *SKU, F.col("warehouse_id").isNull().alias("placeholder"), "sku_key", "sku_color_key", "style_code", "variation", "barcode",
+        *SKU, F.col("warehouse_id").isNull().alias("placeholder"), "sku_key", "sku_color_key",
+        "style_code", "variation", "barcode",
         F.coalesce("price_b2c", zero_price).alias("price_b2c"),
         F.coalesce("price_b2b", zero_price).alias("price_b2b"),
         F.coalesce("warehouse_id", F.lit(0)).cast("int").alias("warehouse_id"),
@@ -138,7 +139,7 @@ class StockStream:
 
 
 def _generation(spark: SparkSession, out_root: str) -> int:
-    fs, p, _ = sinks._fs(spark, out_root)
+    fs, p, _ = sinks.filesystem(spark, out_root)
     gens = [0]
     if fs.exists(p):
         for status in fs.listStatus(p):
