@@ -112,7 +112,7 @@ def price_changes(prices: DataFrame, multiplier: Decimal) -> DataFrame:
            .groupBy("barcode")
            .agg(F.max_by("price", "_r").alias("previous_price"),
                 F.min_by("price", "_r").alias("latest_price"),
-                F.count_distinct("_r").alias("_reads"))
+                F.max("_r").alias("_reads"))
            .where(F.col("_reads") == 2))
     old_b2c, old_b2b = money.channel_prices(F.col("previous_price"), multiplier)
     new_b2c, new_b2b = money.channel_prices(F.col("latest_price"), multiplier)
