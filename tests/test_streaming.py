@@ -65,7 +65,7 @@ def test_stock_stream_equals_batch_after_restart(spark, scratch):
 def test_late_documents_keep_only_usable_replies(spark, scratch):
     """Reply bodies are made up for the test."""
     from tests.test_order_rules import order
-    from vitrine.streaming.orders import LateDocumentsStream, current_orders
+    from vitrine.streaming.orders import LateDocumentsStream, current_orders, fold_closed
     schema = "tenant string, kind string, key string, status int, body string, error string"
     detail = '{"data":{"valorNota":100.1,"valorFrete":9,"itens":[{},{}]}}'
     rounds = [
@@ -92,3 +92,7 @@ def test_late_documents_keep_only_usable_replies(spark, scratch):
     assert got == {1: ("S1", "N1", "I1", D("100.10"), D("9.00")),
                    2: ("S2", "N2", "I2", D("100.10"), D("9.00"))}
     assert spark.read.parquet(f"{scratch}/out/open/batch_id=2").count() == 0
+    before = sorted(tuple(r) for r in current_orders(spark, f"{scratch}/out").collect())
+    assert fold_closed(spark, f"{scratch}/out") == 2
+    assert fold_closed(spark, f"{scratch}/out") == 2              # folding again is harmless
+    assert sorted(tuple(r) for r in current_orders(spark, f"{scratch}/out").collect()) == before

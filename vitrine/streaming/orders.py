@@ -180,6 +180,47 @@ class OrderCycleStream:
         return _start(orders, self._apply, self.checkpoint, available_now, processing_time)
 
 
+def _folds(spark: SparkSession, out: str) -> list[int]:
+    """Batch ids up to which closed orders were folded, ascending (complete folds only)."""
+    fs, p, jvm = filesystem(spark, f"{out}/closed_folded")
+    if not fs.exists(p):
+        return []
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def _closed_rows(spark: SparkSession, out: str, last: int,
+                 fold_below: int | None = None) -> DataFrame | None:
+    """Orders closed up to batch ``last``, each row with its batch id: the newest fold at or
+    before ``last`` (and below ``fold_below``, when given) plus the closed batches after it."""
+    folds = [f for f in _folds(spark, out)
+             if f <= last and (fold_below is None or f < fold_below)]
+    start = folds[-1] if folds else -1
+    parts = []
+    if folds:
+        parts.append(spark.read.parquet(f"{out}/closed_folded/upto={start}"))
+    batches = [n for n in _complete_batches(spark, f"{out}/closed") if start < n <= last]
+    if batches:
+        parts.append(spark.read.option("basePath", f"{out}/closed")
+                     .parquet(*[f"{out}/closed/batch_id={n}" for n in batches]))
+    if not parts:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def _newest_per_order(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy(*ORDER_KEY).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*ORDER_KEY, "batch_id"], "left_semi").select(*rows.columns)
+
+
 def current_orders(spark: SparkSession, out_root: str) -> DataFrame:
     """The orders table an order stream maintains, as of its newest complete batch: the
     newest row of each order among that batch's open set and the orders closed up to it."""
@@ -188,15 +229,33 @@ def current_orders(spark: SparkSession, out_root: str) -> DataFrame:
     if not opened:
         raise ValueError(f"no complete batch under {out}/open")
     last = opened[-1]
-    closed = [n for n in _complete_batches(spark, f"{out}/closed") if n <= last]
     rows = spark.read.parquet(f"{out}/open/batch_id={last}").withColumn("batch_id", F.lit(last))
-    if closed:
-        rows = rows.unionByName(
-            spark.read.option("basePath", f"{out}/closed")
-            .parquet(*[f"{out}/closed/batch_id={n}" for n in closed]))
-    newest = rows.groupBy(*ORDER_KEY).agg(F.max("batch_id").alias("batch_id"))
+    closed = _closed_rows(spark, out, last)
+    if closed is not None:
+        rows = rows.unionByName(closed)
     columns = [c for c in rows.columns if c != "batch_id"]
-    return rows.join(newest, [*ORDER_KEY, "batch_id"], "left_semi").select(*columns)
+    return _newest_per_order(rows).select(*columns)
+
+
+def fold_closed(spark: SparkSession, out_root: str, upto: int | None = None) -> int:
+    """Fold the closed orders of an order stream up to batch ``upto`` (default: the newest
+    complete one) into one folder, ``closed_folded/upto=<id>``, holding the newest row of each
+    order with its batch id; returns ``upto``.
+
+    Readers then take that fold and only the closed batches after it, so reads stop growing
+    with the number of batches. It writes a new folder and changes nothing else, so it may
+    run while the stream runs; the folded batch folders stay until their owner removes them.
+    """
+    out = out_root.rstrip("/")
+    batches = _complete_batches(spark, f"{out}/closed")
+    if not batches:
+        raise ValueError(f"no complete batch under {out}/closed")
+    upto = batches[-1] if upto is None else upto
+    rows = _closed_rows(spark, out, upto, fold_below=upto)
+    if rows is None:
+        raise ValueError(f"no closed orders up to batch {upto}")
+    _newest_per_order(rows).write.mode("overwrite").parquet(f"{out}/closed_folded/upto={upto}")
+    return upto
 
 
 class LateDocumentsStream:
