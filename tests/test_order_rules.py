@@ -198,3 +198,40 @@ def test_open_orders_are_those_a_later_step_can_change(spark):
     lacking = {r.order_id: r.open for r in
                with_docs.select("order_id", docs.lacks_documents().alias("open")).collect()}
     assert lacking == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
+
+
+def test_style_sales_monthly_counts_every_line_once(spark):
+    from vitrine.operators import inventory as inv
+    from tests.test_stock_rules import dims
+
+    def dated(row, day):
+        return row[:20] + (day,) + row[21:]
+
+    d = dt.date
+    orders = table(spark, "store_orders", [
+        dated(order(1), d(2025, 2, 10)),                 # invoiced: month of its order date
+        order(2, synced=True),                           # synced counts; no date: month placed
+        dated(order(3), d(2025, 3, 5)), dated(order(3), d(2025, 2, 20)),  # repeated key
+        dated(order(1, tenant="b"), d(2025, 2, 1))])
+    lines = table(spark, "order_lines", [
+        (10, 1, "a", "A1", "K1", 2, D("10.00")), (11, 1, "a", "", "K1", 1, D("10.00")),
+        (12, 1, "a", "B1", "K2", 3, D("5.00")),
+        (13, 1, "a", None, "UNKNOWN", 4, D("1.00")),    # barcode stays unknown
+        (14, 1, "a", "Z9", "K9", 1, D("2.00")),         # barcode of no SKU
+        (15, 2, "a", "A1", "K1", 5, D("9.00")), (16, 3, "a", "A1", "K1", 1, D("10.00")),
+        (17, 9, "a", "A1", "K1", 100, D("1.00")),       # line of no known order
+        (18, 1, "b", "A1", "K1", 7, D("1.00"))])
+    per_key = spark.createDataFrame([("K1", "A1")], "sku_key string, barcode string")
+    styles, _, _ = dims(spark)
+    barcodes = table(spark, "sku_barcodes", [
+        (1, 1, 1, "A1", 1), (2, 1, 1, "B1", 2), (3, 1, 1, "B1", 1)])  # B1 keeps its latest SKU
+    out = {(r.tenant, r.month, r.style_id, r.style_code): (r.orders, r.units, r.value)
+           for r in ops.style_sales_monthly(orders, lines, per_key,
+                                            inv.barcode_styles(barcodes, styles)).collect()}
+    feb, jan = d(2025, 2, 1), d(2025, 1, 1)
+    assert out == {
+        ("a", feb, 1, "10.001"): (2, 4, D("40.00")),
+        ("a", feb, 2, "10.002"): (1, 3, D("15.00")),
+        ("a", feb, None, None): (1, 5, D("6.00")),
+        ("a", jan, 1, "10.001"): (1, 5, D("45.00")),
+        ("b", feb, 1, "10.001"): (1, 7, D("7.00"))}

@@ -184,6 +184,14 @@ def barcode_per_sku_key(barcodes: DataFrame, styles: DataFrame, colors: DataFram
     return labelled.groupBy("sku_key").agg(F.min("barcode").alias("barcode"))
 
 
+def barcode_styles(barcodes: DataFrame, styles: DataFrame) -> DataFrame:
+    """One style per barcode: that of the barcode's SKU row with the greatest sequence
+    number, with its code (NULL when the style is unknown)."""
+    chosen = top_one(barcodes.where(F.col("barcode").isNotNull()), ["barcode"],
+                     [F.col("seq"), F.col("style_id")], ["style_id"])
+    return chosen.join(style_codes(styles, None), "style_id", "left")
+
+
 def barcode_availability(balances: DataFrame, reservations: DataFrame, barcodes: DataFrame,
                          warehouse: int = 1) -> DataFrame:
     """Available units per barcode in one warehouse, as the store's stock table shows them:

@@ -84,12 +84,17 @@ def filled_lines(orders: DataFrame, lines: DataFrame, barcode_per_key: DataFrame
     others pass straight on, so the bulk of the lines is not shuffled by SKU key (where a
     best-selling SKU would also be a hot key) before being grouped by order.
     """
-    todo = lines_of_unsynced(orders, lines)
+    return fill_barcodes(lines_of_unsynced(orders, lines), barcode_per_key)
+
+
+def fill_barcodes(lines: DataFrame, barcode_per_key: DataFrame) -> DataFrame:
+    """``lines`` with a missing barcode replaced by the one its SKU key gives (NULL when
+    the key is unknown); only the lines lacking a barcode take part in the lookup join."""
     lacking = missing_barcode(F.col("barcode"))
     found = barcode_per_key.select("sku_key", F.col("barcode").alias("_found"))
-    filled = (todo.where(lacking).join(found, "sku_key", "left")
-              .withColumn("barcode", F.col("_found")).select(*todo.columns))
-    return todo.where(~lacking).unionByName(filled)
+    filled = (lines.where(lacking).join(found, "sku_key", "left")
+              .withColumn("barcode", F.col("_found")).select(*lines.columns))
+    return lines.where(~lacking).unionByName(filled)
 
 
 def order_note(order_type: Column) -> Column:
@@ -359,3 +364,35 @@ def b2b_price_mismatches(orders: DataFrame, lines: DataFrame, barcode_per_key: D
         priced.select("barcode", "price_b2b"), "barcode", "left")
     return (j.where(F.col("price_b2b").isNull() | (F.col("unit_price") != F.col("price_b2b")))
             .select("tenant", "order_id", "item_id", "barcode", "unit_price", "price_b2b"))
+
+
+def style_sales_monthly(orders: DataFrame, lines: DataFrame, barcode_per_key: DataFrame,
+                        barcode_styles: DataFrame) -> DataFrame:
+    """Units and value sold per tenant, order month and style: the demand side to set
+    against the stock movement of the same styles.
+
+    Every order line counts, synced or not, once its order exists. An order's month is
+    that of its order date, or of the day it was placed (UTC) while it has none; an order
+    key repeated in the orders table takes the earliest such day, and an order with no day
+    at all falls in a NULL month. Missing barcodes are filled from the SKU key as for dispatch; a line whose
+    barcode stays unknown or maps to no SKU is kept under a NULL style, so the totals are
+    whole. ``barcode_styles`` holds one style per barcode (barcode, style_id, style_code).
+
+    Lines are first summed per order and barcode next to the order join, so the join on
+    barcodes and the final grouping see one row per order and barcode, not per line; the
+    distinct-order count aggregates per (group, order) before the groups meet, so a
+    best-selling style is not gathered row by row in one task.
+    """
+    dated = (orders.groupBy(*ORDER_KEY)
+             .agg(F.trunc(F.min(F.coalesce(F.col("order_date"), F.to_date("created_at"))),
+                          "month").cast("date").alias("month")))
+    per_order = (fill_barcodes(lines.join(dated, ORDER_KEY), barcode_per_key)
+                 .groupBy("tenant", "month", "order_id", "barcode")
+                 .agg(F.sum("quantity").cast("long").alias("_units"),
+                      F.sum(F.col("quantity") * F.col("unit_price")).alias("_value")))
+    styled = per_order.join(barcode_styles.select("barcode", "style_id", "style_code"),
+                            "barcode", "left")
+    return (styled.groupBy("tenant", "month", "style_id", "style_code")
+            .agg(F.count_distinct("order_id").alias("orders"),
+                 F.sum("_units").cast("long").alias("units"),
+                 F.sum("_value").cast("decimal(38,2)").alias("value")))

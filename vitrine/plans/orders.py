@@ -99,6 +99,13 @@ def demand_over_stock(spark: SparkSession, root: str, warehouse: int = 1) -> Dat
     return ops.demand_over_stock(t.store_orders, t.order_lines, _barcode_per_key(t), available)
 
 
+def style_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Units, value and orders per tenant, order month and style."""
+    t = Tables(spark, root)
+    return ops.style_sales_monthly(t.store_orders, t.order_lines, _barcode_per_key(t),
+                                   inv.barcode_styles(t.sku_barcodes, t.erp_styles))
+
+
 def b2b_price_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Unsynced B2B order lines priced differently from the barcode's wholesale price."""
     t = Tables(spark, root)

@@ -33,6 +33,7 @@ QUERIES.update({
         "order_dispatch", "check_keys", "pending_work", "order_release",
         "missing_contact_orders", "latest_contact", "contact_completion", "customer_orders",
         "order_backlog", "b2b_price_mismatches", "demand_over_stock",
+        "style_sales_monthly",
     ]
 })
 QUERIES.update({
