@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: exact UTC timestamps, adaptive query execution for
 # runtime re-planning (partition coalescing, skew splitting, broadcast conversion) and
@@ -58,3 +60,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once now and kept in the shared checkpoint folder.
+
+    Later steps read the same rows even if executors are lost, so physical facts stored in
+    them (a partition number, a generated id) stay true. A local session without a checkpoint
+    folder gets a temporary one; a cluster must name a shared folder.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root and not context.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="vitrine-checkpoint-"))
+    return df.checkpoint(eager=True)
