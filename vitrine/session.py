@@ -62,17 +62,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder for intermediate data, below ``spark.checkpoint.dir``. A local
+    session without that setting gets a temporary one; a cluster must name a shared folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not context.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="vitrine-checkpoint-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once now and kept in the shared checkpoint folder.
 
     Later steps read the same rows even if executors are lost, so physical facts stored in
-    them (a partition number, a generated id) stay true. A local session without a checkpoint
-    folder gets a temporary one; a cluster must name a shared folder.
+    them (a partition number, a generated id) stay true.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root and not context.master.startswith("local["):
-            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="vitrine-checkpoint-"))
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
