@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +11,21 @@ from pyspark.sql import functions as F
 from vitrine.session import saved
 from vitrine.sources.tables import table_path
 
-MASK_64 = (1 << 64) - 1
+_PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """Lower-case words without ASCII punctuation."""
+    return (text or "").lower().encode().translate(_PLAIN).split()
+
+
 def held_out(key: str, remainder: int, folds: int = 5):
-    """Whether a row belongs to the fold that models never learn from."""
-    return F.crc32(F.col(key).cast("string")) % folds == remainder
+    """Whether a row belongs to the fold that models never learn from; no key, no such row."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == remainder, F.lit(False))
 
 
 def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -8,7 +8,6 @@ words is compared one by one.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import saved, table, without
+from vitrine.llm.common import plain_words, saved, table, without
 
 #: 1: the word counts; 0: any word. The tests count the substitutions that these tolerate.
 MASKS = ("11111", "110111", "1101011", "11001011")
@@ -24,15 +23,9 @@ WINDOW_WORDS = 13
 MIN_SIMILARITY = 0.8
 BENCHMARK_BYTES = 8_000_000
 _GAP = max(map(len, MASKS))
-_PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _FACTORS = (np.arange(1, _GAP + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def plain_words(text: str | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return (text or "").lower().encode().translate(_PLAIN).split()
-
-
 def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of several texts in one array with gaps of zeros, and where each starts."""
     gap = np.zeros(_GAP, np.int32)
