@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import saved
+
 
 def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             values: Sequence[str]) -> DataFrame:
@@ -68,24 +70,9 @@ def length_over(c: str, limit: int) -> Column:
 
 def assign_row_ids(df: DataFrame, order: Sequence[str], id_col: str = "row_id",
                    start: int = 1) -> DataFrame:
-    """Dense surrogate ids ``start..`` in ``order`` without a single-task global window.
-
-    Rows are range-partitioned on the order and sorted within each partition; each row's
-    position inside its partition comes from ``monotonically_increasing_id`` and each
-    partition is offset by the row count of the partitions before it. Only one count per
-    partition is aggregated, so nothing grows on one task or the driver.
-    """
-    tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = tagged.groupBy(part.alias("_part")).count()
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0))
-                            .alias("_offset"))
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return (tagged.join(F.broadcast(offsets), part == F.col("_part"))
-            .withColumn(id_col, (F.col("_offset") + local + F.lit(start)).cast("long"))
-            .drop("_part", "_offset", "_mid"))
+    """Dense surrogate ids ``start..`` in ``order`` without a single-task global window."""
+    numbered = ordered_positions(df, [], [F.col(c) for c in order], id_col)
+    return numbered.withColumn(id_col, F.col(id_col) + F.lit(start - 1))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,24 +92,27 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     (a tenant, a worklist) where a window partitioned by the group would put a whole group
     on one task.
 
-    Rows are range-partitioned on (groups, order) and sorted; a row's position is its
-    index inside the partition plus the rows of the same group in earlier partitions.
-    Only one count per (partition, group) is aggregated and broadcast. ``order`` must be a
-    total order within a group.
+    Rows are range-partitioned on (groups, order), sorted and saved with their place; a row's
+    position is its place in the partition plus the rows of the same group in earlier
+    partitions. The counts are taken from the saved rows, so both always speak of the same
+    partitions. Only one count per (partition, group) is aggregated and broadcast. ``order``
+    must be a total order within a group, or rows equal in it are numbered as they come.
     """
     keys = [F.col(g) for g in groups] + list(order)
-    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), 33).alias("_part")
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = (tagged.groupBy(part, *groups)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first")))
+    place = F.monotonically_increasing_id()
+    tagged = saved(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                   .withColumn("_place", place))
+    tagged = (tagged.withColumn("_part", F.shiftright("_place", 33))
+              .withColumn("_place", F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))))
+    counts = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"),
+                                                  F.min("_place").alias("_first"))
     before = (Window.partitionBy(*groups).orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_part", *groups, "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).join(
-        F.broadcast(offsets), ["_part", *groups])
-    return (joined.withColumn(out_col, (F.col("_offset") + local - F.col("_first") + 1)
-                              .cast("int"))
-            .drop("_part", "_offset", "_first", "_mid"))
+    offsets = counts.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in groups],
+                            "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    same = F.col("_part") == F.col("_p")
+    for g in groups:
+        same = same & tagged[g].eqNullSafe(F.col(f"_g_{g}"))
+    return (tagged.join(F.broadcast(offsets), same)
+            .withColumn(out_col, F.col("_offset") + F.col("_place") - F.col("_first") + 1)
+            .select(*df.columns, out_col))
