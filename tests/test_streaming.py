@@ -96,3 +96,73 @@ def test_late_documents_keep_only_usable_replies(spark, scratch):
     assert fold_closed(spark, f"{scratch}/out") == 2
     assert fold_closed(spark, f"{scratch}/out") == 2              # folding again is harmless
     assert sorted(tuple(r) for r in current_orders(spark, f"{scratch}/out").collect()) == before
+
+
+class CountingErp:
+    """Made-up ERP that accepts every order and notes each call in a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, tenant, kind, key, payload=None):
+        import uuid
+        with open(f"{self.folder}/{key}-{uuid.uuid4()}", "w"):
+            return 200, '{"data": [{"number": %d}]}' % (900 + int(key))
+
+    def sends(self):
+        return sorted(int(name.split("-")[0]) for name in os.listdir(self.folder))
+
+
+def order_job(spark, scratch, kind, **extra):
+    from vitrine.sources.tables import Tables
+    for name in ("sku_barcodes", "erp_styles", "erp_colors", "erp_sizes", "contact_history"):
+        table(spark, name, []).write.parquet(f"{scratch}/tables/{name}.parquet")
+
+    def lookups():
+        t = Tables(spark, f"{scratch}/tables")
+        return dict(lines=t.order_lines, barcodes=t.sku_barcodes, styles=t.erp_styles,
+                    colors=t.erp_colors, sizes=t.erp_sizes, contacts=t.contact_history)
+    os.makedirs(f"{scratch}/calls", exist_ok=True)
+    erp = CountingErp(f"{scratch}/calls")
+    return erp, kind(spark, f"{scratch}/in", lookups, f"{scratch}/out", f"{scratch}/ckpt", "1", D("0.01"),
+                     transport=erp, partitions=1, **extra)
+
+
+def lines(spark, scratch, *orders):
+    rows = [(o, o, "a", "1234567890123", "k", 1, D("5.00")) for o in orders]
+    table(spark, "order_lines", rows).write.mode("append").parquet(f"{scratch}/tables/order_lines.parquet")
+
+
+def test_cycle_sends_once_after_a_failure_and_a_file_read_again(spark, scratch, monkeypatch):
+    import pytest
+    from tests.test_order_rules import order
+    from vitrine.streaming import orders as streams
+    lines(spark, scratch, 1, 2)
+    erp, job = order_job(spark, scratch, streams.OrderCycleStream)
+    first = table(spark, "store_orders", [order(1), order(2)])
+    drop_in(first, f"{scratch}/in", "first")
+    with monkeypatch.context() as broken:
+        broken.setattr(streams.ops, "release_queue", lambda orders: 1 / 0)
+        with pytest.raises(Exception):
+            job.start().awaitTermination()                       # fails after the orders were sent
+    assert erp.sends() == [1, 2]
+    job.start().awaitTermination()
+    drop_in(first, f"{scratch}/in", "again")
+    job.start().awaitTermination()
+    assert erp.sends() == [1, 2]
+    got = {r.order_id: (r.synced, r.erp_number) for r in streams.current_orders(spark, f"{scratch}/out").collect()}
+    assert got == {1: (True, 901), 2: (True, 902)}
+
+
+def test_order_waits_for_its_lines(spark, scratch):
+    from tests.test_order_rules import order
+    from vitrine.streaming.orders import DispatchOnceStream, dispatched_orders
+    lines(spark, scratch, 1)
+    erp, job = order_job(spark, scratch, DispatchOnceStream)
+    for name, rows in (("a", [order(1), order(2)]), ("b", [order(3)])):
+        drop_in(table(spark, "store_orders", rows), f"{scratch}/in", name)
+        job.start().awaitTermination()
+        lines(spark, scratch, *((2,) if name == "a" else ()))
+    outcomes = {r.order_id: r.outcome for r in dispatched_orders(spark, f"{scratch}/out").collect()}
+    assert outcomes == {1: "accepted", 2: "accepted", 3: "no_items"}
+    assert erp.sends() == [1, 2]

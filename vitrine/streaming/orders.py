@@ -19,6 +19,7 @@ from vitrine.operators import documents as docs
 from vitrine.operators import inventory as inv
 from vitrine.operators import orders as ops
 from vitrine.operators.relational import apply_patch, top_one
+from vitrine.session import saved
 from vitrine.sources import rest
 from vitrine.sources.sinks import filesystem
 from vitrine.sources.tables import SCHEMAS
@@ -61,14 +62,21 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool,
     return writer.start()
 
 
+def _current(tables) -> dict:
+    """The lookup tables of a batch. A function is called anew for each batch, so that rows
+    added since the stream started are seen; a static frame never shows new files."""
+    return tables() if callable(tables) else tables
+
+
 class DispatchOnceStream:
     """Dispatch every newly arriving unsynced order exactly once.
 
     Orders arrive as versions. A streaming ``dropDuplicates`` on (tenant, order_id) keeps
-    only the first version of each order, its state held in the checkpoint, so re-read
-    rows and later versions produce nothing and no batch sees an order twice; an order
-    whose first version is unsynced is validated and its payload built as in the batch
-    dispatch. Accepted payloads are sent with the transport, if one is given; a batch whose
+    only the first unsynced version of each order, its state held in the checkpoint, so
+    re-read rows and later versions produce nothing. It is validated and its payload built as
+    in the batch dispatch. An order whose lines have not arrived waits under
+    ``waiting/batch_id=<id>`` and is tried again in every batch. ``tables`` may be a function
+    that gives the lookup tables as they are now. Accepted payloads are sent with the transport, if one is given; a batch whose
     replies were already landed (a retry after the send) sends nothing again. Each batch
     costs work in proportion to its own orders, not to the history.
     """
@@ -82,12 +90,20 @@ class DispatchOnceStream:
         self.transport, self.seller, self.partitions = transport, seller, partitions
 
     def _apply(self, firsts: DataFrame, batch_id: int) -> None:
-        per_key = inv.barcode_per_sku_key(self.t["barcodes"], self.t["styles"],
-                                          self.t["colors"], self.t["sizes"])
-        result = ops.dispatch(firsts, self.t["lines"], per_key, self.store_customer,
-                              self.flat_price)
+        t = _current(self.t)
+        waiting = _latest_before(self.spark, f"{self.out}/waiting", batch_id)
+        if waiting is not None:
+            firsts = firsts.unionByName(waiting)
+        firsts = saved(firsts)
+        per_key = inv.barcode_per_sku_key(t["barcodes"], t["styles"], t["colors"], t["sizes"])
+        result = saved(ops.dispatch(firsts, t["lines"], per_key, self.store_customer,
+                                    self.flat_price))
+        no_lines = F.col("outcome") == "no_items"
+        result.where(no_lines).write.mode("overwrite").parquet(f"{self.out}/unfilled/batch_id={batch_id}")
+        firsts.join(result.where(no_lines).select(*ORDER_KEY), ORDER_KEY, "left_semi").write.mode(
+            "overwrite").parquet(f"{self.out}/waiting/batch_id={batch_id}")
         target = f"{self.out}/dispatched/batch_id={batch_id}"
-        result.write.mode("overwrite").parquet(target)
+        result.where(~no_lines).write.mode("overwrite").parquet(target)
         if self.transport is None:
             return
         landed = f"{self.out}/replies/batch_id={batch_id}"
@@ -100,13 +116,17 @@ class DispatchOnceStream:
 
     def start(self, available_now: bool = True, processing_time: str = "5 minutes"):
         orders = (self.spark.readStream.schema(SCHEMAS["store_orders"]).parquet(self.orders_dir)
-                  .dropDuplicates(ORDER_KEY))
+                  .where(~F.col("synced")).dropDuplicates(ORDER_KEY))
         return _start(orders, self._apply, self.checkpoint, available_now, processing_time)
 
 
 def dispatched_orders(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every order the stream has dispatched, once each."""
-    return spark.read.parquet(f"{out_root.rstrip('/')}/dispatched").drop("batch_id")
+    """Every order the stream has taken up, once each: those dispatched or rejected, and those
+    still waiting for their lines."""
+    out = out_root.rstrip("/")
+    done = spark.read.parquet(f"{out}/dispatched").drop("batch_id")
+    last = _complete_batches(spark, f"{out}/unfilled")[-1]
+    return done.unionByName(spark.read.parquet(f"{out}/unfilled/batch_id={last}"))
 
 
 class OrderCycleStream:
@@ -130,28 +150,39 @@ class OrderCycleStream:
         self.store_customer, self.flat_price = store_customer, flat_price
         self.transport, self.seller, self.partitions = transport, seller, partitions
 
+    def _acknowledged(self, orders: DataFrame) -> DataFrame:
+        """Unsynced orders that any landed reply accepted become synced, so a retried batch or a
+        file read again never sends them a second time."""
+        if not _complete_batches(self.spark, f"{self.out}/replies"):
+            return orders
+        acks = ops.acknowledgements(self.spark.read.parquet(f"{self.out}/replies").drop("batch_id"))
+        todo = orders.where(~F.col("synced")).select(*ORDER_KEY)
+        acks = acks.select(*ORDER_KEY, "erp_number").join(todo, ORDER_KEY, "left_semi")
+        return ops.apply_acknowledgements(orders, acks)
+
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        new = arrived.dropDuplicates(ORDER_KEY)
+        t = _current(self.t)
+        versions = arrived.withColumn("_new", F.lit(1))
         carried = _latest_before(spark, f"{self.out}/open", batch_id)
         if carried is not None:
-            orders = carried.join(new.select(*ORDER_KEY), ORDER_KEY, "left_anti").unionByName(new)
-        else:
-            orders = new
-        orders = orders.checkpoint(eager=True)
+            versions = versions.unionByName(carried.withColumn("_new", F.lit(0)))
+        # A synced version never gives way to an unsynced one; else the arriving one counts.
+        orders = top_one(versions, ORDER_KEY, [F.col("synced"), F.col("_new")],
+                         [c for c in arrived.columns if c not in ORDER_KEY]).select(*arrived.columns)
+        orders = saved(self._acknowledged(orders))
         logs = []
         if not orders.where(~F.col("synced")).isEmpty():
-            per_key = inv.barcode_per_sku_key(self.t["barcodes"], self.t["styles"],
-                                              self.t["colors"], self.t["sizes"])
-            sent = ops.dispatch(orders, self.t["lines"], per_key, self.store_customer,
-                                self.flat_price)
-            outbox = ops.payload_json(sent, self.seller).select(
-                "tenant", F.lit("order").alias("kind"), F.col("order_id").alias("key"), "payload")
-            replies = rest.send_payloads(outbox, self.transport, self.partitions)
-            replies = replies.checkpoint(eager=True)
-            acks = ops.acknowledgements(replies).select(*ORDER_KEY, "erp_number")
-            orders = ops.apply_acknowledgements(orders, acks)
-            logs.append(replies.groupBy("tenant").agg(
+            landed = f"{self.out}/replies/batch_id={batch_id}"
+            if not _exists(spark, f"{landed}/_SUCCESS"):
+                per_key = inv.barcode_per_sku_key(t["barcodes"], t["styles"], t["colors"], t["sizes"])
+                sent = ops.dispatch(orders, t["lines"], per_key, self.store_customer, self.flat_price)
+                outbox = ops.payload_json(sent, self.seller).select(
+                    "tenant", F.lit("order").alias("kind"), F.col("order_id").alias("key"), "payload")
+                rest.send_payloads(outbox, self.transport, self.partitions).write.mode(
+                    "overwrite").parquet(landed)
+            orders = self._acknowledged(orders)
+            logs.append(spark.read.parquet(landed).groupBy("tenant").agg(
                 F.count_if(F.col("status") == 200).alias("n")).withColumn("step", F.lit("dispatch")))
         queue = ops.release_queue(orders)
         if not queue.isEmpty():
@@ -159,7 +190,7 @@ class OrderCycleStream:
             logs.append(queue.groupBy("tenant").agg(F.count(F.lit(1)).alias("n"))
                         .withColumn("step", F.lit("release")))
             orders = apply_patch(orders, released, ORDER_KEY, ["released"])
-        filled = ops.contact_completion(orders, self.t["contacts"]).where(F.col("filled") > 0)
+        filled = ops.contact_completion(orders, t["contacts"]).where(F.col("filled") > 0)
         logs.append(filled.groupBy("tenant").agg(F.sum("filled").alias("n"))
                     .withColumn("step", F.lit("contacts")))
         orders = apply_patch(orders, filled.drop("filled"), ORDER_KEY, ["email", "phone"])
