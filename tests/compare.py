@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = ["stock_balances", "stock_reservations", "erp_styles", "erp_colors", "erp_sizes",
           "sku_barcodes", "barcode_prices", "product_variants", "product_notes",
-          "store_orders", "order_lines", "contact_history"]
+          "store_orders", "order_lines", "contact_history", "erp_replies", "erp_customers", "run_logs"]
 
 
 def normalise(v):

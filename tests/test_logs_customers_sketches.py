@@ -34,16 +34,16 @@ def test_run_history_filters_orders_and_limits(spark):
 
 def test_customer_master_ids_status_and_rejects(spark):
     extract = table(spark, "erp_customers", [
-        ("C2", "12345678901", "LOJA DOIS", "b@x.test", "11", "987654321"),
-        ("C1", "98765432100", "LOJA UM", None, None, None),
-        ("C3", None, "SEM DOCUMENTO", None, None, None),                 # tax id required
-        ("C4", "11122233344", "DDD LONGO", None, "123456", None),        # area code over 5
-        ("C0", "55566677788", "PRIMEIRA", "a@x.test", "21", "33334444")])
+        (2, "12345678901", "LOJA DOIS", "b@x.test", "11", "987654321"),
+        (1, "98765432100", "LOJA UM", None, None, None),
+        (3, None, "SEM DOCUMENTO", None, None, None),                 # tax id required
+        (4, "11122233344", "DDD LONGO", None, "123456", None),        # area code over 5
+        (0, "55566677788", "PRIMEIRA", "a@x.test", "21", "33334444")])
     loaded, rejected = customers.customer_master(extract)
     rows = [(r.customer_id, r.customer_code, r.status) for r in loaded.orderBy("customer_id").collect()]
-    assert rows == [(1, "C0", "ATIVO"), (2, "C1", "ATIVO"), (3, "C2", "ATIVO")]
+    assert rows == [(1, 0, "ATIVO"), (2, 1, "ATIVO"), (3, 2, "ATIVO")]
     assert {(r.customer_code, r.reason) for r in rejected.collect()} == {
-        ("C3", "tax_id"), ("C4", "area_code")}
+        (3, "tax_id"), (4, "area_code")}
 
 
 def exact_distinct_skus(root):

@@ -32,7 +32,14 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     text = plan(QUERIES["stock_availability"](spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(qty), IsNotNull(warehouse_id), EqualTo(warehouse_id,1)" in text \
         or "In(warehouse_id, [1])" in text or "EqualTo(warehouse_id,1)" in text
-    assert "partial_min_by" in text and "partial_sum" in text
+    assert "partial_max_by" in text and "partial_sum" in text
+
+
+def test_latest_balance_shuffles_once(spark, data_dir):
+    text = plan(QUERIES["latest_balance"](spark, f"{data_dir}/sf0.001"))
+    headers = [line for line in text.splitlines() if line.startswith("(")]
+    assert sum("Exchange" in h for h in headers) == 1
+    assert "SortAggregate" not in text and "HashAggregate" in text
 
 
 def test_top_k_limits_before_the_shuffle(spark, data_dir):

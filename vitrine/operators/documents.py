@@ -38,7 +38,7 @@ def document_worklists(orders: DataFrame) -> DataFrame:
     tagged = (orders.select(*ORDER_KEY, F.explode(lists).alias("list"))
               .where(F.col("list").isNotNull()))
     return ordered_positions(tagged, ["tenant", "list"], [F.col("order_id").desc()]).select(
-        *ORDER_KEY, "list", "position")
+        *ORDER_KEY, "list", F.col("position").cast("int").alias("position"))
 
 
 def sales_by_state_month(orders: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def sale_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
         *ORDER_KEY, outcome.alias("sale_outcome"),
         _get(f"{first}.numero", "string").alias("sale_number"),
         _amount(f"{first}.totalProdutos").alias("goods_total"),
-        F.to_date(_get(f"{first}.data", "string")).alias("order_date"),
+        _get(f"{first}.data", "string").try_cast("date").alias("order_date"),
         _amount(f"{first}.total").alias("_sale_total"))
 
 
@@ -115,7 +115,7 @@ def invoice_patch(orders: DataFrame, replies: DataFrame, sales: DataFrame | None
     j = todo.join(rep, (F.col("tenant") == F.col("_t"))
                   & (F.col("order_id").cast("string") == F.col("_k")), "left").drop("_t", "_k")
     first = "$.data[0]"
-    number = _get(f"{first}.numero", "string")
+    number = F.nullif(F.trim(_get(f"{first}.numero", "string")), F.lit(""))
     outcome = F.when(number.isNotNull(), F.lit("match")).otherwise(F.lit("not_found"))
     return j.select(*ORDER_KEY, outcome.alias("invoice_outcome"),
                     number.alias("invoice_number"),

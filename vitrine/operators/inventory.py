@@ -43,14 +43,14 @@ def latest_balance(balances: DataFrame, warehouses: Sequence[int] | None = None)
     """The newest balance of each position: greatest ``as_of``, then smallest ``seq``.
 
     Rows without a quantity are ignored; a late row (old ``as_of``, high ``seq``) never
-    beats a newer date, and repeated identical rows change nothing. Written as two
-    fixed-width ``min_by`` / ``max_by`` aggregations, which Spark runs as hash aggregates
-    with a map-side partial step, so a hot position is reduced before the shuffle.
+    beats a newer date, and repeated identical rows change nothing. Date and read order form
+    one fixed-width number, so a single hash aggregation with a map-side partial step does,
+    and a hot position is reduced before the only shuffle.
     """
-    per_date = first_read_per_date(counted_rows(balances, warehouses))
-    return (per_date.groupBy(*POSITION)
-            .agg(F.max_by("qty", "as_of").alias("qty"), F.max("as_of").alias("as_of"),
-                 F.max_by("seq", "as_of").alias("seq"))
+    newest = (F.unix_date("as_of").cast("decimal(10,0)") * F.lit("1" + 20 * "0").cast("decimal(21,0)")
+              - F.col("seq")).cast("decimal(38,0)")
+    return (counted_rows(balances, warehouses).withColumn("_newest", newest).groupBy(*POSITION)
+            .agg(*[F.max_by(c, "_newest").alias(c) for c in ("qty", "as_of", "seq")])
             .select(*POSITION, "qty", "as_of", "seq"))
 
 
@@ -502,3 +502,16 @@ def style_stock_value(stock: DataFrame) -> DataFrame:
             .agg(F.sum(units).cast("long").alias("units"),
                  F.sum(units * F.col("price_b2c")).cast("decimal(18,2)").alias("retail_value"),
                  F.sum(units * F.col("price_b2b")).cast("decimal(18,2)").alias("wholesale_value")))
+
+
+def stockout_periods(balances: DataFrame) -> DataFrame:
+    """Periods without stock of every position: from the first balance of zero or less to the
+    next one with stock, NULL while still sold out, and the days between."""
+    dated = first_read_per_date(balances.where(F.col("qty").isNotNull()))
+    line = Window.partitionBy(*POSITION).orderBy("as_of")
+    out = F.col("qty") <= 0
+    changes = (dated.withColumn("_out", out).withColumn("_before", F.lag("_out").over(line))
+               .where(F.col("_before").isNull() | (F.col("_out") != F.col("_before")))
+               .withColumn("until_date", F.lead("as_of").over(line)))
+    return changes.where("_out").select(*POSITION, F.col("as_of").alias("from_date"), "until_date",
+                                        F.date_diff("until_date", "as_of").alias("days"))

@@ -35,7 +35,7 @@ def pending_orders(orders: DataFrame) -> DataFrame:
     base = unsynced(orders).select(*ORDER_KEY, "order_number", "order_type", "created_at")
     out = ordered_positions(base, ["tenant"], [F.col("order_id").asc()])
     return out.select("tenant", "order_id", "order_number", "order_type", "created_at",
-                      "position")
+                      F.col("position").cast("int").alias("position"))
 
 
 def empty_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -194,6 +194,14 @@ def pending_work(orders: DataFrame) -> DataFrame:
                     "unreleased"))
 
 
+def picking_outcomes(replies: DataFrame) -> DataFrame:
+    """Whether each order's newest picking-list reply is a failure."""
+    lists = replies.where(F.col("kind") == "picking").withColumnRenamed("key", "order_id")
+    return (lists.groupBy(*ORDER_KEY)
+            .agg(F.max_by(F.coalesce(F.col("status"), F.lit(0)), "reply_id").alias("_status"))
+            .select(*ORDER_KEY, (F.col("_status") != 200).alias("picking_failed")))
+
+
 def release_queue(orders: DataFrame, run_date: dt.date | None = None,
                   window_days: int = 5) -> DataFrame:
     """Orders to release, by ascending id within the tenant, with the picking-list window
@@ -201,7 +209,7 @@ def release_queue(orders: DataFrame, run_date: dt.date | None = None,
     day = F.lit(run_date) if run_date is not None else F.current_date()
     base = orders.where(waiting_release(orders)).select(*ORDER_KEY, "erp_number")
     return (ordered_positions(base, ["tenant"], [F.col("order_id").asc()])
-            .select(*ORDER_KEY, "erp_number", "position",
+            .select(*ORDER_KEY, "erp_number", F.col("position").cast("int").alias("position"),
                     F.date_sub(day, window_days).alias("window_from"),
                     F.date_add(day, window_days).alias("window_to")))
 
@@ -396,3 +404,30 @@ def style_sales_monthly(orders: DataFrame, lines: DataFrame, barcode_per_key: Da
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.sum("_units").cast("long").alias("units"),
                  F.sum("_value").cast("decimal(38,2)").alias("value")))
+
+
+def erp_order_list(replies: DataFrame) -> DataFrame:
+    """The orders in the ERP's paged list: tenant, number, note, page and place on the page.
+
+    Of a page's fetches, the newest that succeeded with a JSON body counts. An order listed
+    again, on this page or a later one, keeps its first place.
+    """
+    pages = (replies.where((F.col("kind") == "list") & (F.col("status") == 200)
+                           & F.try_parse_json("body").isNotNull())
+             .groupBy("tenant", F.col("key").alias("page"))
+             .agg(F.max_by("body", "reply_id").alias("body")))
+    data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+    rows = pages.select("tenant", "page", F.posexplode(data).alias("_at", "_o")).select(
+        "tenant", F.try_variant_get("_o", "$.number", "long").alias("number"),
+        F.try_variant_get("_o", "$.note", "string").alias("note"), "page",
+        (F.col("_at") + 1).alias("place"))
+    first = F.min_by(F.struct("note", "page", "place"), F.struct("page", "place")).alias("_f")
+    return (rows.where(F.col("number").isNotNull()).groupBy("tenant", "number").agg(first)
+            .select("tenant", "number", "_f.note", "_f.page", "_f.place"))
+
+
+def unfetched_pages(replies: DataFrame) -> DataFrame:
+    """(tenant, page) of list pages that no fetch has brought yet."""
+    good = (F.col("status") == 200) & F.try_parse_json("body").isNotNull()
+    return (replies.where(F.col("kind") == "list").groupBy("tenant", F.col("key").alias("page"))
+            .agg(F.max(F.coalesce(good, F.lit(False))).alias("_ok")).where(~F.col("_ok")).drop("_ok"))

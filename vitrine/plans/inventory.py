@@ -155,3 +155,8 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def style_stock_value(spark: SparkSession, root: str) -> DataFrame:
     """Sellable units and stock value per style code and warehouse."""
     return inv.style_stock_value(stock_availability(spark, root))
+
+
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each stock position was sold out."""
+    return inv.stockout_periods(Tables(spark, root).stock_balances)

@@ -23,6 +23,7 @@ from vitrine.operators import documents as docs
 from vitrine.operators import inventory as inv
 from vitrine.operators import orders as ops
 from vitrine.operators.relational import apply_patch, split_valid
+from vitrine.session import saved
 from vitrine.sources import rest, sinks
 from vitrine.sources.tables import Tables
 
@@ -36,14 +37,23 @@ def _table(store_root: str, name: str, tenant: str | None = None) -> str:
 
 def _log(spark: SparkSession, store_root: str, tenant: str, job: str, text: str) -> None:
     row = spark.createDataFrame([(tenant, job, text)], "tenant string, job string, output string")
-    sinks.append_rows(row.withColumn("created_at", F.current_timestamp()),
-                      _table(store_root, "run_logs"))
+    _append_log(row, store_root)
+
+
+def _append_log(rows: DataFrame, store_root: str) -> None:
+    """Append run-log rows (tenant, job, output) with their time and an id. Ids grow with time,
+    so the newest entry has the greatest one."""
+    stamped = rows.select("tenant", "job", "output", F.current_timestamp().alias("created_at"))
+    log_id = F.unix_micros("created_at") * 1000 + F.pmod(F.monotonically_increasing_id(), F.lit(1000))
+    sinks.append_rows(stamped.select(log_id.alias("log_id"), "*"), _table(store_root, "run_logs"))
 
 
 def _replace(df: DataFrame, store_root: str, name: str, tenant: str,
              rules=None) -> tuple[int, int]:
     """Write the valid rows as the next version of a tenant's table and quarantine the
-    rest; returns (loaded, rejected) counts observed during the writes."""
+    rest; returns (loaded, rejected) counts observed during the writes. With rules, the rows
+    are computed once and saved for both writes."""
+    df = saved(df) if rules else df
     loaded_obs, rejected_obs = Observation(f"{name}_loaded"), Observation(f"{name}_rejected")
     valid, rejected = (split_valid(df, rules) if rules else (df, None))
     sinks.write_version(valid.observe(loaded_obs, F.count(F.lit(1)).alias("n")),
@@ -205,6 +215,5 @@ def run_document_enrichment(spark: SparkSession, store_root: str, transport,
     second = second.checkpoint(eager=True)
     enriched, outcomes = docs.enrich(orders, first, first, second)
     sinks.write_version(enriched, _table(store_root, "orders"))
-    sinks.append_rows(rest.failure_log(first.unionByName(second), "document_enrichment"),
-                      _table(store_root, "run_logs"))
+    _append_log(rest.failure_log(first.unionByName(second), "document_enrichment"), store_root)
     return outcomes

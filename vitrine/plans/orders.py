@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import settings
+from vitrine.operators import customers as cust
 from vitrine.operators import inventory as inv
 from vitrine.operators import orders as ops
 from vitrine.sources.tables import Tables
@@ -59,8 +60,21 @@ def pending_work(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_release(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
-    """The release queue with its picking-list date window."""
-    return ops.release_queue(Tables(spark, root).store_orders, run_date)
+    """The release queue with its picking-list date window, and whether each order's newest
+    picking list failed (NULL where none was tried)."""
+    t = Tables(spark, root)
+    return ops.release_queue(t.store_orders, run_date).join(
+        ops.picking_outcomes(t.erp_replies), ops.ORDER_KEY, "left")
+
+
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """The ERP's customer extract as the store's customer table, with new row ids."""
+    return cust.customer_master(Tables(spark, root).erp_customers)[0]
+
+
+def erp_order_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every order in the ERP's paged order list, once, at its first place."""
+    return ops.erp_order_list(Tables(spark, root).erp_replies)
 
 
 def missing_contact_orders(spark: SparkSession, root: str) -> DataFrame:

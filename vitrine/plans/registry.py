@@ -13,7 +13,7 @@ QUERIES = {
         "channel_prices", "barcode_per_sku", "negative_availability", "unpriced_skus",
         "orphan_positions", "top_reserved_skus", "reservation_deltas_by_position",
         "balance_changes", "stock_history_monthly", "approx_skus_per_warehouse",
-        "approx_price_quantiles", "style_stock_value", "stock_turnover", "price_changes",
+        "approx_price_quantiles", "style_stock_value", "stock_turnover", "price_changes", "stockout_periods",
     ]
 }
 
@@ -33,12 +33,13 @@ QUERIES.update({
         "order_dispatch", "check_keys", "pending_work", "order_release",
         "missing_contact_orders", "latest_contact", "contact_completion", "customer_orders",
         "order_backlog", "b2b_price_mismatches", "demand_over_stock",
-        "style_sales_monthly",
+        "style_sales_monthly", "customer_master", "erp_order_list",
     ]
 })
 QUERIES.update({
     name: getattr(reports, name)
-    for name in ["order_labels", "search_orders", "order_report", "filter_report", "page_report"]
+    for name in ["order_labels", "search_orders", "order_report", "filter_report", "page_report",
+                 "run_history", "run_health"]
 })
 QUERIES.update({
     name: getattr(documents, name) for name in ["document_worklists", "sales_by_state_month"]

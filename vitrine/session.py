@@ -49,19 +49,6 @@ def build_session(app_name: str = "vitrine", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Streaming progress, lineage cuts and intermediate tables live there, so that a lost
-    executor or a restarted job finds them again. The folder must be on storage every
-    executor sees; it is read from the session and never invented here.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder for intermediate data, below ``spark.checkpoint.dir``. A local
     session without that setting gets a temporary one; a cluster must name a shared folder."""

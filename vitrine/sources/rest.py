@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 REPLY_SCHEMA = ("tenant string, kind string, key string, status int, body string, "
                 "error string")
-ERROR_TEXT_LIMIT = 200
+LOG_TEXT_LIMIT = 200
 
 # A transport answers one request: (tenant, kind, key, payload or None) -> (status, body).
 Transport = Callable[[str, str, str, "str | None"], tuple[int, str]]
@@ -55,9 +55,9 @@ def _call_all(transport: Transport, with_payload: bool):
                         rows.append((tenant, kind, key, status, body, None))
                     else:
                         rows.append((tenant, kind, key, status, None,
-                                     f"HTTP {status}: {(body or '')[:ERROR_TEXT_LIMIT]}"))
+                                     f"HTTP {status}: {body or ''}"))
                 except Exception as exc:  # a failed call is data, not a failed job
-                    rows.append((tenant, kind, key, None, None, str(exc)[:ERROR_TEXT_LIMIT]))
+                    rows.append((tenant, kind, key, None, None, str(exc)))
             yield pd.DataFrame(rows, columns=["tenant", "kind", "key", "status", "body", "error"])
     return run
 
@@ -106,8 +106,7 @@ def failure_log(replies: DataFrame, job: str) -> DataFrame:
     """Run-log rows for the failed calls."""
     return (replies.where(F.col("error").isNotNull())
             .select("tenant", F.lit(job).alias("job"),
-                    F.concat_ws(" ", F.col("kind"), F.col("key"), F.col("error")).alias("output"),
-                    F.current_timestamp().alias("created_at")))
+                    F.concat_ws(" ", F.col("kind"), F.col("key"), F.left("error", F.lit(LOG_TEXT_LIMIT))).alias("output")))
 
 
 def json_reply(obj) -> str:

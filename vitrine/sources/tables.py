@@ -52,7 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("unit_price", T.DecimalType(13, 2))),
     "contact_history": _schema(("contact_id", _L), ("tax_id", _S), ("name", _S),
                                ("email", _S), ("phone", _S)),
-    "erp_customers": _schema(("customer_code", _S), ("tax_id", _S), ("name", _S),
+    "erp_replies": _schema(("reply_id", _L), ("tenant", _S), ("kind", _S), ("key", _L),
+                           ("sent_at", T.TimestampType()), ("status", _I), ("body", _S)),
+    "erp_customers": _schema(("customer_code", _L), ("tax_id", _S), ("name", _S),
                              ("email", _S), ("area_code", _S), ("phone", _S)),
     "run_logs": _schema(("log_id", _L), ("tenant", _S), ("job", _S), ("output", _S),
                         ("created_at", T.TimestampType())),
