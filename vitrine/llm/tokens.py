@@ -3,7 +3,7 @@
 Byte-pair encoders never merge across a word boundary, and a corpus repeats its words, so each
 distinct word is encoded once per Python worker and its ids are reused. Texts whose white
 space could join two words in one token take the library's ordinary path. The memos are
-emptied when full, so memory is bounded whatever the vocabulary.
+limited in size, so memory is bounded whatever the vocabulary.
 """
 
 from __future__ import annotations
@@ -31,18 +31,26 @@ _LAST_LATIN = "\u024f"
 
 
 class _Memo(dict):
-    """Ids of a word as little-endian 32-bit integers; unknown words are encoded on access."""
+    """Ids of a word as little-endian 32-bit integers; unknown words are encoded on access.
+
+    The words met first are mostly the frequent ones, so a full memo is kept. It starts anew
+    once the words missing from it are many, as when the texts' language changes.
+    """
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.missed = encode, 0
 
     def __missing__(self, word):
         ids = self.encode(word)
-        if len(word) <= _LONG_WORD:
-            if len(self) >= MEMO_WORDS:
+        if len(self) < MEMO_WORDS:
+            if len(word) <= _LONG_WORD:
+                self[word] = ids
+        else:
+            self.missed += 1
+            if self.missed > 5 * MEMO_WORDS:
                 self.clear()
-            self[word] = ids
+                self.missed = 0
         return ids
 
 
