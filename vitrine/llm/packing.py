@@ -43,11 +43,10 @@ def equal_windows(lengths: np.ndarray, windows: int) -> np.ndarray:
         total = np.zeros(size, np.int64)
         total[:len(left)] = left
         total[size - len(right):] += right[::-1]
-        order = np.argsort(-total, kind="stable")
-        sums[name] = total[order]
+        order = (-total).argsort(kind="stable")
+        total = sums[name] = total[order]
         merges.append((name, a, len(left), b, len(right), order))
-        spread = total.max() - (total.min() if size == windows else 0)
-        heapq.heappush(heap, (-int(spread), name))
+        heapq.heappush(heap, (int(total[-1] if size == windows else 0) - int(total[0]), name))
         name += 1
     places = {heap[0][1]: np.arange(len(sums[heap[0][1]]))}
     for merged, a, n_a, b, n_b, order in reversed(merges):
@@ -65,7 +64,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
         fullest = int(np.bincount(window, lengths).max())
         if fullest <= capacity:
             return window
-        windows = max(windows + 1, int(windows * (1 + (fullest / capacity - 1) / 2)))
+        windows = max(windows + 1, round(windows * fullest / capacity))
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
