@@ -148,9 +148,13 @@ def near_vectors(graph: SmallWorldGraph, q: np.ndarray, least: float, recall: fl
         found, close = graph.search(q[todo], width)
         hit = (close >= least) & (found >= 0)
         counts[todo] = hit.sum(axis=1)
-        complete = np.minimum(counts[audit], exact).sum() >= recall * exact.sum()
+        # Full beams are widened in any case; the audit judges the others.
+        full = np.zeros(len(q), bool)
+        full[todo] = hit.all(axis=1)
+        settled = ~full[audit]
+        complete = np.minimum(counts[audit], exact)[settled].sum() >= recall * exact[settled].sum()
         final = width >= len(graph.x)
-        again = np.zeros(len(todo), bool) if final else hit.all(axis=1) | (not complete)
+        again = np.zeros(len(todo), bool) if final else full[todo] | (not complete)
         row, column = np.nonzero(hit & ~again[:, None])
         pairs.append(np.stack([todo[row], found[row, column]]))
         todo, width = todo[again], min(2 * width, len(graph.x))
