@@ -119,6 +119,16 @@ def test_base_scores_are_exact_and_the_model_is_a_distribution(spark):
     assert abs(sum(every) - 1) < 1e-4
 
 
+def test_every_part_of_a_text_trains_the_attention(spark):
+    words = sentence(7, 2000).split()
+    swapped = words[:60] + [words[61], words[60]] + words[62:]
+    vocabulary, trained = vocabulary_file("byte_bpe_50k.tiktoken"), []
+    for text in (words, words, swapped):
+        docs = documents(spark, [" ".join(text)])
+        trained.append(attention_lm.train_model(docs, attention_lm.word_counts(docs), vocabulary).p["e"])
+    assert (trained[0] == trained[1]).all() and (trained[0] != trained[2]).any()
+
+
 def test_each_token_is_scored_once():
     model = attention_lm.AttentionModel(np.ones(300, int))
     for size in (0, 1, 23, 24, 25, 200):
