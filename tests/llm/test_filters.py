@@ -56,6 +56,18 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages, outcomes.limit(0)).where("verdict = 'block'").count() == 3
 
 
+def test_hosts_under_suffixes_of_two_labels(spark):
+    bad = [(i, f"http://h{i % 3}.bad.co.uk/{i}") for i in range(90)]
+    good = [(100 + i, f"http://www.shop{i % 30}.co.uk/{i}") for i in range(300)]
+    pages = spark.createDataFrame([*bad, *good, (500, "http://new.bad.co.uk/"), (501, "http://new.co.uk/")], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, int(i < 100)) for i, _ in bad + good], "page_id long, bad int")
+    got = {r.page_id: r.verdict for r in url_reputation.judge_urls(pages, outcomes, rules=()).collect()}
+    assert (got[500], got[501]) == ("block", "allow")
+    rules = {"co.uk", "*.ck", "!www.ck"}
+    assert [url_reputation.split_host(h, rules) for h in ("a.b.co.uk", "co.uk", "a.b.com", "a.b.c.ck", "x.www.ck", "")] == [
+        ("b.co.uk", "co.uk"), ("co.uk", "co.uk"), ("b.com", "com"), ("b.c.ck", "c.ck"), ("www.ck", "ck"), ("", "")]
+
+
 @pytest.mark.parametrize("words,substituted", [(13, 2), (15, 3), (20, 4)])
 def test_masks_tolerate_substitutions(words, substituted):
     for places in itertools.combinations(range(words), substituted):

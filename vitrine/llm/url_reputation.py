@@ -9,8 +9,9 @@ host is blocked when even the lower bound of its bad rate is too high.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,12 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
 MAX_BAD_RATE = 0.5
 BOUND_DEVIATIONS = 1.645
 _HOST = r"^[^/?#]*"
+#: Common suffixes of several labels, in the notation of the public suffix list. Pass the rules
+#: of the whole list for pages from everywhere.
+SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.br", "org.br", "net.br", "gov.br", "com.au", "net.au", "org.au", "edu.au",
+            "co.jp", "ne.jp", "or.jp", "ac.jp", "co.nz", "org.nz", "co.za", "org.za", "co.in", "org.in", "co.kr", "or.kr", "com.cn",
+            "org.cn", "com.tw", "com.hk", "com.sg", "com.my", "co.id", "co.th", "com.ar", "com.mx", "com.co", "com.pe", "com.tr",
+            "com.ua", "com.pl", "co.il")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -42,6 +49,23 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str, str]])
     return name, verdict
 
 
+def split_host(host: str, suffixes: Collection[str]) -> tuple[str, str]:
+    """(registered domain, suffix) by the rules of a public suffix list, with ``*.`` for any label
+    and ``!`` for exceptions. Without a fitting rule the last label is the suffix; a host that is
+    a suffix is its own domain."""
+    labels, first = host.split("."), -1
+    for i in range(len(labels)):
+        name, rest = ".".join(labels[i:]), ".".join(labels[i + 1:])
+        if "!" + name in suffixes:
+            first = i + 1
+            break
+        if name in suffixes or "*." + rest in suffixes:
+            first = i
+            break
+    first %= len(labels)
+    return ".".join(labels[max(first - 1, 0):]), ".".join(labels[first:])
+
+
 def _strength(groups: DataFrame, prior: str) -> float:
     """Pseudo-outcomes that a prior rate is worth, by the method of moments: many if the groups'
     rates differ no more than chance allows, few if they differ widely."""
@@ -54,12 +78,18 @@ def _strength(groups: DataFrame, prior: str) -> float:
     return min(max(1 / max(overlap, 1e-4) - 1, 1.0), 10_000.0)
 
 
-def host_reputation(hosts: DataFrame) -> DataFrame:
+def host_reputation(hosts: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """(host, bad_rate, low_rate) from (host, n, bad): the shrunk rate and its lower bound. A
     host without labelled pages has the rate of its domain."""
-    labels = F.split("host", r"\.")
-    level = saved(hosts.select("host", "n", "bad", F.substring_index("host", ".", -2).alias("domain"),
-                               F.element_at(labels, -1).alias("suffix")))
+    rules = frozenset(suffixes)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [split_host(h, rules) for h in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array([p[i] for p in parts], pa.string()) for i in (0, 1))],
+                                             ["host", "n", "bad", "domain", "suffix"])
+    level = saved(hosts.select("host", F.col("n").cast("long"), F.col("bad").cast("long"))
+                  .mapInArrow(split, "host string, n long, bad long, domain string, suffix string"))
     bad, n = level.agg(F.sum("bad"), F.sum("n")).first()
     rates = level.select("suffix").distinct().withColumn("rate", F.lit(((bad or 0) + 1) / ((n or 0) + 2)))
     above = "suffix"
@@ -77,11 +107,12 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
-               max_bad_rate: float = MAX_BAD_RATE) -> DataFrame:
+               max_bad_rate: float = MAX_BAD_RATE, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """One row per page: page_id, host, path, rule and verdict, with the host's bad rate.
 
     ``outcomes`` has (page_id, bad 0 or 1); pages without one, or with a null one, still get a
-    verdict. ``rules`` is a short policy list. Pages without a host share the empty host.
+    verdict. ``rules`` is a short policy list; ``suffixes`` are public suffix rules. Pages without
+    a host share the empty host.
     """
     host, path = url_parts(F.col("url").cast("string"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -90,7 +121,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
         F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     rule, decision = rule_for(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("low_rate") > max_bad_rate, "block").otherwise("allow")
-    return parts.join(host_reputation(hosts), "host").select(
+    return parts.join(host_reputation(hosts, suffixes), "host").select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(decision, learned).alias("verdict"), "bad_rate")
 
 
