@@ -22,6 +22,13 @@ class AcceptAll:
         return 200, rest.json_reply({"data": [{"number": 700000 + int(key)}]})
 
 
+class TimeOut:
+    """Stand-in ERP whose replies never arrive; made up for the test."""
+
+    def __call__(self, tenant, kind, key, payload=None):
+        raise TimeoutError("no reply")
+
+
 def seed_store(spark, root, store):
     t = Tables(spark, root)
     sinks.write_version(t.store_orders, f"{store}/orders")
@@ -61,3 +68,20 @@ def test_order_jobs_never_resend_and_patch_orders(spark, data_dir, scratch):
     assert result.where(F.col("filled") > 0).count() > 0
     again = jobs.run_contact_completion(spark, root, scratch)
     assert again.where(F.col("filled") > 0).count() == 0          # a second run changes nothing
+
+
+def test_orders_in_the_erp_list_are_not_sent_again(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    seed_store(spark, root, scratch)
+    sent = jobs.run_order_dispatch(spark, root, scratch, TimeOut(), "STORE", D("0.01")).where("outcome = 'accepted'")
+    order = jobs.current_orders(spark, scratch).join(sent.select("tenant", "order_id"), ["tenant", "order_id"]).where(
+        "trim(order_number) rlike '^[0-9]+$'").orderBy("tenant", "order_id").first()
+    body = rest.json_reply({"data": [{"number": 4321, "note": f"PED-{order.order_number.strip()}"}]})
+    pages = spark.createDataFrame([(order.tenant, "orders", "1", 200, body, None)], rest.REPLY_SCHEMA)
+    jobs.run_order_dispatch(spark, root, scratch, AcceptAll(), "STORE", D("0.01"), erp_pages=pages)
+    mine = (F.col("tenant") == order.tenant) & (F.col("order_id") == order.order_id)
+    now = jobs.current_orders(spark, scratch).where(mine).first()
+    assert now.synced and now.erp_number == 4321
+    replies = spark.read.parquet(f"{scratch}/order_replies").where("status = 200")
+    assert replies.count() == sent.count() - 1
+    assert replies.where((F.col("tenant") == order.tenant) & (F.col("key") == str(order.order_id))).count() == 0

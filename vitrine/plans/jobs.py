@@ -124,13 +124,17 @@ def current_orders(spark: SparkSession, store_root: str) -> DataFrame:
 
 def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transport,
                        store_customer: str, flat_price: Decimal, seller: str = "",
-                       partitions: int = 8) -> DataFrame:
+                       partitions: int = 8, erp_pages: DataFrame | None = None) -> DataFrame:
     """Dispatch every unsynced order once.
 
     Stores backfilled barcodes on the lines (a new lines version), sends each accepted
-    payload whose order has no landed reply yet, lands the replies, recovers failed sends
-    from the ERP's order list when one is given, marks acknowledged orders synced (a new
-    orders version), and returns the dispatch table; rejected orders stay pending.
+    payload whose order the ERP has not accepted yet, lands the replies, marks acknowledged
+    orders synced (a new orders version), and returns the dispatch table; rejected orders
+    stay pending.
+
+    ``erp_pages`` are the landed pages of the ERP's order list, fetched since the last run.
+    Orders noted there arrived although their send seemed to fail: they are marked synced
+    with their ERP number and not sent again.
     """
     t = Tables(spark, root)
     orders = current_orders(spark, store_root)
@@ -148,11 +152,18 @@ def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transpor
     if sinks.exists(spark, landed_root):
         landed = spark.read.parquet(landed_root).where(F.col("status") == 200)
         outbox = outbox.join(landed.select("tenant", "key"), ["tenant", "key"], "left_anti")
+    recovered = None
+    if erp_pages is not None:
+        unanswered = outbox.select("tenant", F.col("key").cast("long").alias("order_id"))
+        recovered = saved(ops.reconcile_by_note(unanswered, orders, erp_pages).select(*ORDER_KEY, "erp_number"))
+        outbox = outbox.join(recovered.select("tenant", F.col("order_id").alias("key")), ["tenant", "key"], "left_anti")
     replies = rest.send_payloads(outbox, transport, partitions,
                                  order=[F.col("tenant"), F.col("key").cast("long")])
     sinks.append_rows(replies, landed_root)
     replies = spark.read.parquet(landed_root)
     acks = ops.acknowledgements(replies).select(*ORDER_KEY, "erp_number")
+    if recovered is not None:
+        acks = acks.unionByName(recovered)
     sinks.write_version(ops.apply_acknowledgements(orders, acks), _table(store_root, "orders"))
     counts = dispatched.groupBy("tenant").pivot("outcome", ["accepted", "no_items",
                                                             "unsupported_type",
