@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.util import table
 from vitrine.plans import jobs
 from vitrine.sources import rest, sinks
 from vitrine.sources.tables import Tables
@@ -85,3 +88,51 @@ def test_orders_in_the_erp_list_are_not_sent_again(spark, data_dir, scratch):
     replies = spark.read.parquet(f"{scratch}/order_replies").where("status = 200")
     assert replies.count() == sent.count() - 1
     assert replies.where((F.col("tenant") == order.tenant) & (F.col("key") == str(order.order_id))).count() == 0
+
+
+class HalfwayErp:
+    """Made-up ERP that keeps orders in a folder, lists them, and breaks down after some sends."""
+
+    def __init__(self, folder, breaks_after=None):
+        self.folder, self.breaks_after = folder, breaks_after
+
+    def __call__(self, tenant, kind, key, payload=None):
+        held = sorted(os.listdir(self.folder))
+        if kind == "list":
+            return 200, rest.json_reply({"data": [{"number": 10 + i, "note": open(f"{self.folder}/{n}").read()}
+                                                  for i, n in enumerate(held)] if key == "1" else []})
+        if self.breaks_after is not None and len(held) >= self.breaks_after:
+            raise SystemExit("stopped")
+        with open(f"{self.folder}/{len(held):03}-{tenant}-{key}", "w") as order:
+            order.write(f"PED-N {key}/1 and more")
+        return 200, rest.json_reply({"data": [{"number": 10 + len(held)}]})
+
+
+def test_a_job_stopped_halfway_repeats_no_accepted_send(spark, scratch):
+    from tests.test_order_rules import order
+    for name in ("sku_barcodes", "erp_styles", "erp_colors", "erp_sizes"):
+        table(spark, name, []).write.parquet(f"{scratch}/in/{name}.parquet")
+    rows = [order(i, number=f"N {i}/1") for i in range(1, 8)]
+    sinks.write_version(table(spark, "store_orders", rows), f"{scratch}/orders")
+    sinks.write_version(table(spark, "order_lines", [(i, i, "a", "1234567890123", "k", 1, D("5.00")) for i in range(1, 8)]),
+                        f"{scratch}/order_lines")
+    os.makedirs(f"{scratch}/erp")
+    with pytest.raises(Exception):
+        jobs.run_order_dispatch(spark, f"{scratch}/in", scratch, HalfwayErp(f"{scratch}/erp", 4), "S", D("0.01"), partitions=1)
+    assert len(os.listdir(f"{scratch}/erp")) == 4
+    jobs.run_order_dispatch(spark, f"{scratch}/in", scratch, HalfwayErp(f"{scratch}/erp"), "S", D("0.01"), partitions=1)
+    held = sorted(os.listdir(f"{scratch}/erp"))
+    assert [n.split("-")[2] for n in held] == [str(i) for i in range(1, 8)]
+    got = {r.order_id: r.erp_number for r in jobs.current_orders(spark, scratch).where("synced").collect()}
+    assert got == {i: 9 + i for i in range(1, 8)}
+    # An order that has moved on since is not reset by its old reply.
+    moved = jobs.current_orders(spark, scratch).withColumns({"status": F.lit("Enviado"), "erp_number": F.lit(5).cast("long")})
+    sinks.write_version(moved, f"{scratch}/orders")
+    jobs.run_order_dispatch(spark, f"{scratch}/in", scratch, HalfwayErp(f"{scratch}/erp"), "S", D("0.01"), partitions=1)
+    assert jobs.current_orders(spark, scratch).where("status = 'Enviado' and erp_number = 5").count() == 7
+
+
+def test_log_ids_are_unique(spark, scratch):
+    for _ in range(2):
+        jobs._append_log(spark.range(3000).selectExpr("'a' as tenant", "'j' as job", "cast(id as string) as output"), scratch)
+    assert spark.read.parquet(f"{scratch}/run_logs").select("log_id").distinct().count() == 6000

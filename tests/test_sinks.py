@@ -61,7 +61,7 @@ def test_fetch_and_send_land_every_reply(spark):
     assert len(got) == 14
     assert got["2"].status == 200 and got["2"].error is None
     assert got["3"].status == 503 and got["3"].body is None
-    assert len(got["3"].error) <= 200 + len("HTTP 503: ")
+    assert got["3"].error == "HTTP 503: " + "busy " * 100             # kept whole; the log shortens it
     assert got["13"].status is None and "connection reset" in got["13"].error
     outbox = spark.createDataFrame([("a", "order", "4", '{"x": 1}')],
                                    "tenant string, kind string, key string, payload string")
@@ -69,6 +69,7 @@ def test_fetch_and_send_land_every_reply(spark):
     assert sent.status == 200 and '"eco": "{\\"x\\": 1}"' in sent.body
     log = rest.failure_log(rest.fetch_replies(keys, FlakyService()), "docs").collect()
     assert len(log) == 7 and all(r.job == "docs" for r in log)
+    assert max(len(r.output) for r in log) == 200 + len("sale 11 ")
 
 
 def test_ordered_calls_follow_the_worklist_within_each_task(spark):

@@ -332,8 +332,10 @@ def reconcile_by_note(failed: DataFrame, orders: DataFrame, erp_pages: DataFrame
 
 
 def apply_acknowledgements(orders: DataFrame, acks: DataFrame) -> DataFrame:
-    """Mark acknowledged orders synced with the received status and their ERP number."""
-    patch = (acks.select(*ORDER_KEY, "erp_number").dropDuplicates(ORDER_KEY)
+    """Mark acknowledged orders synced with the received status and their ERP number. Orders synced
+    already are left as they are: their status may have moved on since."""
+    patch = (acks.select(*ORDER_KEY, "erp_number").join(unsynced(orders).select(*ORDER_KEY), ORDER_KEY, "left_semi")
+             .groupBy(*ORDER_KEY).agg(F.max("erp_number").alias("erp_number"))
              .withColumn("synced", F.lit(True))
              .withColumn("status", F.lit(settings.RECEIVED_STATUS)))
     return apply_patch(orders, patch, ORDER_KEY, ["synced", "status", "erp_number"])
@@ -416,6 +418,11 @@ def erp_order_list(replies: DataFrame) -> DataFrame:
                            & F.try_parse_json("body").isNotNull())
              .groupBy("tenant", F.col("key").alias("page"))
              .agg(F.max_by("body", "reply_id").alias("body")))
+    return listed_orders(pages)
+
+
+def listed_orders(pages: DataFrame) -> DataFrame:
+    """The orders on the given pages (tenant, page, body), each once, at its first place."""
     data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
     rows = pages.select("tenant", "page", F.posexplode(data).alias("_at", "_o")).select(
         "tenant", F.try_variant_get("_o", "$.number", "long").alias("number"),
@@ -431,3 +438,88 @@ def unfetched_pages(replies: DataFrame) -> DataFrame:
     good = (F.col("status") == 200) & F.try_parse_json("body").isNotNull()
     return (replies.where(F.col("kind") == "list").groupBy("tenant", F.col("key").alias("page"))
             .agg(F.max(F.coalesce(good, F.lit(False))).alias("_ok")).where(~F.col("_ok")).drop("_ok"))
+
+
+def marked_orders(orders: DataFrame, listed: DataFrame, marker: str = "PED-") -> DataFrame:
+    """Which listed ERP orders carry which store order's marker: tenant, order_id, number, page, place.
+
+    A note carries an order's marker if it holds ``marker`` and the order number exactly as stored,
+    with no letter or digit right after it. Order numbers may hold spaces and punctuation, so they
+    can't be cut out of a note by a pattern. Instead, the text after each marker is cut to every
+    length that order numbers have, and these beginnings are joined with the order numbers. The
+    lengths are few whatever the number of orders.
+    """
+    numbers = orders.select(*ORDER_KEY, "order_number").distinct()
+    lengths = sorted(r[0] for r in orders.select(F.length("order_number")).where(
+        F.col("order_number").isNotNull()).distinct().collect())
+    # A note is split at the markers and joined again from each on, as a number may hold one itself.
+    parts = F.split("note", F.lit(marker.replace("-", r"\-")), -1)
+    after = F.transform(F.sequence(F.lit(2), F.size(parts)),
+                        lambda i: F.array_join(F.slice(parts, i, F.size(parts)), marker))
+    texts = listed.where(F.contains("note", F.lit(marker))).select("tenant", "number", "page", "place",
+                                                                    F.explode(after).alias("_text"))
+    cut = F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("_length")
+    begins = (texts.select("*", cut)
+              .where((F.length("_text") >= F.col("_length"))
+                     & ~F.substring("_text", F.col("_length") + 1, F.lit(1)).rlike(r"[\p{L}\p{Nd}]"))
+              .select("tenant", "number", "page", "place",
+                      F.substring("_text", F.lit(1), F.col("_length")).alias("order_number")))
+    return (begins.join(numbers, ["tenant", "order_number"])
+            .select(*ORDER_KEY, "number", "page", "place").distinct())
+
+
+def erp_order_audit(orders: DataFrame, listed: DataFrame) -> DataFrame:
+    """Differences between the store's orders and the ERP's list, one row per finding.
+
+    'not_in_erp': the order has an ERP number that the list lacks. 'not_in_store': an ERP number that
+    no store order has. 'held_twice': ``n`` ERP orders carry the order's marker.
+    """
+    none = F.lit(None).cast("long")
+    stored = orders.where(F.coalesce("erp_number", F.lit(0)) != 0).select(*ORDER_KEY, "erp_number").distinct()
+    erp = listed.select("tenant", F.col("number").alias("erp_number"))
+    lost = stored.join(erp, ["tenant", "erp_number"], "left_anti").select(
+        "tenant", F.lit("not_in_erp").alias("issue"), "order_id", "erp_number", F.lit(1).cast("long").alias("n"))
+    foreign = erp.join(orders.select("tenant", "erp_number"), ["tenant", "erp_number"], "left_anti").select(
+        "tenant", F.lit("not_in_store").alias("issue"), none.alias("order_id"), "erp_number",
+        F.lit(1).cast("long").alias("n"))
+    twice = (marked_orders(orders, listed).groupBy(*ORDER_KEY).agg(F.count_distinct("number").alias("n"))
+             .where("n > 1").select("tenant", F.lit("held_twice").alias("issue"), "order_id",
+                                    none.alias("erp_number"), "n"))
+    return lost.unionByName(foreign).unionByName(twice)
+
+
+def send_history(sends: DataFrame) -> DataFrame:
+    """Per order that was ever sent: how often, whether the ERP accepted it, and the number in its
+    newest accepting reply that has one. ``sends`` holds one row per send (tenant, key, reply_id,
+    status, body); a send without a known outcome has no status."""
+    accepted = F.coalesce(F.col("status") == 200, F.lit(False))
+    number = F.when(accepted, erp_number(F.col("body")))
+    return (sends.groupBy("tenant", F.col("key").cast("long").alias("order_id"))
+            .agg(F.count(F.lit(1)).alias("sends"), F.max(accepted).alias("_accepted"),
+                 F.max_by(number, F.when(number.isNotNull(), F.col("reply_id"))).alias("_number")))
+
+
+def dispatch_recovery(orders: DataFrame, dispatched: DataFrame, sends: DataFrame,
+                      listed: DataFrame) -> DataFrame:
+    """What to do with each unsynced order, so that none reaches the ERP twice: tenant, order_id,
+    action, erp_number and sends (how often it was sent before).
+
+    Action, first that applies: 'acknowledged' (the ERP accepted an earlier send), 'recovered' (an
+    earlier send seemed to fail, yet an order in the ERP's list carries this one's marker, outer
+    spaces of the order number included or not), 'reject'
+    (``dispatched`` has no payload for it), 'resend', else 'send'. ``erp_number`` is that of the first
+    two, and of several listed orders that of the first.
+    """
+    outcomes = dispatched.select(*ORDER_KEY, (F.col("outcome") == "accepted").alias("_valid")).distinct()
+    sent = send_history(sends.join(outcomes.select("tenant", F.col("order_id").alias("key")),
+                                   ["tenant", "key"], "left_semi"))
+    unsure = unsynced(orders).join(sent.where(~F.col("_accepted")), ORDER_KEY, "left_semi")
+    named = unsure.unionByName(unsure.withColumn("order_number", text.strip("order_number")))
+    found = (marked_orders(named, listed).groupBy(*ORDER_KEY)
+             .agg(F.min_by("number", F.struct("page", "place")).alias("_found")))
+    action = (F.when(F.col("_accepted"), "acknowledged").when(F.col("_found").isNotNull(), "recovered")
+              .when(~F.col("_valid"), "reject").when(F.col("sends").isNotNull(), "resend").otherwise("send"))
+    return (outcomes.join(sent, ORDER_KEY, "left").join(found, ORDER_KEY, "left")
+            .select(*ORDER_KEY, action.alias("action"),
+                    F.when(F.col("_accepted"), F.col("_number")).otherwise(F.col("_found")).alias("erp_number"),
+                    F.coalesce("sends", F.lit(0)).cast("long").alias("sends")))

@@ -22,9 +22,11 @@ from vitrine.operators import customers as cust
 from vitrine.operators import documents as docs
 from vitrine.operators import inventory as inv
 from vitrine.operators import orders as ops
-from vitrine.operators.relational import apply_patch, split_valid
+from vitrine.operators.relational import apply_patch, assign_row_ids, split_valid
+from vitrine.plans.dispatching import dispatch_round
 from vitrine.session import saved
 from vitrine.sources import rest, sinks
+from vitrine.sources.ledger import SendLedger
 from vitrine.sources.tables import Tables
 
 ORDER_KEY = ops.ORDER_KEY
@@ -41,11 +43,15 @@ def _log(spark: SparkSession, store_root: str, tenant: str, job: str, text: str)
 
 
 def _append_log(rows: DataFrame, store_root: str) -> None:
-    """Append run-log rows (tenant, job, output) with their time and an id. Ids grow with time,
-    so the newest entry has the greatest one."""
-    stamped = rows.select("tenant", "job", "output", F.current_timestamp().alias("created_at"))
-    log_id = F.unix_micros("created_at") * 1000 + F.pmod(F.monotonically_increasing_id(), F.lit(1000))
-    sinks.append_rows(stamped.select(log_id.alias("log_id"), "*"), _table(store_root, "run_logs"))
+    """Append run-log rows (tenant, job, output) with their time and an id. Ids are counted on from the
+    greatest one in the log, so none repeats and the newest entry has the greatest."""
+    path = _table(store_root, "run_logs")
+    last = rows.sparkSession.read.parquet(path).agg(F.max("log_id")).first()[0] if sinks.exists(
+        rows.sparkSession, path) else 0
+    numbered = assign_row_ids(rows.select("tenant", "job", "output"), ["tenant", "job", "output"], "log_id",
+                              start=(last or 0) + 1)
+    sinks.append_rows(numbered.select("log_id", "tenant", "job", "output",
+                                      F.current_timestamp().alias("created_at")), path)
 
 
 def _replace(df: DataFrame, store_root: str, name: str, tenant: str,
@@ -127,14 +133,13 @@ def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transpor
                        partitions: int = 8, erp_pages: DataFrame | None = None) -> DataFrame:
     """Dispatch every unsynced order once.
 
-    Stores backfilled barcodes on the lines (a new lines version), sends each accepted
-    payload whose order the ERP has not accepted yet, lands the replies, marks acknowledged
-    orders synced (a new orders version), and returns the dispatch table; rejected orders
-    stay pending.
+    Stores backfilled barcodes on the lines (a new lines version), settles earlier sends, sends
+    the orders the ERP doesn't hold yet (see ``vitrine.plans.dispatching``), marks those it holds
+    synced (a new orders version), and returns the dispatch table; rejected orders stay pending.
+    Orders that are synced already keep their status and number, whatever was once replied.
 
-    ``erp_pages`` are the landed pages of the ERP's order list, fetched since the last run.
-    Orders noted there arrived although their send seemed to fail: they are marked synced
-    with their ERP number and not sent again.
+    ``erp_pages`` are landed pages of the ERP's order list; without them the list is fetched when an
+    earlier send has no good outcome.
     """
     t = Tables(spark, root)
     orders = current_orders(spark, store_root)
@@ -144,26 +149,9 @@ def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transpor
     sinks.write_version(apply_patch(lines, filled.select("item_id", "barcode"), ["item_id"],
                                     ["barcode"]), _table(store_root, "order_lines"))
     lines = sinks.read_latest(spark, _table(store_root, "order_lines"))
-    dispatched = ops.dispatch(orders, lines, per_key, store_customer, flat_price)
-    dispatched = dispatched.checkpoint(eager=True)
-    outbox = ops.payload_json(dispatched, seller).select(
-        "tenant", F.lit("order").alias("kind"), F.col("order_id").alias("key"), "payload")
-    landed_root = _table(store_root, "order_replies")
-    if sinks.exists(spark, landed_root):
-        landed = spark.read.parquet(landed_root).where(F.col("status") == 200)
-        outbox = outbox.join(landed.select("tenant", "key"), ["tenant", "key"], "left_anti")
-    recovered = None
-    if erp_pages is not None:
-        unanswered = outbox.select("tenant", F.col("key").cast("long").alias("order_id"))
-        recovered = saved(ops.reconcile_by_note(unanswered, orders, erp_pages).select(*ORDER_KEY, "erp_number"))
-        outbox = outbox.join(recovered.select("tenant", F.col("order_id").alias("key")), ["tenant", "key"], "left_anti")
-    replies = rest.send_payloads(outbox, transport, partitions,
-                                 order=[F.col("tenant"), F.col("key").cast("long")])
-    sinks.append_rows(replies, landed_root)
-    replies = spark.read.parquet(landed_root)
-    acks = ops.acknowledgements(replies).select(*ORDER_KEY, "erp_number")
-    if recovered is not None:
-        acks = acks.unionByName(recovered)
+    ledger = SendLedger(spark, _table(store_root, "order"))
+    dispatched, acks = dispatch_round(orders, lines, per_key, ledger, transport, store_customer,
+                                      flat_price, seller, partitions, erp_pages)
     sinks.write_version(ops.apply_acknowledgements(orders, acks), _table(store_root, "orders"))
     counts = dispatched.groupBy("tenant").pivot("outcome", ["accepted", "no_items",
                                                             "unsupported_type",

@@ -77,6 +77,20 @@ def erp_order_list(spark: SparkSession, root: str) -> DataFrame:
     return ops.erp_order_list(Tables(spark, root).erp_replies)
 
 
+def erp_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Orders missing in the store or in the ERP, and orders the ERP holds twice."""
+    t = Tables(spark, root)
+    return ops.erp_order_audit(t.store_orders, ops.erp_order_list(t.erp_replies))
+
+
+def dispatch_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """What to do with each unsynced order, given its earlier sends and the ERP's order list."""
+    t = Tables(spark, root)
+    sends = t.erp_replies.where("kind = 'send'")
+    return ops.dispatch_recovery(t.store_orders, order_dispatch(spark, root), sends,
+                                 ops.erp_order_list(t.erp_replies))
+
+
 def missing_contact_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders lacking an email or phone whose tax id can be looked up."""
     return ops.missing_contact_orders(Tables(spark, root).store_orders)

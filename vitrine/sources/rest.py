@@ -15,12 +15,14 @@ import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REPLY_SCHEMA = ("tenant string, kind string, key string, status int, body string, "
                 "error string")
 LOG_TEXT_LIMIT = 200
+INTERRUPTED = "interrupted, outcome unknown"
 
 # A transport answers one request: (tenant, kind, key, payload or None) -> (status, body).
 Transport = Callable[[str, str, str, "str | None"], tuple[int, str]]
@@ -43,8 +45,19 @@ class HttpTransport:
         return resp.status_code, resp.text
 
 
+def _tried_before() -> bool:
+    """Whether Spark runs this task again after losing an earlier try."""
+    context = TaskContext.get()
+    return context is not None and context.attemptNumber() > 0
+
+
 def _call_all(transport: Transport, with_payload: bool):
     def run(batches):
+        if with_payload and _tried_before():
+            # The lost try may have sent any of these, so none is sent again from here.
+            for pdf in batches:
+                yield pdf[["tenant", "kind", "key"]].assign(status=None, body=None, error=INTERRUPTED)
+            return
         for pdf in batches:
             rows = []
             payloads = pdf["payload"] if with_payload else [None] * len(pdf)
@@ -62,7 +75,7 @@ def _call_all(transport: Transport, with_payload: bool):
     return run
 
 
-def _ship(transport) -> None:
+def ship(transport: Transport) -> None:
     """Pickle the task code and the transport by value, so executors need neither this
     package nor the transport's module on their import path."""
     from pyspark import cloudpickle
@@ -72,7 +85,7 @@ def _ship(transport) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-def _spread(df: DataFrame, partitions: int | None, order=None) -> DataFrame:
+def spread(df: DataFrame, partitions: int | None, order=None) -> DataFrame:
     """Spread requests over ``partitions`` tasks (the cap on concurrent calls); with an
     order, as ranges called in that order within each task (the worklist order)."""
     if order is not None:
@@ -86,19 +99,23 @@ def _spread(df: DataFrame, partitions: int | None, order=None) -> DataFrame:
 def fetch_replies(requests_df: DataFrame, transport: Transport,
                   partitions: int | None = None, order=None) -> DataFrame:
     """One landed reply per distinct (tenant, kind, key) request."""
-    _ship(transport)
+    ship(transport)
     keys = requests_df.select("tenant", "kind", F.col("key").cast("string")).distinct()
-    keys = _spread(keys, partitions, order)
+    keys = spread(keys, partitions, order)
     return keys.mapInPandas(_call_all(transport, False), REPLY_SCHEMA)
 
 
 def send_payloads(outbox: DataFrame, transport: Transport,
                   partitions: int | None = None, order=None) -> DataFrame:
     """POST each outbox payload ``(tenant, kind, key, payload)`` and land the reply; with
-    an order (ascending order id for dispatch), calls follow it within each task."""
-    _ship(transport)
+    an order (ascending order id for dispatch), calls follow it within each task.
+
+    A task that runs again after a lost executor sends nothing: its payloads come back without
+    a status, to be looked up at the receiver before anyone sends them again.
+    """
+    ship(transport)
     out = outbox.select("tenant", "kind", F.col("key").cast("string"), "payload")
-    out = _spread(out, partitions, order)
+    out = spread(out, partitions, order)
     return out.mapInPandas(_call_all(transport, True), REPLY_SCHEMA)
 
 
@@ -112,20 +129,3 @@ def failure_log(replies: DataFrame, job: str) -> DataFrame:
 def json_reply(obj) -> str:
     """Serialise a reply body the way a service would send it."""
     return json.dumps(obj, ensure_ascii=False)
-
-
-def page_requests(spark, tenants: list[str], kind: str, pages: int) -> DataFrame:
-    """Requests for pages 1..``pages`` of a listing, per tenant."""
-    tenant_list = F.array(*[F.lit(t) for t in tenants])
-    return (spark.range(1, pages + 1)
-            .select(F.explode(tenant_list).alias("tenant"), F.lit(kind).alias("kind"),
-                    F.col("id").cast("string").alias("key")))
-
-
-def listed_entries(replies: DataFrame) -> DataFrame:
-    """One row per entry of the ``data`` list of each landed page, with its page and
-    position, so "the first match" can be taken in listing order."""
-    return replies.where(F.col("status") == 200).select(
-        "tenant", F.col("key").cast("long").alias("page"),
-        F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>"))
-        .alias("pos", "entry"))
