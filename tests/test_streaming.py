@@ -6,8 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import time
 from decimal import Decimal as D
 
+import pytest
+
 from vitrine.operators import inventory as inv
 from vitrine.streaming.stock import StockStream, current_stock
 from tests.test_stock_rules import dims
@@ -154,6 +157,91 @@ def test_cycle_sends_once_after_a_failure_and_a_file_read_again(spark, scratch,
     assert got == {1: (True, 901), 2: (True, 902)}
 
 
+class ForgetfulErp(CountingErp):
+    """Made-up ERP that takes every order and lists it, but whose first reply to a send gets lost."""
+
+    def __call__(self, tenant, kind, key, payload=None):
+        if kind == "list":
+            held = sorted(set(self.sends())) if key == "1" else []
+            return 200, '{"data": [%s]}' % ", ".join('{"number": %d, "note": "PED-N%d"}' % (500 + k, k) for k in held)
+        reply = super().__call__(tenant, kind, key, payload)
+        if int(key) == 1:
+            raise TimeoutError("no reply")
+        return reply
+
+
+@pytest.mark.parametrize("kind", ["OrderCycleStream", "DispatchOnceStream"])
+def test_lost_replies_are_settled_without_new_files(spark, scratch, kind):
+    from tests.test_order_rules import order
+    from vitrine.streaming import orders as streams
+    lines(spark, scratch, 1, 2)
+    erp, job = order_job(spark, scratch, getattr(streams, kind))
+    erp = job.transport = ForgetfulErp(erp.folder)
+    drop_in(table(spark, "store_orders", [order(1), order(2)]), f"{scratch}/in", "first")
+    job.start().awaitTermination()
+    assert erp.sends() == [1, 2]
+    time.sleep(2)
+    job.start().awaitTermination()                               # time alone starts a batch
+    assert erp.sends() == [1, 2]
+    if kind == "OrderCycleStream":
+        got = {r.order_id: (r.synced, r.erp_number) for r in streams.current_orders(spark, f"{scratch}/out").collect()}
+        assert got == {1: (True, 501), 2: (True, 902)}
+    else:
+        last = max(os.listdir(f"{scratch}/out/unsent"), key=lambda n: int(n.split("=")[1]))
+        assert spark.read.parquet(f"{scratch}/out/unsent/{last}").count() == 0
+
+
+def test_an_old_version_after_a_synced_one_sends_nothing(spark, scratch):
+    from tests.test_order_rules import order
+    from vitrine.streaming import orders as streams
+    lines(spark, scratch, 1)
+    erp, job = order_job(spark, scratch, streams.OrderCycleStream)
+    for name, row in (("synced", order(1, synced=True, erp=77)), ("older", order(1))):
+        drop_in(table(spark, "store_orders", [row]), f"{scratch}/in", name)
+        job.start().awaitTermination()
+    got = streams.current_orders(spark, f"{scratch}/out").first()
+    assert erp.sends() == [] and got.synced and got.erp_number == 77
+    once = streams.DispatchOnceStream(spark, f"{scratch}/in", job.t, f"{scratch}/once", f"{scratch}/once-ckpt", "1", D("0.01"))
+    once.start().awaitTermination()
+    assert streams.dispatched_orders(spark, f"{scratch}/once").count() == 0
+
+
+class Invoicing:
+    """Made-up invoicing service that knows the orders in a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def __call__(self, tenant, kind, key, payload=None):
+        if key.removeprefix("I") not in open(self.path).read().split():
+            return 404, "{}"
+        if kind == "sale":
+            return 200, '{"data":[{"numero":"S%s","numeroLoja":"%s"}]}' % (key, key)
+        if kind == "invoice":
+            return 200, '{"data":[{"id":"I%s","numero":"N%s"}]}' % (key, key)
+        return 200, '{"data":{"valorNota":100.1,"valorFrete":9,"itens":[{},{}]}}'
+
+
+def test_orders_placed_later_get_their_documents(spark, scratch):
+    from tests.test_order_rules import order
+    from vitrine.streaming.orders import LateDocumentsStream, current_orders
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/known", "w") as known:
+        known.write("1")
+    job = LateDocumentsStream(spark, None, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt",
+                              orders_dir=f"{scratch}/orders", transport=Invoicing(f"{scratch}/known"), partitions=1)
+    for name, row in (("a", order(1)), ("b", order(2))):
+        drop_in(table(spark, "store_orders", [row]), f"{scratch}/orders", name)
+        job.start().awaitTermination()
+    found = lambda: {r.order_id: (r.sale_number, r.invoice_id, r.invoice_total) for r in current_orders(spark, f"{scratch}/out").collect()}
+    assert found() == {1: ("S1", "I1", D("100.10")), 2: (None, None, None)}
+    with open(f"{scratch}/known", "a") as known:
+        known.write(" 2")
+    time.sleep(2)
+    job.start().awaitTermination()
+    assert found()[2] == ("S2", "I2", D("100.10"))
+
+
 def test_order_waits_for_its_lines(spark, scratch):
     from tests.test_order_rules import order
     from vitrine.streaming.orders import DispatchOnceStream, dispatched_orders

@@ -17,6 +17,7 @@ from vitrine.session import saved
 from vitrine.sources import rest, sinks
 
 _INTENT = ["tenant", "key", "reply_id"]
+_INTENTS = "tenant string, key string, reply_id long, sent_on date"
 
 
 class SendLedger:
@@ -40,10 +41,13 @@ class SendLedger:
         outbox = saved(rest.spread(outbox, partitions, order))
         send_id = self.spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
         stamp = {"reply_id": F.lit(send_id), "sent_on": F.to_date(F.timestamp_micros(F.lit(send_id)))}
-        self._append(outbox.select("tenant", F.col("key").cast("string").alias("key")).withColumns(stamp),
-                     self.intents)
+        empty = outbox.isEmpty()
+        if not empty:
+            self._append(outbox.select("tenant", F.col("key").cast("string").alias("key")).withColumns(stamp),
+                         self.intents)
         replies = saved(rest.send_payloads(outbox, transport).withColumns(stamp))
-        self._append(replies, self.replies)
+        if not empty:
+            self._append(replies, self.replies)
         return replies.drop("sent_on")
 
     def history(self, since: dt.date | None = None) -> DataFrame | None:
@@ -52,8 +56,8 @@ class SendLedger:
         if not sinks.exists(self.spark, self.intents):
             return None
         day = F.lit(True) if since is None else F.col("sent_on") >= F.lit(since)
-        sends = self.spark.read.parquet(self.intents).where(day).select(*_INTENT)
+        sends = self.spark.read.schema(_INTENTS).parquet(self.intents).where(day).select(*_INTENT)
         if not sinks.exists(self.spark, self.replies):
             return sends.withColumns({"status": F.lit(None).cast("int"), "body": F.lit(None).cast("string")})
-        replies = self.spark.read.parquet(self.replies).where(day).select(*_INTENT, "status", "body")
+        replies = self.spark.read.schema(f"{rest.REPLY_SCHEMA}, reply_id long, sent_on date").parquet(self.replies).where(day).select(*_INTENT, "status", "body")
         return sends.join(replies, _INTENT, "left")

@@ -1,10 +1,11 @@
 """Order streams: dispatch each arriving order once, the five-minute order cycle, and
 invoicing documents that arrive late.
 
-State that must survive restarts lives in two places: Spark's checkpoint (which input
-files were read, and the keys seen so far) and tables written per batch under
-``batch_id=<id>``. A retried batch rewrites its own folder with the same content, and a
-send is never repeated for a key that already has a landed reply.
+State that must survive restarts lives in three places: Spark's checkpoint (which input files were
+read, and what was seen of each order), tables written per batch under ``batch_id=<id>``, and the
+send ledger. A retried batch rewrites its own folder with the same content, and sends are settled
+before any is repeated (see ``vitrine.plans.dispatching``). A clock runs beside the input files, so
+each trigger starts a batch and open work is tried again although nothing new has arrived.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from vitrine.operators import documents as docs
 from vitrine.operators import inventory as inv
 from vitrine.operators import orders as ops
 from vitrine.operators.relational import apply_patch, top_one
+from vitrine.plans.dispatching import dispatch_round
 from vitrine.session import saved
 from vitrine.sources import rest
+from vitrine.sources.ledger import SendLedger
 from vitrine.sources.sinks import filesystem
 from vitrine.sources.tables import SCHEMAS
 
@@ -55,8 +58,8 @@ def _latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame |
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool,
-           processing_time: str) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+           processing_time: str, mode: str = "append") -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))
     return writer.start()
@@ -68,17 +71,36 @@ def _current(tables) -> dict:
     return tables() if callable(tables) else tables
 
 
+def _with_clock(rows: DataFrame) -> DataFrame:
+    """``rows`` and one row of nulls for each second, which makes every trigger run a batch."""
+    ticks = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    return rows.unionByName(ticks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]))
+
+
+def best_versions(versions: DataFrame) -> DataFrame:
+    """What is known of each order from all versions that have arrived: a synced version never gives
+    way to an unsynced one, else the one that came last counts. Kept as streaming state, so a
+    batch gives the orders it has news of. ``first`` tells whether the order's first unsynced
+    version came with this batch."""
+    others = [c for c in versions.columns if c not in (*ORDER_KEY, "synced")]
+    return versions.withColumn("_seen", F.current_timestamp()).groupBy(*ORDER_KEY).agg(
+        F.max(F.struct("synced", "_seen", *others)).alias("_best"),
+        F.min(F.when(~F.col("synced"), F.col("_seen"))).alias("_first")).select(
+        *[c if c in ORDER_KEY else F.col(f"_best.{c}").alias(c) for c in versions.columns],
+        F.coalesce(F.col("_first") == F.current_timestamp(), F.lit(False)).alias("first"))
+
+
 class DispatchOnceStream:
     """Dispatch every newly arriving unsynced order exactly once.
 
-    Orders arrive as versions. A streaming ``dropDuplicates`` on (tenant, order_id) keeps
-    only the first unsynced version of each order, its state held in the checkpoint, so
-    re-read rows and later versions produce nothing. It is validated and its payload built as
-    in the batch dispatch. An order whose lines have not arrived waits under
-    ``waiting/batch_id=<id>`` and is tried again in every batch. ``tables`` may be a function
-    that gives the lookup tables as they are now. Accepted payloads are sent with the transport, if one is given; a batch whose
-    replies were already landed (a retry after the send) sends nothing again. Each batch
-    costs work in proportion to its own orders, not to the history.
+    Orders arrive as versions, and Spark's state keeps what is known of each. An order is taken up
+    by its first unsynced version; one that was seen synced before is not, as the ERP holds it.
+    It is validated and its payload built as in the batch dispatch. An order whose lines have not
+    arrived waits under ``waiting/batch_id=<id>`` and is tried again in every batch, unless a
+    synced version comes first. ``tables`` may be a function that gives the lookup tables as they
+    are now. With a transport, accepted payloads are sent, and orders whose send failed stay
+    under ``unsent/batch_id=<id>`` until the ERP holds them. Each batch costs work in proportion to
+    its own and the open orders, not to the history.
     """
 
     def __init__(self, spark: SparkSession, orders_dir: str, tables: dict, out_root: str,
@@ -88,36 +110,44 @@ class DispatchOnceStream:
         self.out, self.checkpoint = out_root.rstrip("/"), checkpoint
         self.store_customer, self.flat_price = store_customer, flat_price
         self.transport, self.seller, self.partitions = transport, seller, partitions
+        self.ledger = SendLedger(spark, f"{self.out}/sends/order")
+
+    def _carried(self, name: str, news: DataFrame, batch_id: int) -> DataFrame:
+        """Open orders of the batch before, less those that have been seen synced since."""
+        before = _latest_before(self.spark, f"{self.out}/{name}", batch_id)
+        if before is None:
+            return news.limit(0)
+        return before.join(news.where("synced").select(*ORDER_KEY), ORDER_KEY, "left_anti")
 
-    def _apply(self, firsts: DataFrame, batch_id: int) -> None:
+    def _apply(self, news: DataFrame, batch_id: int) -> None:
         t = _current(self.t)
-        waiting = _latest_before(self.spark, f"{self.out}/waiting", batch_id)
-        if waiting is not None:
-            firsts = firsts.unionByName(waiting)
-        firsts = saved(firsts)
+        news = saved(news.where(F.col("order_id").isNotNull()))
+        fresh, news = news.where("first and not synced").drop("first"), news.drop("first")
+        todo = saved(fresh.unionByName(self._carried("waiting", news, batch_id)))
         per_key = inv.barcode_per_sku_key(t["barcodes"], t["styles"], t["colors"], t["sizes"])
-        result = saved(ops.dispatch(firsts, t["lines"], per_key, self.store_customer,
-                                    self.flat_price))
+        result = saved(ops.dispatch(todo, t["lines"], per_key, self.store_customer, self.flat_price))
         no_lines = F.col("outcome") == "no_items"
         result.where(no_lines).write.mode("overwrite").parquet(f"{self.out}/unfilled/batch_id={batch_id}")
-        firsts.join(result.where(no_lines).select(*ORDER_KEY), ORDER_KEY, "left_semi").write.mode(
+        todo.join(result.where(no_lines).select(*ORDER_KEY), ORDER_KEY, "left_semi").write.mode(
             "overwrite").parquet(f"{self.out}/waiting/batch_id={batch_id}")
-        target = f"{self.out}/dispatched/batch_id={batch_id}"
-        result.where(~no_lines).write.mode("overwrite").parquet(target)
+        ready = result.where(~no_lines)
+        ready.write.mode("overwrite").parquet(f"{self.out}/dispatched/batch_id={batch_id}")
         if self.transport is None:
             return
-        landed = f"{self.out}/replies/batch_id={batch_id}"
-        if _exists(self.spark, f"{landed}/_SUCCESS"):
-            return
-        outbox = ops.payload_json(self.spark.read.parquet(target), self.seller).select(
-            "tenant", F.lit("order").alias("kind"), F.col("order_id").alias("key"), "payload")
-        rest.send_payloads(outbox, self.transport, self.partitions).write.mode(
-            "overwrite").parquet(landed)
+        accepted = ready.where(F.col("outcome") == "accepted").select(*ORDER_KEY)
+        unsent = saved(todo.join(accepted, ORDER_KEY, "left_semi").unionByName(
+            self._carried("unsent", news, batch_id)))
+        held = None
+        if not unsent.isEmpty():
+            _, held = dispatch_round(unsent, t["lines"], per_key, self.ledger, self.transport, self.store_customer,
+                                     self.flat_price, self.seller, self.partitions or 8)
+        (unsent if held is None else unsent.join(held, ORDER_KEY, "left_anti")).write.mode("overwrite").parquet(
+            f"{self.out}/unsent/batch_id={batch_id}")
 
     def start(self, available_now: bool = True, processing_time: str = "5 minutes"):
-        orders = (self.spark.readStream.schema(SCHEMAS["store_orders"]).parquet(self.orders_dir)
-                  .where(~F.col("synced")).dropDuplicates(ORDER_KEY))
-        return _start(orders, self._apply, self.checkpoint, available_now, processing_time)
+        orders = self.spark.readStream.schema(SCHEMAS["store_orders"]).parquet(self.orders_dir)
+        return _start(best_versions(_with_clock(orders)), self._apply, self.checkpoint, available_now,
+                      processing_time, "update")
 
 
 def dispatched_orders(spark: SparkSession, out_root: str) -> DataFrame:
@@ -133,6 +163,8 @@ class OrderCycleStream:
     """The order cycle over arriving orders: merge the batch into the open orders,
     dispatch unsynced orders (when there are any), release the synced ones waiting
     (when there are any), then fill missing contacts, and log one row per tenant and step.
+    A failed send is settled with the ERP and tried again in the next cycle, whether or not a new
+    file has come, and a late unsynced version of a synced order changes nothing.
 
     Only orders the cycle can still change are carried from batch to batch: the open set
     (unsynced, waiting for release, or lacking a contact a record could fill) is rewritten
@@ -149,41 +181,27 @@ class OrderCycleStream:
         self.out, self.checkpoint = out_root.rstrip("/"), checkpoint
         self.store_customer, self.flat_price = store_customer, flat_price
         self.transport, self.seller, self.partitions = transport, seller, partitions
-
-    def _acknowledged(self, orders: DataFrame) -> DataFrame:
-        """Unsynced orders that any landed reply accepted become synced, so a retried batch or a
-        file read again never sends them a second time."""
-        if not _complete_batches(self.spark, f"{self.out}/replies"):
-            return orders
-        acks = ops.acknowledgements(self.spark.read.parquet(f"{self.out}/replies").drop("batch_id"))
-        todo = orders.where(~F.col("synced")).select(*ORDER_KEY)
-        acks = acks.select(*ORDER_KEY, "erp_number").join(todo, ORDER_KEY, "left_semi")
-        return ops.apply_acknowledgements(orders, acks)
+        self.ledger = SendLedger(spark, f"{self.out}/sends/order")
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.spark
         t = _current(self.t)
+        arrived = arrived.where(F.col("order_id").isNotNull()).drop("first")
         versions = arrived.withColumn("_new", F.lit(1))
         carried = _latest_before(spark, f"{self.out}/open", batch_id)
         if carried is not None:
             versions = versions.unionByName(carried.withColumn("_new", F.lit(0)))
         # A synced version never gives way to an unsynced one; else the arriving one counts.
-        orders = top_one(versions, ORDER_KEY, [F.col("synced"), F.col("_new")],
-                         [c for c in arrived.columns if c not in ORDER_KEY]).select(*arrived.columns)
-        orders = saved(self._acknowledged(orders))
+        orders = saved(top_one(versions, ORDER_KEY, [F.col("synced"), F.col("_new")],
+                               [c for c in arrived.columns if c not in ORDER_KEY]).select(*arrived.columns))
         logs = []
         if not orders.where(~F.col("synced")).isEmpty():
-            landed = f"{self.out}/replies/batch_id={batch_id}"
-            if not _exists(spark, f"{landed}/_SUCCESS"):
-                per_key = inv.barcode_per_sku_key(t["barcodes"], t["styles"], t["colors"], t["sizes"])
-                sent = ops.dispatch(orders, t["lines"], per_key, self.store_customer, self.flat_price)
-                outbox = ops.payload_json(sent, self.seller).select(
-                    "tenant", F.lit("order").alias("kind"), F.col("order_id").alias("key"), "payload")
-                rest.send_payloads(outbox, self.transport, self.partitions).write.mode(
-                    "overwrite").parquet(landed)
-            orders = self._acknowledged(orders)
-            logs.append(spark.read.parquet(landed).groupBy("tenant").agg(
-                F.count_if(F.col("status") == 200).alias("n")).withColumn("step", F.lit("dispatch")))
+            per_key = inv.barcode_per_sku_key(t["barcodes"], t["styles"], t["colors"], t["sizes"])
+            _, held = dispatch_round(orders, t["lines"], per_key, self.ledger, self.transport, self.store_customer,
+                                     self.flat_price, self.seller, self.partitions or 8)
+            held = saved(held)
+            orders = saved(ops.apply_acknowledgements(orders, held))
+            logs.append(held.groupBy("tenant").agg(F.count(F.lit(1)).alias("n")).withColumn("step", F.lit("dispatch")))
         queue = ops.release_queue(orders)
         if not queue.isEmpty():
             released = queue.select(*ORDER_KEY).withColumn("released", F.lit(True))
@@ -208,7 +226,8 @@ class OrderCycleStream:
 
     def start(self, available_now: bool = True, processing_time: str = "5 minutes"):
         orders = self.spark.readStream.schema(SCHEMAS["store_orders"]).parquet(self.orders_dir)
-        return _start(orders, self._apply, self.checkpoint, available_now, processing_time)
+        return _start(best_versions(_with_clock(orders)), self._apply, self.checkpoint, available_now,
+                      processing_time, "update")
 
 
 def _folds(spark: SparkSession, out: str) -> list[int]:
@@ -290,58 +309,80 @@ def fold_closed(spark: SparkSession, out_root: str, upto: int | None = None) ->
 
 
 class LateDocumentsStream:
-    """Attach sales, invoices and invoice amounts whenever their replies arrive.
-
-    Replies arrive as files of landed rows. Each batch merges them into the kept replies
-    (the newest per request) and enriches the orders that still lack a document. Replies are
-    never dropped for being late, so an order that lacks a document picks it up in whichever
-    later batch the document appears. As in the order cycle, only those open orders are
-    carried between batches (``open/batch_id=<id>``); completed ones are appended once under
-    ``closed/batch_id=<id>``, and ``current_orders`` gives the whole table. Kept replies are
-    trimmed to those a later batch could still use.
+    """Attach sales, invoices and invoice amounts whenever they appear at the invoicing service.
+
+    Orders come from the table given at the start, from files that arrive in ``orders_dir``, or both.
+    Replies arrive as files of landed rows in ``replies_dir``; with a transport, every trigger also asks
+    the service for what its open orders lack. Replies are never dropped for being late, and
+    an order that lacks a document is tried in every batch until it has it. As in the order cycle,
+    only those open orders are carried between batches (``open/batch_id=<id>``); completed ones are
+    appended once under ``closed/batch_id=<id>``, and ``current_orders`` gives the whole table. Kept
+    replies are trimmed to those a later batch could still use.
     """
 
-    def __init__(self, spark: SparkSession, orders: DataFrame, replies_dir: str,
-                 out_root: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, orders: DataFrame | None, replies_dir: str,
+                 out_root: str, checkpoint: str, orders_dir: str | None = None, transport=None,
+                 partitions: int = 8):
         self.spark, self.initial, self.replies_dir = spark, orders, replies_dir
-        self.out, self.checkpoint = out_root.rstrip("/"), checkpoint
+        self.out, self.checkpoint, self.orders_dir = out_root.rstrip("/"), checkpoint, orders_dir
+        self.transport, self.partitions = transport, partitions
 
     def _usable(self, replies: DataFrame, orders: DataFrame, batch_id: int) -> DataFrame:
         """The replies a batch from this one on could still use.
 
-        Sale and invoice replies are kept only while an open order still asks for them (no
-        sale yet, or no invoice yet). Detail replies are keyed by an invoice id that may only
-        become known later, so they are kept, except those of the orders closed in the
-        previous batch (unless an open order has the same invoice id).
+        Sale and invoice replies are kept while an open order still asks for them (no sale yet, or
+        no invoice yet) or, where orders arrive, while their order is unknown. Detail replies are
+        keyed by an invoice id that may only become known later, so they are kept, except those
+        of the orders closed in the previous batch (unless an open order has the same invoice id).
         """
-        by_order = replies.where(F.col("kind").isin("sale", "invoice")).join(
-            docs.lookup_requests(orders), ["tenant", "kind", "key"], "left_semi")
+        by_order = replies.where(F.col("kind").isin("sale", "invoice"))
+        asked = by_order.join(docs.lookup_requests(orders), ["tenant", "kind", "key"], "left_semi")
         details = replies.where(~F.col("kind").isin("sale", "invoice"))
         closed = _latest_before(self.spark, f"{self.out}/closed", batch_id)
+        if self.orders_dir is not None:
+            known = orders if closed is None else orders.unionByName(closed)
+            asked = asked.unionByName(by_order.join(known.select("tenant", F.col("order_id").cast("string").alias("key")),
+                                                    ["tenant", "key"], "left_anti"))
         if closed is not None:
             done = (closed.where(F.col("invoice_id").isNotNull())
                     .select("tenant", F.col("invoice_id").alias("key"))
                     .join(orders.select("tenant", F.col("invoice_id").alias("key")),
                           ["tenant", "key"], "left_anti"))
             details = details.join(done, ["tenant", "key"], "left_anti")
-        return by_order.unionByName(details)
+        return asked.unionByName(details)
+
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        return saved(rest.fetch_replies(requests, self.transport, self.partitions))
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        arrived = saved(arrived)
         orders = _latest_before(spark, f"{self.out}/open", batch_id)
         if orders is None:
             orders = self.initial
-        arrived = arrived.withColumn("batch_id", F.lit(batch_id))
+        placed = arrived.where(F.col("placed").isNotNull()).select("placed.*")
+        if orders is not None:
+            placed = orders.unionByName(placed.join(orders.select(*ORDER_KEY), ORDER_KEY, "left_anti"))
+        orders = saved(placed)
+        news = arrived.where(F.col("kind").isNotNull()).drop("placed")
+        if self.transport is not None:
+            news = news.unionByName(self._ask(docs.lookup_requests(orders)))
+        replies = news.withColumn("batch_id", F.lit(batch_id))
         kept = _latest_before(spark, f"{self.out}/replies", batch_id)
-        replies = arrived if kept is None else kept.withColumn(
-            "batch_id", F.lit(batch_id - 1)).unionByName(arrived)
-        replies = top_one(replies, ["tenant", "kind", "key"], [F.col("batch_id")],
+        if kept is not None:
+            replies = replies.unionByName(kept.withColumn("batch_id", F.lit(batch_id - 1)))
+        # A failed lookup never hides a reply that came before it.
+        good = F.coalesce(F.col("status") == 200, F.lit(False))
+        replies = top_one(replies, ["tenant", "kind", "key"], [good, F.col("batch_id")],
                           ["status", "body", "error"])
         self._usable(replies, orders, batch_id).write.mode("overwrite").parquet(
             f"{self.out}/replies/batch_id={batch_id}")
         replies = spark.read.parquet(f"{self.out}/replies/batch_id={batch_id}")
-        enriched, _ = docs.enrich(orders, replies, replies, replies)
-        enriched = enriched.checkpoint(eager=True)
+        enriched = saved(docs.enrich(orders, replies, replies, replies)[0])
+        if self.transport is not None:
+            details = self._ask(docs.detail_requests(enriched))
+            late = replies.join(details, ["tenant", "kind", "key"], "left_anti").unionByName(details)
+            enriched = saved(docs.enrich(orders, replies, replies, late)[0])
         still_open = docs.lacks_documents()
         enriched.where(~still_open).write.mode("overwrite").parquet(
             f"{self.out}/closed/batch_id={batch_id}")
@@ -349,6 +390,10 @@ class LateDocumentsStream:
             f"{self.out}/open/batch_id={batch_id}")
 
     def start(self, available_now: bool = True, processing_time: str = "10 minutes"):
-        schema = "tenant string, kind string, key string, status int, body string, error string"
-        replies = self.spark.readStream.schema(schema).parquet(self.replies_dir)
-        return _start(replies, self._apply, self.checkpoint, available_now, processing_time)
+        replies = self.spark.readStream.schema(rest.REPLY_SCHEMA).parquet(self.replies_dir)
+        schema = SCHEMAS["store_orders"]
+        rows = replies.withColumn("placed", F.lit(None).cast(schema))
+        if self.orders_dir is not None:
+            orders = self.spark.readStream.schema(schema).parquet(self.orders_dir).dropDuplicates(ORDER_KEY)
+            rows = rows.unionByName(orders.select("tenant", F.struct(*schema.names).alias("placed")), allowMissingColumns=True)
+        return _start(_with_clock(rows), self._apply, self.checkpoint, available_now, processing_time)
