@@ -39,8 +39,7 @@ def test_stock_stream_equals_batch_after_restart(spark, scratch):
     res1 = table(spark, "stock_reservations", [(1, 1, 1, 1, D("2")), (2, 2, 2, 1, D("1"))])
     res2 = table(spark, "stock_reservations", [(2, 2, 2, 1, D("-1")), (1, 1, 1, 1, D("0.5"))])
     d = dict(styles=styles, colors=colors, sizes=sizes, barcodes=barcodes, prices=prices)
-    job = StockStream(spark, f"{scratch}/in/b", f"{scratch}/in/r", d, f"{scratch}/out",
-                      f"{scratch}/ckpt")
+    job = StockStream(spark, f"{scratch}/in/b", f"{scratch}/in/r", f"{scratch}/out", f"{scratch}/ckpt")
     drop_in(new, f"{scratch}/in/b", "new")
     drop_in(res1, f"{scratch}/in/r", "r1")
     job.start().awaitTermination()
@@ -48,21 +47,24 @@ def test_stock_stream_equals_batch_after_restart(spark, scratch):
     drop_in(res2, f"{scratch}/in/r", "r2")
     job.start().awaitTermination()
     job.start().awaitTermination()                  # nothing new: nothing changes
-    got = current_stock(spark, f"{scratch}/out")
+    got = current_stock(spark, f"{scratch}/out", d)
     assert job.compact() == 1
-    compacted = current_stock(spark, f"{scratch}/out")
+    compacted = current_stock(spark, f"{scratch}/out", d)
     assert compacted.exceptAll(got).count() == 0 and got.exceptAll(compacted).count() == 0
     drop_in(table(spark, "stock_reservations", [(3, 3, 1, 1, D("1"))]), f"{scratch}/in/r", "r3")
     job.start().awaitTermination()                  # a batch after compaction
     after = [(r.barcode, r.warehouse_id, r.reserved)
-             for r in current_stock(spark, f"{scratch}/out").collect()]
+             for r in current_stock(spark, f"{scratch}/out", d).collect()]
     assert sorted(after) == [("111", 1, 3), ("222", 1, 0), ("333", 1, 1)]
     want = inv.stock_availability(new.unionByName(late), res1.unionByName(res2), styles, colors,
                                   sizes, barcodes, prices)
     assert got.count() == want.count() == 3
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    rows = {r.barcode: (r.warehouse_id, r.on_hand, r.reserved) for r in got.collect()}
-    assert rows == {"111": (1, 5, 3), "222": (1, 3, 0), "333": (0, 0, 0)}
+    # A new price and a late barcode show without any stock movement.
+    d["prices"] = prices.unionByName(table(spark, "barcode_prices", [("222", D("7.00"), 9)]))
+    d["barcodes"] = barcodes.unionByName(table(spark, "sku_barcodes", [(4, 4, 1, "444", 4)]))
+    now = {r.barcode: r.price_b2b for r in current_stock(spark, f"{scratch}/out", d).collect()}
+    assert now["222"] == D("7.90") != {r.barcode: r.price_b2b for r in want.collect()}["222"] and "444" in now
 
 
 def test_late_documents_keep_only_usable_replies(spark, scratch):

@@ -4,15 +4,13 @@ Both inputs are read as file streams. One stateful aggregation keyed by position
 latest balance (greatest ``as_of``, then smallest ``seq``) and the net reservation; it is
 reduced map-side before the shuffle, so a hot key costs no single task, and Spark's state
 store and checkpoint count every input row exactly once across restarts, whatever the
-arrival order. Each micro-batch receives only the positions it changed and, in
-``foreachBatch``, writes their stock rows (with the same operators as the batch stock job)
-to the stock log under ``batch_id=<id>``; a retried batch rewrites its own folder.
-
-The table is an upsert keyed by SKU and warehouse, merged on read: the newest row of each
-(SKU, warehouse) wins, and the zero row in warehouse 0 that every barcoded SKU gets before
-the first batch yields once the SKU has a real position. A batch therefore writes only what
-it changed. ``compact`` folds the log into a new generation so reads stay proportional to
-the table, not to its history.
+arrival order. Each micro-batch receives only the positions it changed and writes them to the
+position log under ``batch_id=<id>``; a retried batch rewrites its own folder.
+
+The log is an upsert keyed by SKU and warehouse, merged on read: the newest row of each position
+wins. Barcodes, labels and prices are joined on read too, so a new price or a late barcode shows
+at once, without any stock movement. ``compact`` folds the log into a new generation so reads
+stay proportional to the table, not to its history.
 """
 
 from __future__ import annotations
@@ -25,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators import inventory as inv
+from vitrine.operators.relational import top_one
 from vitrine.sources import sinks
 from vitrine.sources.tables import SCHEMAS
 
 SKU, POSITION = inv.SKU, inv.POSITION
+QUANTITIES = ["on_hand", "reserved", "available"]
 BAL_TYPE = "struct<as_of:date,nseq:bigint,qty:decimal(18,4)>"
 
 
@@ -52,38 +52,30 @@ def _positions_frame(log: DataFrame) -> DataFrame:
                       ).withColumn("available", (F.col("on_hand") - F.col("reserved")).cast(inv.QTY))
 
 
-def stock_rows(skus: DataFrame, positions: DataFrame, dims: dict,
-               multiplier: Decimal, only_positions: bool = False) -> DataFrame:
-    """Stock rows (with SKU ids) of the given SKUs, from their barcode, price, labels and
-    positions; the same rules as the batch stock table. With ``only_positions`` the rows of
-    the given positions only, else every SKU with a zero row where it has none."""
-    chosen = inv.sku_barcode(dims["barcodes"].join(skus, SKU, "left_semi"))
-    # Only the price rows of the chosen barcodes are aggregated, so a micro-batch's price
-    # work follows the SKUs it changed rather than the size of the price history.
-    prices = dims["prices"].join(chosen.select("barcode"), "barcode", "left_semi")
-    per_sku = chosen.join(inv.priced_barcodes(prices, multiplier).drop("price"), "barcode", "left")
+def stock_rows(positions: DataFrame, dims: dict, multiplier: Decimal) -> DataFrame:
+    """The stock table of the given positions with today's barcodes, prices and labels: the same rules
+    and columns as the batch stock table."""
+    per_sku = inv.sku_barcode(dims["barcodes"]).join(
+        inv.priced_barcodes(dims["prices"], multiplier).drop("price"), "barcode", "left")
     labelled = inv.with_sku_labels(per_sku, dims["styles"], dims["colors"], dims["sizes"])
     zero = F.lit(Decimal("0")).cast(inv.QTY)
     zero_price = F.lit(Decimal("0.00")).cast("decimal(13,2)")
-    rows = labelled.join(positions, SKU, "inner" if only_positions else "left").select(
-        *SKU, F.col("warehouse_id").isNull().alias("placeholder"), "sku_key", "sku_color_key",
-        "style_code", "variation", "barcode",
+    rows = labelled.join(positions, SKU, "left").select(
+        "sku_key", "sku_color_key", "style_code", "variation", "barcode",
         F.coalesce("price_b2c", zero_price).alias("price_b2c"),
         F.coalesce("price_b2b", zero_price).alias("price_b2b"),
         F.coalesce("warehouse_id", F.lit(0)).cast("int").alias("warehouse_id"),
-        *[F.coalesce(c, zero).alias(c) for c in ("on_hand", "reserved", "available")])
-    rounded = [inv.rounded_qty(c) for c in ("on_hand", "reserved", "available")]
-    return rows.select(*SKU, "placeholder", *inv.STOCK_COLUMNS[:8], *rounded)
+        *[F.coalesce(c, zero).alias(c) for c in QUANTITIES])
+    return rows.select(*inv.STOCK_COLUMNS[:8], *[inv.rounded_qty(c) for c in QUANTITIES])
 
 
 class StockStream:
-    """The stock stream of one tenant: inputs, dimension tables, output and checkpoint."""
+    """The stock stream: inputs, output and checkpoint."""
 
     def __init__(self, spark: SparkSession, balances_dir: str, reservations_dir: str,
-                 dims: dict, out_root: str, checkpoint: str,
-                 multiplier: Decimal = Decimal("2.0"), warehouses: Sequence[int] = (1,),
+                 out_root: str, checkpoint: str, warehouses: Sequence[int] = (1,),
                  max_files_per_trigger: int | None = None):
-        self.spark, self.dims, self.multiplier = spark, dims, multiplier
+        self.spark = spark
         self.balances_dir, self.reservations_dir = balances_dir, reservations_dir
         self.out_root, self.checkpoint = out_root.rstrip("/"), checkpoint
         self.warehouses, self.max_files = tuple(warehouses), max_files_per_trigger
@@ -98,25 +90,11 @@ class StockStream:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.parquet(path)
 
-    def _seed(self) -> None:
-        """Zero rows in warehouse 0 for every barcoded SKU, once."""
-        if sinks.exists(self.spark, f"{self.out_root}/generation=0/batch_id=-1/_SUCCESS"):
-            return
-        skus = self.dims["barcodes"].select(*SKU).distinct()
-        empty = self.spark.createDataFrame([], "style_id bigint, color_id bigint, size_id bigint, "
-                                               "warehouse_id int, on_hand decimal(18,4), "
-                                               "reserved decimal(18,4), available decimal(18,4)")
-        stock_rows(skus, empty, self.dims, self.multiplier).write.mode("overwrite").parquet(
-            f"{self.out_root}/generation=0/batch_id=-1")
-
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        rows = stock_rows(changed.select(*SKU).distinct(), _positions_frame(changed), self.dims,
-                          self.multiplier, only_positions=True)
-        rows.write.mode("overwrite").parquet(f"{self.stock_log}/batch_id={batch_id}")
+        _positions_frame(changed).write.mode("overwrite").parquet(f"{self.stock_log}/batch_id={batch_id}")
 
     def start(self, available_now: bool = True,
               processing_time: str = "10 minutes") -> StreamingQuery:
-        self._seed()
         agg = position_aggregate(self._read(self.balances_dir, "stock_balances"),
                                  self._read(self.reservations_dir, "stock_reservations"),
                                  self.warehouses)
@@ -132,7 +110,7 @@ class StockStream:
         current_gen = _generation(self.spark, self.out_root)
         log = self.spark.read.parquet(self.stock_log)
         last = log.agg(F.max("batch_id")).first()[0]
-        folded = _merged(log, with_ids=True)
+        folded = _merged(log)
         target = f"{self.out_root}/generation={current_gen + 1}/batch_id={last}"
         folded.write.mode("overwrite").parquet(target)
         return current_gen + 1
@@ -154,19 +132,12 @@ def stock_log(spark: SparkSession, out_root: str) -> str:
     return f"{out_root.rstrip('/')}/generation={_generation(spark, out_root)}"
 
 
-def _merged(log: DataFrame, with_ids: bool = False) -> DataFrame:
-    keys = SKU + ["warehouse_id"]
-    newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    rows = log.join(newest, keys + ["batch_id"], "left_semi")
-    real = rows.where(~F.col("placeholder")).select(*SKU).distinct()
-    placeholders = rows.where(F.col("placeholder")).join(real, SKU, "left_anti")
-    out = rows.where(~F.col("placeholder")).unionByName(placeholders)
-    if with_ids:
-        return out.drop("batch_id")
-    return out.select(*inv.STOCK_COLUMNS)
+def _merged(log: DataFrame) -> DataFrame:
+    """The newest row of each position."""
+    return top_one(log, POSITION, [F.col("batch_id")], QUANTITIES)
 
 
-def current_stock(spark: SparkSession, out_root: str) -> DataFrame:
-    """The maintained stock table: the newest row per SKU and warehouse, without the zero
-    placeholders of SKUs that have a real position."""
-    return _merged(spark.read.parquet(stock_log(spark, out_root)))
+def current_stock(spark: SparkSession, out_root: str, dims: dict, multiplier: Decimal = Decimal("2.0")) -> DataFrame:
+    """The maintained stock table: the newest quantities of each position, with the barcodes, prices
+    and labels in ``dims`` (styles, colors, sizes, barcodes, prices) as they are now."""
+    return stock_rows(_merged(spark.read.parquet(stock_log(spark, out_root))), dims, multiplier)
