@@ -18,6 +18,7 @@ from vitrine import settings
 from vitrine.functions import text
 from vitrine.operators.relational import (apply_patch, duplicate_keys, ordered_positions,
                                          orphans, top_one)
+from vitrine.session import saved
 
 ORDER_KEY = ["tenant", "order_id"]
 PRICE = T.DecimalType(13, 2)
@@ -523,3 +524,39 @@ def dispatch_recovery(orders: DataFrame, dispatched: DataFrame, sends: DataFrame
             .select(*ORDER_KEY, action.alias("action"),
                     F.when(F.col("_accepted"), F.col("_number")).otherwise(F.col("_found")).alias("erp_number"),
                     F.coalesce("sends", F.lit(0)).cast("long").alias("sends")))
+
+
+#: Most styles of one order that meet in one task, on average.
+BASKET_PART = 200
+
+
+def bought_together(lines: DataFrame, barcode_per_key: DataFrame, barcode_styles: DataFrame,
+                    part: int = BASKET_PART) -> DataFrame:
+    """Pairs of styles that orders hold together: style_a < style_b, orders with both and with each,
+    and lift, the pair's count against what it would be if styles were bought independently.
+
+    A style counts once an order, whatever its lines and quantities; lines without a known style
+    are ignored. An order's styles are dealt into parts of about ``part``, and each two parts meet
+    on their own, so one order with thousands of styles is spread over many tasks.
+    """
+    held = (fill_barcodes(lines, barcode_per_key)
+            .join(barcode_styles.where(F.col("style_id").isNotNull()).select("barcode", "style_id"), "barcode")
+            .select(*ORDER_KEY, "style_id").distinct())
+    held = saved(held)
+    per_style = held.groupBy("style_id").agg(F.count(F.lit(1)).alias("n"))
+    total = held.select(*ORDER_KEY).distinct().count()
+    sizes = held.groupBy(*ORDER_KEY).agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("_parts"))
+    dealt = held.join(sizes, ORDER_KEY).withColumn("_own", F.pmod(F.xxhash64("style_id"), F.col("_parts")).cast("int"))
+    left = dealt.select(*ORDER_KEY, F.col("style_id").alias("_a"), F.col("_own").alias("_i"),
+                        F.explode(F.sequence("_own", F.col("_parts") - 1)).alias("_j"))
+    right = dealt.select(*ORDER_KEY, F.col("style_id").alias("_b"), F.col("_own").alias("_j"),
+                         F.explode(F.sequence(F.lit(0), F.col("_own"))).alias("_i"))
+    pairs = (left.join(right, [*ORDER_KEY, "_i", "_j"])
+             .where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
+             .groupBy(F.least("_a", "_b").alias("style_a"), F.greatest("_a", "_b").alias("style_b"))
+             .agg(F.count(F.lit(1)).alias("orders")))
+    for side in ("a", "b"):
+        pairs = pairs.join(per_style.select(F.col("style_id").alias(f"style_{side}"), F.col("n").alias(f"orders_{side}")),
+                           f"style_{side}")
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("style_a", "style_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

@@ -127,6 +127,12 @@ def demand_over_stock(spark: SparkSession, root: str, warehouse: int = 1) -> Dat
     return ops.demand_over_stock(t.store_orders, t.order_lines, _barcode_per_key(t), available)
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Styles that customers order together, for the storefront's related products."""
+    t = Tables(spark, root)
+    return ops.bought_together(t.order_lines, _barcode_per_key(t), inv.barcode_styles(t.sku_barcodes, t.erp_styles))
+
+
 def style_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Units, value and orders per tenant, order month and style."""
     t = Tables(spark, root)

@@ -34,7 +34,7 @@ QUERIES.update({
         "missing_contact_orders", "latest_contact", "contact_completion", "customer_orders",
         "order_backlog", "b2b_price_mismatches", "demand_over_stock",
         "style_sales_monthly", "customer_master", "erp_order_list",
-        "erp_order_audit", "dispatch_recovery",
+        "erp_order_audit", "dispatch_recovery", "bought_together",
     ]
 })
 QUERIES.update({
