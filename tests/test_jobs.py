@@ -136,3 +136,35 @@ def test_log_ids_are_unique(spark, scratch):
     for _ in range(2):
         jobs._append_log(spark.range(3000).selectExpr("'a' as tenant", "'j' as job", "cast(id as string) as output"), scratch)
     assert spark.read.parquet(f"{scratch}/run_logs").select("log_id").distinct().count() == 6000
+
+
+def test_legacy_stock_and_customer_jobs(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    loaded = jobs.run_legacy_stock_refresh(spark, root, scratch, "a")
+    assert loaded == sinks.read_latest(spark, f"{scratch}/stock_legacy/tenant=a").count() > 0
+    extract = Tables(spark, root).erp_customers
+    kept, rejected = jobs.run_customer_refresh(spark, extract, scratch, "a")
+    assert kept + rejected == extract.count()
+    customers = sinks.read_latest(spark, f"{scratch}/customers/tenant=a")
+    assert customers.count() == customers.select(customers.columns[0]).distinct().count() == kept
+
+
+class Invoices:
+    """Made-up invoicing service that knows the order with id 1."""
+
+    def __call__(self, tenant, kind, key, payload=None):
+        if key not in ("1", "I1"):
+            return 500, "down"
+        return 200, {"sale": '{"data":[{"numero":"S1","numeroLoja":"1"}]}', "invoice": '{"data":[{"id":"I1","numero":"N1"}]}',
+                     "detail": '{"data":{"valorNota":5,"valorFrete":1,"itens":[{}]}}'}[kind]
+
+
+def test_document_job_attaches_and_logs(spark, scratch):
+    from tests.test_order_rules import order
+    sinks.write_version(table(spark, "store_orders", [order(1), order(2)]), f"{scratch}/orders")
+    outcomes = {(r.order_id, r.step): r.outcome for r in jobs.run_document_enrichment(spark, scratch, Invoices(), 2).collect()}
+    assert outcomes == {(1, "sale"): "match", (1, "invoice"): "match", (1, "detail"): "match",
+                        (2, "sale"): "not_found", (2, "invoice"): "not_found"}
+    got = {r.order_id: (r.sale_number, r.invoice_id, r.invoice_total) for r in jobs.current_orders(spark, scratch).collect()}
+    assert got == {1: ("S1", "I1", D("5.00")), 2: (None, None, None)}
+    assert spark.read.parquet(f"{scratch}/run_logs").where("output like '%down%'").count() == 2

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.relational import apply_patch, ordered_positions
+from vitrine.operators.relational import ordered_positions
 
 ORDER_KEY = ["tenant", "order_id"]
 
@@ -51,139 +51,144 @@ def sales_by_state_month(orders: DataFrame) -> DataFrame:
                    for c in ("goods_total", "invoice_total", "freight")]))
 
 
-def _reply(replies: DataFrame, kind: str, key_name: str) -> DataFrame:
-    """Landed replies of one kind, parsed once as a variant."""
-    return (replies.where(F.col("kind") == kind)
-            .select(F.col("tenant").alias("_t"), F.col("key").alias(key_name),
-                    F.try_parse_json("body").alias("_v")))
+def _get(v: Column, path: str, typ: str) -> Column:
+    return F.try_variant_get(v, path, typ)
 
 
-def _get(path: str, typ: str) -> Column:
-    return F.try_variant_get(F.col("_v"), path, typ)
+def _is_json_null(v: Column, path: str) -> Column:
+    return F.is_variant_null(F.try_variant_get(v, path, "variant"))
 
 
-def _is_json_null(path: str) -> Column:
-    return F.is_variant_null(F.try_variant_get(F.col("_v"), path, "variant"))
+def _present(v: Column, path: str) -> Column:
+    return F.try_variant_get(v, path, "variant").isNotNull()
 
 
-def _present(path: str) -> Column:
-    return F.try_variant_get(F.col("_v"), path, "variant").isNotNull()
-
-
-def _amount(path: str) -> Column:
+def _amount(v: Column, path: str) -> Column:
     """An amount that defaults to 0 when absent (a JSON null stays NULL)."""
-    return F.when(_present(path), _get(path, "decimal(19,2)")).otherwise(
+    return F.when(_present(v, path), _get(v, path, "decimal(19,2)")).otherwise(
         F.lit(0).cast("decimal(19,2)"))
 
 
-def sale_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
-    """Outcome of the sale lookup of every order without a sale, and the new sale number,
-    goods total and order date where the first sale's store number equals the order id.
+def _sale(v: Column) -> Column:
+    """Outcome and values of a sale reply to the order in ``order_id``.
 
     Outcomes: 'match'; 'mismatch' (another store number; an absent one counts as 0);
     'invalid' (unparsable store number, or a JSON-null goods total); 'not_found' (no
     sale, or the call failed)."""
-    todo = orders.where(F.col("sale_number").isNull()).select(*ORDER_KEY)
-    rep = _reply(replies, "sale", "_k")
-    j = todo.join(rep, (F.col("tenant") == F.col("_t"))
-                  & (F.col("order_id").cast("string") == F.col("_k")), "left").drop("_t", "_k")
     first = "$.data[0]"
-    store_txt = F.trim(F.coalesce(_get(f"{first}.numeroLoja", "string"), F.lit("0")))
-    store_no = F.try_cast(store_txt, "long") if hasattr(F, "try_cast") else store_txt.try_cast("long")
-    outcome = (F.when(~_present(first), F.lit("not_found"))
+    store_no = F.trim(F.coalesce(_get(v, f"{first}.numeroLoja", "string"), F.lit("0"))).try_cast("long")
+    outcome = (F.when(~F.coalesce(_present(v, first), F.lit(False)), F.lit("not_found"))
                .when(store_no.isNull(), F.lit("invalid"))
                .when(store_no != F.col("order_id"), F.lit("mismatch"))
-               .when(_is_json_null(f"{first}.totalProdutos"), F.lit("invalid"))
+               .when(_is_json_null(v, f"{first}.totalProdutos"), F.lit("invalid"))
                .otherwise(F.lit("match")))
-    return j.select(
-        *ORDER_KEY, outcome.alias("sale_outcome"),
-        _get(f"{first}.numero", "string").alias("sale_number"),
-        _amount(f"{first}.totalProdutos").alias("goods_total"),
-        _get(f"{first}.data", "string").try_cast("date").alias("order_date"),
-        _amount(f"{first}.total").alias("_sale_total"))
+    return F.struct(outcome.alias("sale_outcome"), _get(v, f"{first}.numero", "string").alias("sale_number"),
+                    _amount(v, f"{first}.totalProdutos").alias("goods_total"),
+                    _get(v, f"{first}.data", "string").try_cast("date").alias("order_date"),
+                    _amount(v, f"{first}.total").alias("_sale_total"))
 
 
-def invoice_patch(orders: DataFrame, replies: DataFrame, sales: DataFrame | None = None) -> DataFrame:
-    """Outcome of the invoice lookup of every order without an invoice, and the invoice
-    number, state and invoice id when the first invoice has a number. Orders whose sale
-    lookup just gave 'mismatch' or 'invalid' are skipped this run."""
-    todo = orders.where(F.col("invoice_number").isNull()).select(*ORDER_KEY)
-    if sales is not None:
-        skipped = sales.where(F.col("sale_outcome").isin("mismatch", "invalid")).select(*ORDER_KEY)
-        todo = todo.join(skipped, ORDER_KEY, "left_anti")
-    rep = _reply(replies, "invoice", "_k")
-    j = todo.join(rep, (F.col("tenant") == F.col("_t"))
-                  & (F.col("order_id").cast("string") == F.col("_k")), "left").drop("_t", "_k")
+def _invoice(v: Column) -> Column:
+    """Outcome and values of an invoice reply: 'match' when the first invoice has a number."""
     first = "$.data[0]"
-    number = F.nullif(F.trim(_get(f"{first}.numero", "string")), F.lit(""))
+    number = F.nullif(F.trim(_get(v, f"{first}.numero", "string")), F.lit(""))
     outcome = F.when(number.isNotNull(), F.lit("match")).otherwise(F.lit("not_found"))
-    return j.select(*ORDER_KEY, outcome.alias("invoice_outcome"),
-                    number.alias("invoice_number"),
-                    _get(f"{first}.contato.endereco.uf", "string").alias("state"),
-                    _get(f"{first}.id", "string").alias("invoice_id"))
+    return F.struct(outcome.alias("invoice_outcome"), number.alias("invoice_number"),
+                    _get(v, f"{first}.contato.endereco.uf", "string").alias("state"),
+                    _get(v, f"{first}.id", "string").alias("invoice_id"))
 
 
-def detail_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
-    """Invoice total, freight and line count of every order with an invoice id and a
-    missing amount, from the invoice detail reply. An empty ``data`` object changes
-    nothing ('empty'); a JSON-null ``data`` or amount leaves the order untouched
-    ('invalid'); the line count is the number of invoice lines, NULL when not a list."""
-    todo = orders.where(F.col("invoice_id").isNotNull()
-                        & (F.col("invoice_total").isNull() | F.col("freight").isNull())
-                        ).select(*ORDER_KEY, "invoice_id")
-    rep = _reply(replies, "detail", "_k")
-    j = todo.join(rep, (F.col("tenant") == F.col("_t")) & (F.col("invoice_id") == F.col("_k")),
-                  "left").drop("_t", "_k")
+def _detail(v: Column) -> Column:
+    """Outcome and values of an invoice detail reply. An empty ``data`` object changes nothing
+    ('empty'); a JSON-null ``data`` or amount leaves the order untouched ('invalid'); the line
+    count is the number of invoice lines, NULL when not a list."""
     data = "$.data"
-    keys_count = F.size(F.try_variant_get(F.col("_v"), data, "map<string,string>"))
-    outcome = (F.when(~_present(data), F.lit("not_found"))
-               .when(_is_json_null(data), F.lit("invalid"))
+    keys_count = F.size(F.try_variant_get(v, data, "map<string,string>"))
+    outcome = (F.when(~F.coalesce(_present(v, data), F.lit(False)), F.lit("not_found"))
+               .when(_is_json_null(v, data), F.lit("invalid"))
                .when(F.coalesce(keys_count, F.lit(-1)) == 0, F.lit("empty"))
-               .when(_is_json_null(f"{data}.valorNota") | _is_json_null(f"{data}.valorFrete"),
+               .when(_is_json_null(v, f"{data}.valorNota") | _is_json_null(v, f"{data}.valorFrete"),
                      F.lit("invalid"))
                .otherwise(F.lit("match")))
-    items = F.try_variant_get(F.col("_v"), f"{data}.itens", "array<variant>")
-    return j.select(*ORDER_KEY, outcome.alias("detail_outcome"),
-                    _amount(f"{data}.valorNota").alias("invoice_total"),
-                    _amount(f"{data}.valorFrete").alias("freight"),
-                    F.size(items).alias("_n"),
-                    items.isNull().alias("_no_list")).select(
-        *ORDER_KEY, "detail_outcome", "invoice_total", "freight",
-        F.when(F.col("_no_list"), F.lit(None)).otherwise(F.col("_n")).cast("int").alias("line_count"))
+    items = F.try_variant_get(v, f"{data}.itens", "array<variant>")
+    return F.struct(outcome.alias("detail_outcome"), _amount(v, f"{data}.valorNota").alias("invoice_total"),
+                    _amount(v, f"{data}.valorFrete").alias("freight"),
+                    F.when(items.isNotNull(), F.size(items)).cast("int").alias("line_count"))
+
+
+def _bodies(replies: DataFrame, *kinds: str) -> DataFrame:
+    """One row per request key with the reply body of each kind, NULL where there is none."""
+    return (replies.where(F.col("kind").isin(*kinds)).groupBy(F.col("tenant").alias("_t"), F.col("key").alias("_k"))
+            .agg(*[F.max(F.when(F.col("kind") == k, F.col("body"))).alias(f"_{k}") for k in kinds]))
+
+
+def _with_bodies(orders: DataFrame, replies: DataFrame, key: Column, *kinds: str) -> DataFrame:
+    return orders.join(_bodies(replies, *kinds), (F.col("tenant") == F.col("_t")) & (key == F.col("_k")),
+                       "left").drop("_t", "_k")
+
+
+def _order_text() -> Column:
+    return F.col("order_id").cast("string")
+
+
+def sale_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
+    """Outcome of the sale lookup of every order without a sale, and the new sale number,
+    goods total and order date where the first sale's store number equals the order id."""
+    todo = orders.where(F.col("sale_number").isNull()).select(*ORDER_KEY)
+    found = _with_bodies(todo, replies, _order_text(), "sale")
+    return found.select(*ORDER_KEY, _sale(F.try_parse_json("_sale")).alias("_s")).select(*ORDER_KEY, "_s.*")
+
+
+def invoice_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
+    """Outcome of the invoice lookup of every order without an invoice, and the invoice
+    number, state and invoice id when the first invoice has a number."""
+    todo = orders.where(F.col("invoice_number").isNull()).select(*ORDER_KEY)
+    found = _with_bodies(todo, replies, _order_text(), "invoice")
+    return found.select(*ORDER_KEY, _invoice(F.try_parse_json("_invoice")).alias("_i")).select(*ORDER_KEY, "_i.*")
+
+
+def _lacks_amount() -> Column:
+    return F.col("invoice_id").isNotNull() & (F.col("invoice_total").isNull() | F.col("freight").isNull())
+
+
+def detail_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
+    """Invoice total, freight and line count of every order with an invoice id and a
+    missing amount, from the invoice detail reply."""
+    found = _with_bodies(orders.where(_lacks_amount()).select(*ORDER_KEY, "invoice_id"), replies,
+                         F.col("invoice_id"), "detail")
+    return found.select(*ORDER_KEY, _detail(F.try_parse_json("_detail")).alias("_d")).select(*ORDER_KEY, "_d.*")
 
 
-def apply_matches(orders: DataFrame, patch: DataFrame, outcome_col: str,
-                  columns: list[str]) -> DataFrame:
-    """Apply the patched columns of the rows whose outcome is 'match'."""
-    hits = patch.where(F.col(outcome_col) == "match").select(*ORDER_KEY, *columns)
-    return apply_patch(orders, hits, ORDER_KEY, columns)
+def _taken(parsed: str, outcome: str, *columns: str) -> dict[str, Column]:
+    """The parsed columns where the outcome is 'match', else those that the order has."""
+    return {c: F.when(F.col(f"{parsed}.{outcome}") == "match", F.col(f"{parsed}.{c}")).otherwise(F.col(c)) for c in columns}
 
 
 def enrich(orders: DataFrame, sale_replies: DataFrame, invoice_replies: DataFrame,
            detail_replies: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Attach sales, then invoices, then invoice amounts. Returns the new orders and one
-    outcome row per order and step looked up."""
-    sales = sale_patch(orders, sale_replies)
-    after_sales = apply_matches(orders, sales, "sale_outcome",
-                                ["sale_number", "goods_total", "order_date"])
-    invoices = invoice_patch(after_sales, invoice_replies, sales)
-    after_invoices = apply_matches(after_sales, invoices, "invoice_outcome",
-                                   ["invoice_number", "state", "invoice_id"])
-    outcomes = [sales.select(*ORDER_KEY, F.lit("sale").alias("step"),
-                             F.col("sale_outcome").alias("outcome")),
-                invoices.select(*ORDER_KEY, F.lit("invoice").alias("step"),
-                                F.col("invoice_outcome").alias("outcome"))]
-    result = after_invoices
+    outcome row per order and step looked up.
+
+    Sale and invoice replies answer to the same key, so they reach the orders in one join, and a second
+    one brings the details. An order whose sale lookup gives 'mismatch' or 'invalid' skips its
+    invoice lookup this run.
+    """
+    both = sale_replies.where(F.col("kind") == "sale").unionByName(invoice_replies.where(F.col("kind") == "invoice"))
+    out = _with_bodies(orders, both, _order_text(), "sale", "invoice")
+    out = out.withColumn("_s", F.when(F.col("sale_number").isNull(), _sale(F.try_parse_json("_sale"))))
+    skipped = F.coalesce(F.col("_s.sale_outcome").isin("mismatch", "invalid"), F.lit(False))
+    out = out.withColumn("_i", F.when(F.col("invoice_number").isNull() & ~skipped, _invoice(F.try_parse_json("_invoice"))))
+    out = out.withColumns(_taken("_s", "sale_outcome", "sale_number", "goods_total", "order_date")
+                          | _taken("_i", "invoice_outcome", "invoice_number", "state", "invoice_id"))
+    steps = [("sale", "_s.sale_outcome"), ("invoice", "_i.invoice_outcome")]
     if detail_replies is not None:
-        details = detail_patch(after_invoices, detail_replies)
-        result = apply_matches(after_invoices, details, "detail_outcome",
-                               ["invoice_total", "freight", "line_count"])
-        outcomes.append(details.select(*ORDER_KEY, F.lit("detail").alias("step"),
-                                       F.col("detail_outcome").alias("outcome")))
-    all_outcomes = outcomes[0]
-    for o in outcomes[1:]:
-        all_outcomes = all_outcomes.unionByName(o)
-    return result, all_outcomes
+        out = _with_bodies(out, detail_replies, F.col("invoice_id"), "detail")
+        out = out.withColumn("_d", F.when(_lacks_amount(), _detail(F.try_parse_json("_detail"))))
+        out = out.withColumns(_taken("_d", "detail_outcome", "invoice_total", "freight", "line_count"))
+        steps.append(("detail", "_d.detail_outcome"))
+    outcomes = F.array(*[F.struct(F.lit(step).alias("step"), F.col(c).alias("outcome")) for step, c in steps])
+    return out.select(*orders.columns), out.select(*ORDER_KEY, F.explode(outcomes).alias("_o")).select(
+        *ORDER_KEY, "_o.*").where(F.col("outcome").isNotNull())
 
 
 def freight_residual(orders: DataFrame, sale_replies: DataFrame) -> DataFrame:

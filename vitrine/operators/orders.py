@@ -248,8 +248,7 @@ def latest_contact(contacts: DataFrame) -> DataFrame:
 def contact_completion(orders: DataFrame, contacts: DataFrame) -> DataFrame:
     """New email and phone of each candidate order, filled from the newest contact of its
     tax id where the order's value is NULL and the contact's is non-empty."""
-    cands = missing_contact_orders(orders).join(
-        orders.select(*ORDER_KEY, "email", "phone"), ORDER_KEY)
+    cands = orders.where(lacks_contact()).select(*ORDER_KEY, "email", "phone", text.strip("tax_id").alias("tax_key"))
     newest = latest_contact(contacts).select(
         F.col("tax_id").alias("tax_key"), F.col("email").alias("_c_email"),
         F.col("phone").alias("_c_phone"))
