@@ -41,6 +41,66 @@ def test_patterns_and_learned_formats(spark):
     assert secret_scan.scan_secrets(nothing, secret_scan.learn_formats(nothing)).count() == 0
 
 
+def test_a_credential_around_a_fixed_match_is_masked_whole(spark):
+    mixed = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"
+    texts = [f"{sentence(s)} token = \"{credential(s, 48, mixed)}\" {sentence(s + 1)}" for s in range(150)]
+    inner = credential(7, 24)
+    texts.append(f"key {credential(8, 12, mixed)}{inner}{credential(9, 12, mixed)} end")
+    docs = documents(spark, texts)
+    got = {r.doc_id: r for r in secret_scan.scan_secrets(docs, secret_scan.learn_formats(docs)).collect()}
+    assert got[150].n_hex == 1 and "format:4:52" in got[150].spans
+    assert {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}[150] == "key [secret] end"
+
+
+def plain_spans(text):
+    """Matches of the fixed patterns by a walk over the characters."""
+    lower, out, at = "".join(c.lower() if "A" <= c <= "Z" else c for c in text), [], 0
+    value = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+
+    def run(i, allowed):
+        while i < len(text) and text[i] in allowed:
+            i += 1
+        return i
+    while at < len(text):
+        end = None
+        for word in ("password", "passwd", "secret", "token", "apikey", "api_key"):
+            if lower.startswith(word, at):
+                for i in {at + len(word), at + len(word) + (text[at + len(word):at + len(word) + 1] in ("'", '"'))}:
+                    i = run(i, " ")
+                    if text[i:i + 1] not in (":", "="):
+                        continue
+                    i = run(i + 1, " ")
+                    i += text[i:i + 1] in ("'", '"')
+                    i = i if text[i - 1:i] in ("'", '"') else run(i, " ")
+                    if run(i, value) > i:
+                        end = (i, run(i, value))
+        if end:
+            if end[1] - end[0] >= 6:
+                out.append((at, 0, end[1]))
+            at = end[1]
+        else:
+            at += 1
+    for kind, start, rest, size in ((1, "AKIA", set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 20), (2, "", set("0123456789abcdef"), 24)):
+        at = 0
+        while at < len(text):
+            stop = run(at + len(start), rest) if text.startswith(start, at) else at
+            if stop > at + len(start):
+                if stop - at >= size:
+                    out.append((at, kind, stop))
+                at = stop
+            else:
+                at += 1
+    return sorted(out)
+
+
+def test_fixed_patterns_equal_a_walk_over_the_characters():
+    draw = random.Random(6)
+    pool = ["password", "ToKen", "api_key", "APIKEY", "secret", "AKIA", "=", ":", " ", "'", '"', "\n", "é", "0af" * 8, "Z9" * 8, "abc", "x-1"]
+    for _ in range(4000):
+        text = "".join(draw.choices(pool, k=draw.randint(1, 12)))
+        assert [s[:3] for s in secret_scan.pattern_spans(text)] == plain_spans(text), text
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.Example.org/es/1", "https://example.org/en/12?q", "http://example.org/en/2", "http://x.com/de/1", "http://x.com/fr/#a",
             "http://org", "ftp://notexample.org/es/", None, "no-host", "http://bad.example.net/x", "http://new.example.net?x/y"]

@@ -33,6 +33,9 @@ _CLASSES = str.maketrans({c: "0" for c in string.digits} | {c: "a" for c in "abc
                          | {c: "z" for c in string.ascii_lowercase[6:]} | {c: "Z" for c in string.ascii_uppercase[6:]})
 #: Most distinct strings of either sort that the automata learn from.
 MAX_EXAMPLES = 2000
+#: Longest string that they learn from. Longer ones are keys in text form or encoded files, whose one
+#: path of states would outweigh all others; they are still found and scored whole.
+LONGEST_EXAMPLE = 500
 MERGE_RISK = 0.05
 MIN_LOG_ODDS = math.log(1000)
 _UNSEEN = 1e-4
@@ -129,13 +132,23 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def candidate_spans(text: str, known: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int, int, str]]:
-    """Strings of 16 or more characters with letters and digits outside the known spans."""
+def candidate_spans(text: str) -> Iterator[tuple[int, int, int, str]]:
+    """Strings of 16 or more characters with letters and digits."""
     for m in _CANDIDATE.finditer(text):
-        if _LETTER.search(m[0]) and not any(s < m.end() and m.start() < e for s, _, e, _ in known):
+        if _LETTER.search(m[0]):
             yield m.start(), 3, m.end(), m[0]
 
 
+def apart(span: tuple[int, int, int, str], known: list[tuple[int, int, int, str]]) -> bool:
+    """Whether the span shares no character with the known ones."""
+    return not any(start < span[2] and span[0] < end for start, _, end, _ in known)
+
+
+def inside(span: tuple[int, int, int, str], known: list[tuple[int, int, int, str]]) -> bool:
+    """Whether one of the known spans holds the whole span."""
+    return any(start <= span[0] and span[2] <= end for start, _, end, _ in known)
+
+
 class SecretFormats:
     """Decides by two automata whether a string has a credential's format."""
 
@@ -148,25 +161,27 @@ class SecretFormats:
         return self.known and self.secret.log_likelihood(word) - self.ordinary.log_likelihood(word) > MIN_LOG_ODDS
 
     def spans(self, text: str) -> list[tuple[int, int, int, str]]:
+        """The fixed patterns' matches and the strings of a credential's format that reach beyond them."""
         base = pattern_spans(text)
-        return sorted(base + [c for c in candidate_spans(text, base) if self.match(c[3])])
+        return sorted(base + [c for c in candidate_spans(text) if not inside(c, base) and self.match(c[3])])
 
 
 def learn_formats(docs: DataFrame, most: int = MAX_EXAMPLES) -> SecretFormats:
     """Infer the formats from ``docs``: all texts are searched for examples, and of each sort the
-    ``most`` distinct ones with the smallest hashes are learned from."""
+    ``most`` distinct ones of up to ``LONGEST_EXAMPLE`` characters with the smallest hashes are learned
+    from."""
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
             for text in batch.column(0).to_pylist():
                 base = pattern_spans(text or "")
                 found.update((True, value) for *_, value in base)
-                found.update((False, value) for *_, value in candidate_spans(text or "", base))
+                found.update((False, c[3]) for c in candidate_spans(text or "") if apart(c, base))
             secret, value = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(secret, pa.bool_()), pa.array(value, pa.string())],
                                              ["secret", "value"])
     found = docs.select(F.col("text").cast("string")).mapInArrow(examples, "secret boolean, value string")
-    ranked = found.where(F.length("value") <= 500).withColumn("rank", F.xxhash64("value")).distinct().persist()
+    ranked = found.where(F.length("value") <= LONGEST_EXAMPLE).withColumn("rank", F.xxhash64("value")).distinct().persist()
     try:
         return SecretFormats(*([r.value for r in ranked.where(F.col("secret") == kind).orderBy("rank").limit(most).collect()]
                                for kind in (True, False)))
