@@ -63,6 +63,14 @@ def test_one_document_stays_and_repeated_or_missing_ids_are_defined(spark):
     assert simhash_dedup.one_per_group(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    docs = documents(spark, [sentence(1), sentence(2), sentence(3)])
+    twin = documents(spark, [sentence(4), sentence(2), sentence(1)], first=1).where("doc_id <> 2")
+    more = documents(spark, [sentence(4)], first=2)                # id 1: texts 2 and 4; id 2: 3 and 4; id 3: a copy of 1
+    kept = sorted((r.doc_id, r.text) for r in simhash_dedup.one_per_group(docs.union(twin).union(more)).collect())
+    assert kept == sorted([(0, sentence(1)), (1, sentence(2)), (1, sentence(4)), (2, sentence(3))])
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(1, 300).selectExpr("id as a", "id + 1 as b")
     assert {r.component for r in common.connected_components(edges).collect()} == {1}

@@ -2,9 +2,9 @@
 
 A fingerprint's 32 two-bit segments each hold 0, 1 or 2 set bits. The Manhattan distance of
 two such count vectors never exceeds the fingerprints' bit distance. With the segments in
-``distance // 2 + 1`` groups, two fingerprints within the distance have a group whose counts
-differ by one at most, so they meet in a grid cell: each fingerprint enters its own cell and
-those one count higher. Bit distances are then checked exactly.
+``distance // 3 + 1`` groups, two fingerprints within the distance have a group whose counts
+differ by two at most, so they meet in a grid cell: each fingerprint enters its own cell and
+those one count higher or lower. Bit distances are then checked exactly.
 """
 
 from __future__ import annotations
@@ -53,11 +53,11 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def grid_cells(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, cell, raised) of the cells that each fingerprint enters."""
+def grid_cells(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, cell) of the cells that each fingerprint enters."""
     counts = bits - ((bits >> np.uint64(1)) & _PAIRS)
-    groups = distance // 2 + 1
-    rows, cells, raised = [], [], []
+    groups = distance // 3 + 1
+    rows, cells = [], []
     everyone = np.arange(len(bits))
     for group in range(groups):
         segments = range(group, 32, groups)
@@ -65,15 +65,16 @@ def grid_cells(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray,
         # The group's number takes a segment that belongs to the next group.
         tag = np.uint64(0) if groups == 1 else np.uint64(1 << 2 * ((group + 1) % groups))
         own = counts & mask
-        rows.append(everyone), cells.append(own | tag), raised.append(np.zeros(len(bits), bool))
+        rows.append(everyone), cells.append(own | tag)
         for s in segments:
-            room = np.flatnonzero((own >> np.uint64(2 * s)) & np.uint64(3) < 2)
-            rows.append(room), cells.append((own[room] + np.uint64(1 << 2 * s)) | tag)
-            raised.append(np.ones(len(room), bool))
-    return np.concatenate(rows), np.concatenate(cells), np.concatenate(raised)
+            count, one = (own >> np.uint64(2 * s)) & np.uint64(3), np.uint64(1 << 2 * s)
+            higher, lower = np.flatnonzero(count < 2), np.flatnonzero(count > 0)
+            rows.append(higher), cells.append((own[higher] + one) | tag)
+            rows.append(lower), cells.append((own[lower] - one) | tag)
+    return np.concatenate(rows), np.concatenate(cells)
 
 
-def _cell_links(cell, bits, node, raised, distance) -> tuple[np.ndarray, np.ndarray]:
+def _cell_links(cell, bits, node, distance) -> tuple[np.ndarray, np.ndarray]:
     """Links among rows sorted by cell: row i meets rows i+1, i+2, ... of its cell in turn."""
     local, at, step = LocalComponents(len(cell)), np.arange(len(cell)), 0
     while True:
@@ -82,7 +83,7 @@ def _cell_links(cell, bits, node, raised, distance) -> tuple[np.ndarray, np.ndar
         at = at[cell[at] == cell[at + step]]
         if not len(at):
             break
-        near = at[(np.bitwise_count(bits[at] ^ bits[at + step]) <= distance) & ~(raised[at] & raised[at + step])]
+        near = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= distance]
         local.link(near, near + step)
     a, b = local.edges()
     return node[a], node[b]
@@ -93,16 +94,16 @@ def fingerprint_links(classes: DataFrame, distance: int = MAX_DISTANCE) -> DataF
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node, bits = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            rows, cells, raised = grid_cells(bits.view(np.uint64), distance)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                cells.view(np.int64), bits[rows], node[rows], raised)], ["cell", "bits", "node", "raised"])
+            rows, cells = grid_cells(bits.view(np.uint64), distance)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (cells.view(np.int64), bits[rows], node[rows])],
+                                             ["cell", "bits", "node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
 
         def links():
             columns = [np.concatenate(c) for c in zip(*held)]
-            a, b = _cell_links(columns[0], columns[1].view(np.uint64), columns[2], columns[3], distance)
+            a, b = _cell_links(columns[0], columns[1].view(np.uint64), columns[2], distance)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
@@ -123,7 +124,7 @@ def fingerprint_links(classes: DataFrame, distance: int = MAX_DISTANCE) -> DataF
             yield links()
 
     rows = classes.select("node", "fingerprint").where("node is not null")
-    cells = rows.mapInArrow(enter, "cell long, bits long, node long, raised boolean")
+    cells = rows.mapInArrow(enter, "cell long, bits long, node long")
     return (cells.repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(compare, "a long, b long").distinct())
 
@@ -150,11 +151,21 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id. A
-    repeated id keeps one row; rows without an id stay."""
-    groups = saved(simhash_groups(docs).select("doc_id", "component_id").where("doc_id is not null"))
+    """``docs`` with one document of each near-duplicate group, that with the smallest id; rows without
+    an id stay. Rows that share an id are judged by their texts: each text stays once, unless a smaller
+    id has a copy of it."""
+    groups = saved(simhash_groups(docs).where("doc_id is not null"))
     copies = groups.where("doc_id <> component_id")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = without(docs, copies)
-    return without(kept, repeated).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    repeated = saved(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    kept = without(without(docs, copies.join(repeated, "doc_id", "left_anti")), repeated)
+    if repeated.isEmpty():
+        return kept
+
+    @F.pandas_udf("string")
+    def fingerprint(texts):
+        return texts.map(lambda text: f"{simhash(text or b''):016x}")
+    firsts = (groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi")
+              .select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_print")).distinct())
+    rows = docs.join(repeated, "doc_id", "left_semi").withColumn("_own", fingerprint(F.col("text").cast("binary")))
+    return kept.unionByName(rows.join(firsts, (F.col("doc_id") == F.col("_id")) & (F.col("_own") == F.col("_print")))
+                            .dropDuplicates(["doc_id", "_own"]).select(*docs.columns))
