@@ -88,11 +88,21 @@ def test_embedding_links_match_all_pairs(spark):
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
     true, found = near.sum(axis=1) - 1, np.array([got[i].n_links for i in range(600)])
-    assert (found <= true).all() and found.sum() >= 0.98 * true.sum() > 0
+    assert (found == true).all() and true.sum() > 0
     assert {i: got[i].component_id for i in range(600)} == groups_of(list(range(600)), near)
     assert all((r.n_links, r.component_id, r.kept) == (0, i, True) for i, r in got.items() if i >= 600)
 
 
+def test_a_dense_group_keeps_every_link(spark):
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(5000, 16))
+    x[:4000] = x[0] + draw.normal(size=(4000, 16)) * 0.13
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_embeddings(rows).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [got[i] for i in range(5000)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_no_embeddings(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_embeddings(rows).count() == 0

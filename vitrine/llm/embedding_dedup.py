@@ -4,8 +4,9 @@ A graph's layers thin out upwards. A search descends from the top, and on each l
 the closest vectors found so far moves along their links. Every vector queries the graph of
 every shard, so no pair depends on where its vectors lie. A beam full of near-duplicates may
 hide more and is widened, and so are the beams of a block of queries whose links, audited
-against exact comparison for some of them, are not nearly complete. Links are verified by
-their cosine in double precision.
+against exact comparison for some of them, are not nearly complete. What two widenings don't settle
+is compared with the shard exactly, in blocks. Links are verified by their cosine in double
+precision.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ MIN_SHARDS = 4
 BLOCK_VECTORS = 5_000
 MIN_RECALL = 0.98
 AUDIT_EVERY = 20
+#: How often a beam is widened before its query is compared with the whole shard.
+WIDENINGS = 2
 _LINKS = 16
 _BEAM = 24
 _TOGETHER = 512
+_COMPARED = 4_000_000
 
 
 class SmallWorldGraph:
@@ -138,27 +142,36 @@ class SmallWorldGraph:
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
-def near_vectors(graph: SmallWorldGraph, q: np.ndarray, least: float, recall: float = MIN_RECALL):
-    """(query, row) pairs with a cosine of about ``least`` or more."""
+def near_vectors(graph: SmallWorldGraph, q: np.ndarray, own: np.ndarray, least: float,
+                 recall: float = MIN_RECALL) -> tuple[np.ndarray, np.ndarray]:
+    """((query, row) pairs with a cosine of about ``least`` or more, queries left to compare exactly).
+
+    ``own`` is each query's row in the graph or -1; a vector's hit on itself says nothing of recall
+    and counts nowhere. Beams are widened where they are full of hits or the audit fails. Queries
+    that ``WIDENINGS`` have not settled, as in a dense group, are cheaper to compare one by one.
+    """
     audit = np.arange(0, len(q), AUDIT_EVERY)
-    exact = (q[audit] @ graph.x.T >= least).sum(axis=1)
-    todo, width, pairs = np.arange(len(q)), min(_BEAM, len(graph.x)), []
-    counts = np.zeros(len(q), np.int64)
-    while len(todo):
+    true = q[audit] @ graph.x.T >= least
+    true[np.flatnonzero(own[audit] >= 0), own[audit][own[audit] >= 0]] = False
+    exact, counts = true.sum(axis=1), np.zeros(len(q), np.int64)
+    todo, width, pairs = np.arange(len(q)), min(_BEAM, len(graph.x)), [np.zeros((2, 0), np.int64)]
+    for _ in range(WIDENINGS + 1):
+        if not len(todo):
+            break
         found, close = graph.search(q[todo], width)
-        hit = (close >= least) & (found >= 0)
+        near = (close >= least) & (found >= 0)
+        hit = near & (found != own[todo][:, None])
         counts[todo] = hit.sum(axis=1)
         # Full beams are widened in any case; the audit judges the others.
         full = np.zeros(len(q), bool)
-        full[todo] = hit.all(axis=1)
+        full[todo] = near.all(axis=1) & (width < len(graph.x))
         settled = ~full[audit]
         complete = np.minimum(counts[audit], exact)[settled].sum() >= recall * exact[settled].sum()
-        final = width >= len(graph.x)
-        again = np.zeros(len(todo), bool) if final else full[todo] | (not complete)
+        again = full[todo] | (not complete)
         row, column = np.nonzero(hit & ~again[:, None])
         pairs.append(np.stack([todo[row], found[row, column]]))
         todo, width = todo[again], min(2 * width, len(graph.x))
-    return np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+    return np.concatenate(pairs, axis=1), todo
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -197,14 +210,23 @@ def near_embeddings(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFra
             return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
         graph, exact, nodes, copies = pickle.loads(graph_rows["graph"].iloc[0])
         q, own = _unit(part["embedding"]), part["node"].to_numpy()
-        a, b = near_vectors(graph, q.astype(np.float32), least - 1e-4)
-        sure = (np.einsum("ij,ij->i", q[a], exact[b]) >= least) & (own[a] != nodes[b])
-        a, b = a[sure], b[sure]
-        counts = np.bincount(a, copies[b], len(own)).astype(np.int64)
+        order = np.argsort(nodes)
+        at = order[np.minimum(np.searchsorted(nodes, own, sorter=order), len(nodes) - 1)]
+        (a, b), rest = near_vectors(graph, q.astype(np.float32), np.where(nodes[at] == own, at, -1), least - 1e-4)
         # Connect rows with their links without naming all pairs.
-        everyone, at = np.unique(np.concatenate([own, nodes]), return_inverse=True)
-        local = LocalComponents(len(everyone))
-        local.link(at[:len(own)][a], at[len(own):][b])
+        everyone, place = np.unique(np.concatenate([own, nodes]), return_inverse=True)
+        local, counts = LocalComponents(len(everyone)), np.zeros(len(own), np.int64)
+
+        def add(a: np.ndarray, b: np.ndarray) -> None:
+            counts[:] += np.bincount(a, copies[b], len(own)).astype(np.int64)
+            local.link(place[:len(own)][a], place[len(own):][b])
+        sure = (np.einsum("ij,ij->i", q[a], exact[b]) >= least) & (own[a] != nodes[b])
+        add(a[sure], b[sure])
+        step = max(1, _COMPARED // len(nodes))
+        for first in range(0, len(rest), step):
+            part = rest[first:first + step]
+            a, b = np.nonzero((q[part] @ exact.T >= least) & (own[part][:, None] != nodes))
+            add(part[a], b)
         left, right = local.edges()
         return pd.DataFrame({"a": np.concatenate([own, everyone[left]]), "b": np.concatenate([own, everyone[right]]),
                              "links": np.concatenate([counts, np.zeros(len(left), np.int64)])})
