@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -128,6 +129,40 @@ def test_hosts_under_suffixes_of_two_labels(spark):
         ("b.co.uk", "co.uk"), ("co.uk", "co.uk"), ("b.com", "com"), ("b.c.ck", "c.ck"), ("www.ck", "ck"), ("", "")]
 
 
+def test_passages_equal_a_comparison_at_every_place():
+    draw = random.Random(8)
+    opening = sentence(77, 5)
+    items = [(i, f"{opening if i % 3 else ''} {sentence(300 + i, draw.choice([5, 6, 7, 8, 20, 40]))}".strip()) for i in range(40)]
+    items += [(40 + i, sentence(400 + i, n)) for i, n in enumerate([4, 5, 5, 6, 6, 7, 7, 8, 9, 12])]
+    texts = []
+    for _ in range(300):
+        words = draw.choice(items)[1].split()
+        for _ in range(draw.randint(0, 3)):
+            words[draw.randrange(len(words))] = "changed"
+        texts.append(f"{opening} {sentence(draw.random(), 9)} {' '.join(words)} {sentence(draw.random(), 9)}")
+    index = decontamination.PassageIndex(items, 13, 0.8)
+    found = {(t, i) for t, i, *_ in index.passages(texts)}
+    for t, text in enumerate(texts):
+        words = text.split()
+        for i, (_, item) in enumerate(items):
+            item, hit = item.split(), False
+            size = min(13, len(item))
+            for a in range(len(words) - size + 1):
+                for b in range(len(item) - size + 1):
+                    hit = hit or sum(x == y for x, y in zip(words[a:a + size], item[b:b + size])) >= 0.8 * size
+            assert ((t, i) in found) == hit, (text, item)
+
+
+def test_a_common_opening_costs_little():
+    opening = sentence(78, 6)
+    items = [(i, f"{opening} {sentence(5000 + i, 30)}") for i in range(2000)]
+    texts = [f"{sentence(i, 50)} {opening} {sentence(9000 + i, 50)}" for i in range(500)] + [items[7][1]]
+    index = decontamination.PassageIndex(items, 13, 0.8)
+    start = time.process_time()
+    assert [(t, i) for t, i, *_ in index.passages(texts)] == [(500, 7)]
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("words,substituted", [(13, 2), (15, 3), (20, 4)])
 def test_masks_tolerate_substitutions(words, substituted):
     for places in itertools.combinations(range(words), substituted):

@@ -19,10 +19,13 @@ from vitrine.llm.common import plain_words, saved, table, without
 
 #: 1: the word counts; 0: any word. The tests count the substitutions that these tolerate.
 MASKS = ("11111", "110111", "1101011", "11001011")
+#: In items of up to ``SHORT_WORDS`` words, these find the place beside any one changed word.
+SHORT_MASKS, SHORT_WORDS = ("1111", "11011", "10111", "11101"), 6
 WINDOW_WORDS = 13
 MIN_SIMILARITY = 0.8
 BENCHMARK_BYTES = 8_000_000
 _GAP = max(map(len, MASKS))
+_HITS = 200_000
 _FACTORS = (np.arange(1, _GAP + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -54,10 +57,13 @@ class PassageIndex:
         self.vocabulary: dict[bytes, int] = {}
         numbers = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in t], np.int32)
                    for t in texts]
-        self.items, (words, self.starts) = numbers, _joined(numbers)
+        self.items, (self.words, self.starts) = numbers, _joined(numbers)
         self.window, self.similarity, self.seeds = window, similarity, []
-        for mask in MASKS:
-            at, hashed = _seeds(words, mask)
+        # Equal words that a passage of each item needs.
+        self.least = np.array([np.ceil(similarity * min(window, len(n)) - 1e-9) for n in numbers], np.int64)
+        short = _joined([n if len(n) <= SHORT_WORDS else np.zeros_like(n) for n in numbers])[0]
+        for mask in MASKS + (SHORT_MASKS if short.any() else ()):
+            at, hashed = _seeds(short if mask in SHORT_MASKS else self.words, mask)
             order = np.argsort(hashed, kind="stable")
             self.seeds.append((mask, hashed[order], at[order]))
 
@@ -74,6 +80,10 @@ class PassageIndex:
             times = (high - low)[hit]
             here = np.repeat(at[hit], times)
             there = positions[np.repeat(low[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            if not len(here):
+                continue
+            near = np.concatenate([self._near(words, here[i:i + _HITS], there[i:i + _HITS]) for i in range(0, len(here), _HITS)])
+            here, there = here[near], there[near]
             text, item = (np.searchsorted(s, x, "right") - 1 for s, x in ((starts, here), (self.starts, there)))
             shift = (here - starts[text]) - (there - self.starts[item])
             if len(text):
@@ -85,6 +95,16 @@ class PassageIndex:
                 best[text, item] = got
         return [(*key, *value) for key, value in sorted(best.items())]
 
+    def _near(self, words: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """Whether enough words around each hit are equal for a passage. All hits are compared at once,
+        so a phrase that many texts and items share costs little."""
+        around = np.arange(1 - self.window, self.window)
+        ours = words[np.clip(here[:, None] + around, 0, len(words) - 1)]
+        theirs = self.words[np.clip(there[:, None] + around, 0, len(self.words) - 1)]
+        sums = np.cumsum((ours == theirs) & (theirs != 0), axis=1, dtype=np.int16)
+        most = np.maximum(sums[:, self.window - 1], (sums[:, self.window:] - sums[:, :-self.window]).max(axis=1, initial=0))
+        return most >= self.least[np.searchsorted(self.starts, there, "right") - 1]
+
     def _compare(self, text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
         first, last = max(0, shift), min(len(text), shift + len(item))
         size = min(self.window, len(item))
@@ -105,8 +125,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     benchmark items: the best one per document and item; documents without any have no row.
 
     A passage has a window of ``window`` words, or a whole shorter item, of which at least the
-    share ``similarity`` is equal word for word. Items shorter than the shortest mask are too
-    short to tell and never match; null texts are empty. The benchmark is the query set: it is
+    share ``similarity`` is equal word for word. Items of fewer than four words are too short to tell
+    and never match; null texts are empty. The benchmark is the query set: it is
     sent to the tasks in blocks of bounded size, and each block meets all texts.
     """
     items = saved(benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null"))
