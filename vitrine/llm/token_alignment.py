@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ from vitrine.llm.packing import vocabulary_file
 #: Vectors that one task adds up.
 FAN_IN = 16
 _SLICE, _HELD_LINKS = 200, 1_000_000
+#: Words whose pieces a worker remembers.
+MEMO_WORDS = 500_000
 
 
 class PairNumbers:
@@ -86,6 +89,9 @@ class Aligner:
         self.a_length, self.b_length = (np.array([len(t) for t in b]) for b in (self.a_bytes, self.b_bytes))
         self.size = max(len(self.a_bytes), len(self.b_bytes))
         self.labels = [f"{i}{mark}" for mark in ",|;" for i in range(self.size)]
+        # Where no piece goes on beyond a space, each word's pieces are the same in every text.
+        self.by_word = not any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(len(self.b_bytes)))
+        self.word_pieces = functools.lru_cache(MEMO_WORDS)(self._pieces)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -104,14 +110,26 @@ class Aligner:
     def key(self, a, b):
         return a * self.size + b
 
+    def _pieces(self, text: str) -> bytes | None:
+        """B's ids of a text as 32-bit integers, or None if their bytes are not those of the text."""
+        ids = self.b.encode(text, num_threads=1)
+        same = b"".join(map(self.b_bytes.__getitem__, ids)) == (" " + text).encode()
+        return array("i", ids).tobytes() if same else None
+
+    def pieces(self, text: str) -> bytes | None:
+        """The same, word by word where single spaces part the words."""
+        if not self.by_word or "  " in text or text[0] == " " or text[-1] == " ":
+            return self._pieces(text)
+        found = list(map(self.word_pieces, text.split(" ")))
+        return None if None in found else b"".join(found)
+
     def align(self, text: str | None) -> tuple[np.ndarray, ...]:
         """(ids of A, ids of B, whether one of B ends with each of A, and the reverse) of a text
         with a space before it. An empty text, or one that a tokenizer alters, has no tokens."""
         whole = (" " + text).encode() if text else b""
-        a, b = (self.a.encode_ordinary(" " + text), self.b.encode(text, num_threads=1)) if text else ([], [])
-        if any(b"".join(map(values.__getitem__, ids)) != whole for values, ids in ((self.a_bytes, a), (self.b_bytes, b))):
-            a, b, whole = [], [], b""
-        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        pieces = self.pieces(text) if text else None
+        a = np.array(self.a.encode_ordinary(" " + text) if pieces else [], np.int64)
+        b = np.frombuffer(pieces or b"", np.int32).astype(np.int64)
         a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
         ends = np.zeros(len(whole) + 1, np.uint8)
         ends[a_end] = 1
