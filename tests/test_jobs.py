@@ -71,6 +71,7 @@ def test_order_jobs_never_resend_and_patch_orders(spark, data_dir, scratch):
     assert result.where(F.col("filled") > 0).count() > 0
     again = jobs.run_contact_completion(spark, root, scratch)
     assert again.where(F.col("filled") > 0).count() == 0          # a second run changes nothing
+    assert sinks.complete_versions(spark, f"{scratch}/orders") == [0]      # only changed values were written
 
 
 def test_orders_in_the_erp_list_are_not_sent_again(spark, data_dir, scratch):

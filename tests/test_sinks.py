@@ -6,6 +6,7 @@ import csv
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.relational import apply_patch
@@ -30,6 +31,52 @@ def test_patch_can_set_null_and_never_inserts(spark):
     assert got == {1: (None, "keep"), 2: ("y", "keep")}
 
 
+def test_changes_equal_patching_the_whole_table(spark, scratch):
+    root, schema = f"{scratch}/orders", "t string, k long, a string, b int"
+    rows = [("x", 1, "one", 1), ("x", 2, None, 2), ("y", 1, "other", None), ("y", 1, "repeated key", 4), (None, 1, "no key", 5)]
+    expected = spark.createDataFrame(rows, schema)
+    sinks.write_version(expected, root)
+    as_rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    for patch, columns in (([("x", 1, "new"), ("z", 9, "not inserted")], ["a"]), ([("x", 1, 7), ("y", 1, 8)], ["b"]),
+                           ([("x", 1, None), (None, 1, "matches nothing")], ["a"]), ([], ["b"])):
+        patch = spark.createDataFrame(patch, f"t string, k long, {columns[0]} {'string' if columns == ['a'] else 'long'}")
+        sinks.write_changes(patch, root, ["t", "k"])
+        expected = apply_patch(expected, patch, ["t", "k"], columns)
+        assert as_rows(sinks.read_latest(spark, root)) == as_rows(expected)
+    assert sinks.read_latest(spark, root).schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+    assert sinks.complete_versions(spark, root) == [0]             # only the changes were written
+    with pytest.raises(ValueError):
+        sinks.write_version(expected, root, version=0)
+    with pytest.raises(ValueError):
+        sinks.write_changes(spark.range(1).selectExpr("'x' t", "id k", "1 as unknown"), root, ["t", "k"])
+
+
+def test_changes_cut_off_do_not_count_and_many_are_folded(spark, scratch):
+    root = f"{scratch}/stock"
+    sinks.write_version(spark.range(4).selectExpr("id", "0L as n"), root)
+    give = lambda n: sinks.write_changes(spark.range(2).selectExpr("id", f"{n} as n"), root, ["id"], fold_after=3)
+    found = lambda: [r.n for r in sinks.read_latest(spark, root).orderBy("id").collect()]
+    give(1)
+    os.makedirs(f"{root}/changes/version=0/change=1")               # an interrupted write: no _SUCCESS marker
+    assert found() == [1, 1, 0, 0]
+    give(2)
+    assert found() == [2, 2, 0, 0] and sinks.complete_versions(spark, root) == [0]
+    give(3)
+    assert found() == [3, 3, 0, 0] and sinks.complete_versions(spark, root) == [0, 1]
+    give(4)
+    assert found() == [4, 4, 0, 0] and os.listdir(f"{root}/changes/version=1") == ["change=0"]
+
+
+def test_few_changes_do_not_shuffle_the_table(spark, scratch):
+    root = f"{scratch}/wide"
+    sinks.write_version(spark.range(1000).selectExpr("id", "id as n"), root)
+    sinks.write_changes(spark.range(3).selectExpr("id", "0 as n"), root, ["id"])
+    rows = sinks.read_latest(spark, root).where("n < 10")
+    assert rows.count() == 3 + 7
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_export_writes_headers_in_order_and_refuses_empty(spark, scratch):
     df = spark.createDataFrame([(2, "b"), (1, "a"), (3, "c")], "n int, s string").orderBy("n")
     rows, written, path = sinks.export_csv(df, scratch, ["Numero", "Texto"])

@@ -159,6 +159,16 @@ def detail_patch(orders: DataFrame, replies: DataFrame) -> DataFrame:
     return found.select(*ORDER_KEY, _detail(F.try_parse_json("_detail")).alias("_d")).select(*ORDER_KEY, "_d.*")
 
 
+#: The order columns that documents fill.
+DOCUMENT_COLUMNS = ["sale_number", "goods_total", "order_date", "invoice_number", "state", "invoice_id",
+                    "invoice_total", "freight", "line_count"]
+
+
+def lacks_documents() -> Column:
+    """Orders that ``enrich`` may still change."""
+    return F.col("sale_number").isNull() | F.col("invoice_number").isNull() | _lacks_amount()
+
+
 def _taken(parsed: str, outcome: str, *columns: str) -> dict[str, Column]:
     """The parsed columns where the outcome is 'match', else those that the order has."""
     return {c: F.when(F.col(f"{parsed}.{outcome}") == "match", F.col(f"{parsed}.{c}")).otherwise(F.col(c)) for c in columns}

@@ -331,14 +331,18 @@ def reconcile_by_note(failed: DataFrame, orders: DataFrame, erp_pages: DataFrame
     return top_one(matched, ORDER_KEY, [-F.col("page"), -F.col("pos")], ["erp_number"])
 
 
+def acknowledgement_patch(orders: DataFrame, acks: DataFrame) -> DataFrame:
+    """New values of acknowledged orders: synced, the received status and their ERP number. Orders
+    synced already get none: their status may have moved on since."""
+    return (acks.select(*ORDER_KEY, "erp_number").join(unsynced(orders).select(*ORDER_KEY), ORDER_KEY, "left_semi")
+            .groupBy(*ORDER_KEY).agg(F.max("erp_number").alias("erp_number"))
+            .withColumn("synced", F.lit(True))
+            .withColumn("status", F.lit(settings.RECEIVED_STATUS)))
+
+
 def apply_acknowledgements(orders: DataFrame, acks: DataFrame) -> DataFrame:
-    """Mark acknowledged orders synced with the received status and their ERP number. Orders synced
-    already are left as they are: their status may have moved on since."""
-    patch = (acks.select(*ORDER_KEY, "erp_number").join(unsynced(orders).select(*ORDER_KEY), ORDER_KEY, "left_semi")
-             .groupBy(*ORDER_KEY).agg(F.max("erp_number").alias("erp_number"))
-             .withColumn("synced", F.lit(True))
-             .withColumn("status", F.lit(settings.RECEIVED_STATUS)))
-    return apply_patch(orders, patch, ORDER_KEY, ["synced", "status", "erp_number"])
+    """All orders, the acknowledged ones with their new values (see ``acknowledgement_patch``)."""
+    return apply_patch(orders, acknowledgement_patch(orders, acks), ORDER_KEY, ["synced", "status", "erp_number"])
 
 
 def demand_over_stock(orders: DataFrame, lines: DataFrame, barcode_per_key: DataFrame,

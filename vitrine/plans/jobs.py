@@ -1,8 +1,8 @@
 """Load jobs: the queries with their sinks.
 
 Store tables live under ``store_root/<table>`` as versioned snapshots (see
-``vitrine.sources.sinks``): a refresh writes the next complete version, a keyed update
-reads one version and writes the next, and readers always see the newest complete one. Rows
+``vitrine.sources.sinks``): a refresh writes the next complete version, a keyed update writes
+only the changed values, and readers always see the newest version with its changes. Rows
 that break a store table's limits go to ``store_root/quarantine/<table>`` instead, and each
 job appends one line per tenant to ``store_root/run_logs``. Row counts for the log are
 observed while the data is written, so nothing is computed twice.
@@ -22,7 +22,7 @@ from vitrine.operators import customers as cust
 from vitrine.operators import documents as docs
 from vitrine.operators import inventory as inv
 from vitrine.operators import orders as ops
-from vitrine.operators.relational import apply_patch, assign_row_ids, split_valid
+from vitrine.operators.relational import assign_row_ids, split_valid
 from vitrine.plans.dispatching import dispatch_round
 from vitrine.session import saved
 from vitrine.sources import rest, sinks
@@ -128,14 +128,18 @@ def current_orders(spark: SparkSession, store_root: str) -> DataFrame:
     return sinks.read_latest(spark, _table(store_root, "orders"))
 
 
+def _change_orders(patch: DataFrame, store_root: str) -> None:
+    sinks.write_changes(patch, _table(store_root, "orders"), ORDER_KEY)
+
+
 def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transport,
                        store_customer: str, flat_price: Decimal, seller: str = "",
                        partitions: int = 8, erp_pages: DataFrame | None = None) -> DataFrame:
     """Dispatch every unsynced order once.
 
-    Stores backfilled barcodes on the lines (a new lines version), settles earlier sends, sends
-    the orders the ERP doesn't hold yet (see ``vitrine.plans.dispatching``), marks those it holds
-    synced (a new orders version), and returns the dispatch table; rejected orders stay pending.
+    Stores backfilled barcodes on the lines, settles earlier sends, sends the orders the ERP doesn't
+    hold yet (see ``vitrine.plans.dispatching``), marks those it holds synced, and returns the
+    dispatch table; rejected orders stay pending. Only changed values of lines and orders are written.
     Orders that are synced already keep their status and number, whatever was once replied.
 
     ``erp_pages`` are landed pages of the ERP's order list; without them the list is fetched when an
@@ -146,13 +150,12 @@ def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transpor
     lines = sinks.read_latest(spark, _table(store_root, "order_lines"))
     per_key = inv.barcode_per_sku_key(t.sku_barcodes, t.erp_styles, t.erp_colors, t.erp_sizes)
     filled = ops.backfill_barcodes(orders, lines, per_key).where(F.col("barcode").isNotNull())
-    sinks.write_version(apply_patch(lines, filled.select("item_id", "barcode"), ["item_id"],
-                                    ["barcode"]), _table(store_root, "order_lines"))
+    sinks.write_changes(filled.select("item_id", "barcode"), _table(store_root, "order_lines"), ["item_id"])
     lines = sinks.read_latest(spark, _table(store_root, "order_lines"))
     ledger = SendLedger(spark, _table(store_root, "order"))
     dispatched, acks = dispatch_round(orders, lines, per_key, ledger, transport, store_customer,
                                       flat_price, seller, partitions, erp_pages)
-    sinks.write_version(ops.apply_acknowledgements(orders, acks), _table(store_root, "orders"))
+    _change_orders(ops.acknowledgement_patch(orders, acks), store_root)
     counts = dispatched.groupBy("tenant").pivot("outcome", ["accepted", "no_items",
                                                             "unsupported_type",
                                                             "missing_barcode"]).count()
@@ -165,15 +168,14 @@ def run_order_dispatch(spark: SparkSession, root: str, store_root: str, transpor
 
 def run_order_release(spark: SparkSession, store_root: str, run_date: dt.date,
                       step_outcomes: DataFrame | None = None) -> DataFrame:
-    """Queue the releasable orders, mark them released (a new orders version) and return
-    the queue with ``picking_failed`` set from the picking-list step outcomes, if given.
+    """Queue the releasable orders, mark them released and return the queue with
+    ``picking_failed`` set from the picking-list step outcomes, if given.
     The flag is set first, as the store does, so a failed picking list is reported rather
     than retried."""
     orders = current_orders(spark, store_root)
     queue = ops.release_queue(orders, run_date).checkpoint(eager=True)
     released = queue.select(*ORDER_KEY).withColumn("released", F.lit(True))
-    sinks.write_version(apply_patch(orders, released, ORDER_KEY, ["released"]),
-                        _table(store_root, "orders"))
+    _change_orders(released, store_root)
     if step_outcomes is not None:
         failed = step_outcomes.where(~F.col("picking_ok")).select(*ORDER_KEY).withColumn(
             "picking_failed", F.lit(True))
@@ -183,14 +185,13 @@ def run_order_release(spark: SparkSession, store_root: str, run_date: dt.date,
 
 
 def run_contact_completion(spark: SparkSession, root: str, store_root: str) -> DataFrame:
-    """Fill missing order emails and phones (a new orders version) and log, per tenant,
+    """Fill missing order emails and phones and log, per tenant,
     the candidates, the orders updated and the fields filled."""
     t = Tables(spark, root)
     orders = current_orders(spark, store_root)
     result = ops.contact_completion(orders, t.contact_history).checkpoint(eager=True)
     patch = result.where(F.col("filled") > 0).drop("filled")
-    sinks.write_version(apply_patch(orders, patch, ORDER_KEY, ["email", "phone"]),
-                        _table(store_root, "orders"))
+    _change_orders(patch, store_root)
     summary = result.groupBy("tenant").agg(
         F.count(F.lit(1)).alias("candidates"), F.count_if(F.col("filled") > 0).alias("updated"),
         F.sum("filled").alias("fields"))
@@ -203,9 +204,10 @@ def run_contact_completion(spark: SparkSession, root: str, store_root: str) -> D
 def run_document_enrichment(spark: SparkSession, store_root: str, transport,
                             partitions: int = 8) -> DataFrame:
     """Look up sales and invoices of the orders lacking them, then the details of the
-    invoices known after that, and write the enriched orders once. Failed calls become
-    log lines; their orders stay on the worklists for the next run."""
-    orders = current_orders(spark, store_root)
+    invoices known after that, and write what the matching replies bring once. Failed calls
+    become log lines; their orders stay on the worklists for the next run. The cost follows the
+    orders that lack a document, not the whole table."""
+    orders = saved(current_orders(spark, store_root).where(docs.lacks_documents()))
     first = rest.fetch_replies(docs.lookup_requests(orders), transport, partitions)
     first = first.checkpoint(eager=True)
     after, _ = docs.enrich(orders, first, first)
@@ -213,6 +215,7 @@ def run_document_enrichment(spark: SparkSession, store_root: str, transport,
     second = rest.fetch_replies(docs.detail_requests(after), transport, partitions)
     second = second.checkpoint(eager=True)
     enriched, outcomes = docs.enrich(orders, first, first, second)
-    sinks.write_version(enriched, _table(store_root, "orders"))
+    matched = outcomes.where("outcome = 'match'").select(*ORDER_KEY).distinct()
+    _change_orders(enriched.join(matched, ORDER_KEY, "left_semi").select(*ORDER_KEY, *docs.DOCUMENT_COLUMNS), store_root)
     _append_log(rest.failure_log(first.unionByName(second), "document_enrichment"), store_root)
     return outcomes
