@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 from vitrine.operators import documents as docs
@@ -79,3 +80,21 @@ def test_worklists(spark):
     got = {(r.order_id, r.list, r.position) for r in docs.document_worklists(df).collect()}
     assert got == {(3, "sale", 1), (2, "sale", 2), (3, "invoice", 1), (2, "invoice", 2),
                    (1, "invoice", 3), (2, "detail", 1)}
+
+
+def test_orders_without_an_invoice_do_not_meet_in_one_task(spark):
+    from pyspark.sql import functions as F
+    orders = table(spark, "store_orders", [order(i) for i in range(400)])
+    rep = replies(spark, [("a", "detail", "I1", 200, '{"data":{"valorNota":5,"valorFrete":1}}', None)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        enriched, _ = docs.enrich(orders, rep, rep, rep)
+        tasks = Counter(r.task for r in enriched.withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tasks.total() == 400 and max(tasks.values()) < 100

@@ -123,8 +123,12 @@ def _bodies(replies: DataFrame, *kinds: str) -> DataFrame:
 
 
 def _with_bodies(orders: DataFrame, replies: DataFrame, key: Column, *kinds: str) -> DataFrame:
-    return orders.join(_bodies(replies, *kinds), (F.col("tenant") == F.col("_t")) & (key == F.col("_k")),
-                       "left").drop("_t", "_k")
+    """The orders with the reply bodies to ``key``. Orders without a key have no reply; they are spread
+    by their id, or all of a tenant's would meet in one task."""
+    spread = F.when(key.isNull(), F.xxhash64("order_id")).otherwise(F.xxhash64(key))
+    return orders.withColumn("_spread", spread).join(
+        _bodies(replies, *kinds), (F.col("tenant") == F.col("_t")) & (key == F.col("_k"))
+        & (F.col("_spread") == F.xxhash64("_k")), "left").drop("_t", "_k", "_spread")
 
 
 def _order_text() -> Column:
