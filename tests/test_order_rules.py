@@ -235,3 +235,19 @@ def test_style_sales_monthly_counts_every_line_once(spark):
         ("a", feb, None, None): (1, 5, D("6.00")),
         ("a", jan, 1, "10.001"): (1, 5, D("45.00")),
         ("b", feb, 1, "10.001"): (1, 7, D("7.00"))}
+
+
+def test_recovery_runs_the_dispatch_once(spark):
+    from pyspark.sql import functions as F
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def outcome(order_id):
+        runs.add(1)
+        return "accepted"
+    orders = table(spark, "store_orders", [order(i) for i in (1, 2, 3)])
+    dispatched = orders.select("tenant", "order_id", outcome("order_id").alias("outcome"))
+    sends = spark.createDataFrame([("a", 1, 1, 500, None)], "tenant string, key long, reply_id long, status int, body string")
+    listed = spark.createDataFrame([], "tenant string, number long, note string, page long, place int")
+    got = {r.order_id: r.action for r in ops.dispatch_recovery(orders, dispatched, sends, listed).collect()}
+    assert got == {1: "resend", 2: "send", 3: "send"} and runs.value == 3

@@ -514,9 +514,10 @@ def dispatch_recovery(orders: DataFrame, dispatched: DataFrame, sends: DataFrame
     (``dispatched`` has no payload for it), 'resend', else 'send'. ``erp_number`` is that of the first
     two, and of several listed orders that of the first.
     """
-    outcomes = dispatched.select(*ORDER_KEY, (F.col("outcome") == "accepted").alias("_valid")).distinct()
-    sent = send_history(sends.join(outcomes.select("tenant", F.col("order_id").alias("key")),
-                                   ["tenant", "key"], "left_semi"))
+    # Both are needed more than once; saved, they keep the dispatch out of the tasks that join them.
+    outcomes = saved(dispatched.select(*ORDER_KEY, (F.col("outcome") == "accepted").alias("_valid")).distinct())
+    sent = saved(send_history(sends.join(outcomes.select("tenant", F.col("order_id").alias("key")),
+                                         ["tenant", "key"], "left_semi")))
     unsure = unsynced(orders).join(sent.where(~F.col("_accepted")), ORDER_KEY, "left_semi")
     named = unsure.unionByName(unsure.withColumn("order_number", text.strip("order_number")))
     found = (marked_orders(named, listed).groupBy(*ORDER_KEY)
