@@ -256,3 +256,14 @@ def test_order_waits_for_its_lines(spark, scratch):
     outcomes = {r.order_id: r.outcome for r in dispatched_orders(spark, f"{scratch}/out").collect()}
     assert outcomes == {1: "accepted", 2: "accepted", 3: "no_items"}
     assert erp.sends() == [1, 2]
+
+
+def test_small_files_share_a_batch_of_stock_news(spark, scratch):
+    job = StockStream(spark, f"{scratch}/in/b", f"{scratch}/in/r", f"{scratch}/out", f"{scratch}/ckpt",
+                      max_bytes_per_trigger=1_000_000)
+    for i in range(4):
+        drop_in(table(spark, "stock_balances", [(i, 1, 1, 1, D("5"), M1, i)]), f"{scratch}/in/b", f"b{i}")
+        drop_in(table(spark, "stock_reservations", [(i, 1, 1, 1, D("2"))]), f"{scratch}/in/r", f"r{i}")
+    job.start().awaitTermination()
+    log = spark.read.parquet(job.stock_log)
+    assert (log.count(), log.select("batch_id").distinct().count()) == (4, 1)

@@ -70,25 +70,28 @@ def stock_rows(positions: DataFrame, dims: dict, multiplier: Decimal) -> DataFra
 
 
 class StockStream:
-    """The stock stream: inputs, output and checkpoint."""
+    """The stock stream: inputs, output and checkpoint.
+
+    A batch may be limited by files or by bytes, not both. Every batch has a fixed cost for
+    saving the state, so a backlog of many small files is read faster with a limit in bytes.
+    """
 
     def __init__(self, spark: SparkSession, balances_dir: str, reservations_dir: str,
                  out_root: str, checkpoint: str, warehouses: Sequence[int] = (1,),
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None):
         self.spark = spark
         self.balances_dir, self.reservations_dir = balances_dir, reservations_dir
         self.out_root, self.checkpoint = out_root.rstrip("/"), checkpoint
-        self.warehouses, self.max_files = tuple(warehouses), max_files_per_trigger
+        self.warehouses = tuple(warehouses)
+        self.limits = {"maxFilesPerTrigger": max_files_per_trigger, "maxBytesPerTrigger": max_bytes_per_trigger}
 
     @property
     def stock_log(self) -> str:
         return stock_log(self.spark, self.out_root)
 
     def _read(self, path: str, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(path)
+        limits = {name: limit for name, limit in self.limits.items() if limit}
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(path)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         _positions_frame(changed).write.mode("overwrite").parquet(f"{self.stock_log}/batch_id={batch_id}")
