@@ -106,3 +106,18 @@ def test_a_dense_group_keeps_every_link(spark):
 def test_no_embeddings(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_embeddings(rows).count() == 0
+
+
+def test_graphs_in_pieces_for_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHARD_COMPONENTS", 1600)
+    monkeypatch.setattr(embedding_dedup, "PIECE_BYTES", 3000)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 150)
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(500, 16)).astype(np.float32)
+    x[250:] = x[:250] + draw.normal(size=(250, 16)) * 0.1
+    rows = [(2**60 + i, v.tolist()) for i, v in enumerate(x)] + [(i, [1.0, float(i)]) for i in range(3)]
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_embeddings(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    assert [got[2**60 + i] for i in range(500)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    assert [got[i] for i in range(3)] == [0, 0, 0]

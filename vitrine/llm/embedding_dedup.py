@@ -2,7 +2,8 @@
 
 A graph's layers thin out upwards. A search descends from the top, and on each layer a beam of
 the closest vectors found so far moves along their links. Every vector queries the graph of
-every shard, so no pair depends on where its vectors lie. A beam full of near-duplicates may
+every shard, so no pair depends on where its vectors lie. Graphs travel in pieces to a bounded number
+of tasks, and the queries stream past them. A beam full of near-duplicates may
 hide more and is widened, and so are the beams of a block of queries whose links, audited
 against exact comparison for some of them, are not nearly complete. What two widenings don't settle
 is compared with the shard exactly, in blocks. Links are verified by their cosine in double
@@ -12,17 +13,23 @@ precision.
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import LocalComponents, connected_components, saved, table
 
 MIN_COSINE = 0.95
-SHARD_VECTORS = 50_000
+#: Most components (vectors times their length) in one graph, which a task holds in memory.
+SHARD_COMPONENTS = 6_400_000
 MIN_SHARDS = 4
+#: A graph is copied for this many tasks of all shards, or for each million of its queries.
+SEARCH_TASKS = 64
+TASK_QUERIES = 1_000_000
+PIECE_BYTES = 4_000_000
 BLOCK_VECTORS = 5_000
 MIN_RECALL = 0.98
 AUDIT_EVERY = 20
@@ -57,7 +64,9 @@ class SmallWorldGraph:
             new = np.arange(done, min(size, 2 * done, done + 4 * _TOGETHER))
             entry = self.search(self.x[new], 1)[0][:, :1] if self.layers else np.zeros((len(new), 1), int)
             entry = np.minimum(entry, done - 1)
-            found, close = self._beam(self.x[new], links, done, entry, 2 * _BEAM)
+            beams = [self._beam(self.x[new[at:at + _TOGETHER]], links, done, entry[at:at + _TOGETHER], 2 * _BEAM)
+                     for at in range(0, len(new), _TOGETHER)]
+            found, close = (np.concatenate(side) for side in zip(*beams))
             among = self.x[new] @ self.x[new].T
             np.fill_diagonal(among, -2)
             top = np.argsort(-among, axis=1)[:, :_LINKS]
@@ -174,8 +183,8 @@ def near_vectors(graph: SmallWorldGraph, q: np.ndarray, own: np.ndarray, least:
     return np.concatenate(pairs, axis=1), todo
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    x = np.array(vectors.tolist(), dtype=np.float64)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    x = vectors.astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -189,27 +198,31 @@ def near_embeddings(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFra
     """
     usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda v: F.coalesce(
         ~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False))) & F.exists("embedding", lambda v: v != 0)
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    kept_type = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.select("vec_id", F.col("embedding").cast(kept_type).alias("embedding"))
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     classes = rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     classes = saved(classes.where("node is not null").withColumn("size", F.size("embedding")))
-    total = classes.count()
-    shards, blocks = max(MIN_SHARDS, -(-total // SHARD_VECTORS)), total // BLOCK_VECTORS + 1
+    total, components = classes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shards = max(MIN_SHARDS, -(-components // SHARD_COMPONENTS))
+    parts = max(min(total // BLOCK_VECTORS + 1, -(-SEARCH_TASKS // shards)), -(-total // TASK_QUERIES))
     placed = classes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
-        graph = SmallWorldGraph(_unit(part["embedding"]).astype(np.float32))
+        vectors = np.array(part["embedding"].tolist(), dtype=part["embedding"].iloc[0].dtype)
+        graph = SmallWorldGraph(_unit(vectors).astype(np.float32))
         order = graph.order
-        exact, graph.vectors = _unit(part["embedding"])[order], None
-        data = pickle.dumps((graph, exact, part["node"].to_numpy()[order], part["copies"].to_numpy()[order]))
-        return pd.DataFrame({"size": part["size"][:1], "shard": part["shard"][:1], "graph": [data]})
-    graphs = saved(placed.groupBy("size", "shard").applyInPandas(build, "size int, shard int, graph binary"))
-
-    def query(graph_rows: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-        if not len(graph_rows) or not len(part):
-            return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
-        graph, exact, nodes, copies = pickle.loads(graph_rows["graph"].iloc[0])
-        q, own = _unit(part["embedding"]), part["node"].to_numpy()
+        # The unit vectors follow from the given ones, so they need not travel.
+        graph.vectors = graph.x = None
+        data = pickle.dumps((graph, vectors[order], part["node"].to_numpy()[order], part["copies"].to_numpy()[order]))
+        pieces = [data[at:at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
+        return pd.DataFrame({"size": part["size"].iloc[0], "shard": part["shard"].iloc[0],
+                             "piece": np.arange(len(pieces)), "data": pieces})
+    graphs = saved(placed.groupBy("size", "shard").applyInPandas(build, "size int, shard int, piece int, data binary"))
+
+    def compare(graph: SmallWorldGraph, exact: np.ndarray, nodes: np.ndarray, copies: np.ndarray,
+                part: pd.DataFrame) -> pd.DataFrame:
+        q, own = _unit(np.array(part["embedding"].tolist())), part["node"].to_numpy()
         order = np.argsort(nodes)
         at = order[np.minimum(np.searchsorted(nodes, own, sorter=order), len(nodes) - 1)]
         (a, b), rest = near_vectors(graph, q.astype(np.float32), np.where(nodes[at] == own, at, -1), least - 1e-4)
@@ -224,17 +237,42 @@ def near_embeddings(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFra
         add(a[sure], b[sure])
         step = max(1, _COMPARED // len(nodes))
         for first in range(0, len(rest), step):
-            part = rest[first:first + step]
-            a, b = np.nonzero((q[part] @ exact.T >= least) & (own[part][:, None] != nodes))
-            add(part[a], b)
-        left, right = local.edges()
-        return pd.DataFrame({"a": np.concatenate([own, everyone[left]]), "b": np.concatenate([own, everyone[right]]),
-                             "links": np.concatenate([counts, np.zeros(len(left), np.int64)])})
-    block = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(blocks)).cast("int").alias("block")
-    queries = classes.select("size", "node", "embedding", block, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    spread = graphs.select("size", "shard", "graph", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>")).alias("block"))
-    keys = ["size", "shard", "block"]
-    found = saved(spread.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(query, "a long, b long, links long"))
+            some = rest[first:first + step]
+            a, b = np.nonzero((q[some] @ exact.T >= least) & (own[some][:, None] != nodes))
+            add(some[a], b)
+        (left, right), linked = local.edges(), counts > 0
+        return pd.DataFrame({"a": np.concatenate([own[linked], everyone[left]]),
+                             "b": np.concatenate([own[linked], everyone[right]]),
+                             "links": np.concatenate([counts[linked], np.zeros(len(left), np.int64)])})
+
+    def query(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Puts a shard's graph together from the pieces that come first, then compares the queries
+        behind them block by block, so a task holds one graph and one block."""
+        size, pieces, loaded = None, [], None
+        for batch in batches:
+            for length, some in batch.groupby("size"):
+                if length != size:
+                    size, pieces, loaded = length, [], None
+                is_query = some["data"].isna()
+                pieces += some["data"][~is_query].tolist()
+                some = some[is_query]
+                if len(some) and pieces:
+                    graph, vectors, nodes, copies = pickle.loads(b"".join(pieces))
+                    exact, pieces = _unit(vectors), []
+                    graph.x = exact.astype(np.float32)
+                    loaded = graph, exact, nodes, copies
+                for at in range(0, len(some) if loaded else 0, BLOCK_VECTORS):
+                    yield compare(*loaded, some.iloc[at:at + BLOCK_VECTORS])
+
+    def numbers(below: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(below - 1)).cast("array<int>"))
+    part = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(parts)).cast("int").alias("part")
+    queries = classes.select("size", numbers(shards).alias("shard"), part, F.lit(2**31 - 1).alias("piece"),
+                             F.lit(None).cast("binary").alias("data"), "node", "embedding")
+    spread = graphs.select("size", "shard", numbers(parts).alias("part"), "piece", "data", F.lit(0).cast("long").alias("node"),
+                           F.lit(None).cast(kept_type).alias("embedding"))
+    met = spread.unionByName(queries).repartitionById(shards * parts, F.col("shard") * parts + F.col("part"))
+    found = saved(met.sortWithinPartitions("size", "piece").mapInPandas(query, "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("a", "b"))
     named = classes.join(links, "node", "left").join(components, "node", "left").select(
