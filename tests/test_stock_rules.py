@@ -153,3 +153,11 @@ def test_price_changes_compare_the_two_latest_reads(spark):
         "B": (D("10.00"), D("12.00"), D("20.90"), D("24.90"), D("10.90"), D("12.90")),
         "C": (None, D("3.50"), D("0.00"), D("7.90"), D("0.00"), D("3.90")),
         "E": (D("4.00"), D("0.00"), D("8.90"), D("0.00"), D("4.90"), D("0.00"))}
+
+
+def test_dated_balances_are_shuffled_before_they_are_reduced(spark):
+    balances = table(spark, "stock_balances", [(1, 1, 1, 1, D("5"), dt.date(2025, 1, 1), 2), (1, 1, 1, 1, D("6"), dt.date(2025, 1, 1), 1)])
+    dated = inv.first_read_per_date(balances)
+    assert [(r.qty, r.seq) for r in dated.collect()] == [(D("6"), 1)]
+    plan = dated._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan and plan.count(" Sort ") == 1

@@ -34,9 +34,15 @@ def counted_rows(df: DataFrame, warehouses: Sequence[int] | None = None) -> Data
 
 
 def first_read_per_date(balances: DataFrame, keys: Sequence[str] = POSITION) -> DataFrame:
-    """One balance per key and date: the first read (smallest ``seq``)."""
-    return (balances.groupBy(*keys, "as_of")
-            .agg(F.min_by("qty", "seq").alias("qty"), F.min("seq").alias("seq")))
+    """One balance per key and date: the first read (smallest ``seq``).
+
+    Dates of a position rarely repeat, so reducing them before the shuffle would only fill a
+    task's memory with all rows of its input. Rows are shuffled by position and sorted once, which
+    also serves the windows over a position's dates.
+    """
+    reads = Window.partitionBy(*keys, "as_of").orderBy(F.col("seq").asc_nulls_last())
+    return (balances.repartition(*POSITION).withColumn("_read", F.row_number().over(reads)).where("_read = 1")
+            .select(*keys, "as_of", F.when(F.col("seq").isNotNull(), F.col("qty")).alias("qty"), "seq"))
 
 
 def latest_balance(balances: DataFrame, warehouses: Sequence[int] | None = None) -> DataFrame:
@@ -398,9 +404,8 @@ def stock_history_monthly(balances: DataFrame) -> DataFrame:
     grows with positions times months and no global calendar is joined.
     """
     rows = counted_rows(balances).withColumn("month", F.trunc("as_of", "month").cast("date"))
-    # After the first read per date a position holds at most one row per date, so one
-    # shuffle by position serves both the month's latest balance and the window.
-    monthly = (first_read_per_date(rows, POSITION + ["month"]).repartition(*POSITION)
+    # One shuffle by position serves the first reads, the month's latest balance and the window.
+    monthly = (first_read_per_date(rows, POSITION + ["month"])
                .groupBy(*POSITION, "month").agg(F.max_by("qty", "as_of").alias("qty")))
     last = rows.agg(F.max("month")).scalar()
     w = Window.partitionBy(*POSITION).orderBy("month")
@@ -444,7 +449,7 @@ def stock_turnover(balances: DataFrame, styles: DataFrame) -> DataFrame:
     # Closing stock is the running sum of starts, rises and falls over the event months, in
     # the same window that finds the span until the next event month; the months between
     # events repeat the closing stock, so they are generated afterwards without a sort.
-    last = dated.agg(F.max(F.trunc("as_of", "month"))).scalar()
+    last = counted_rows(balances).agg(F.max(F.trunc("as_of", "month"))).scalar()
     style_months = Window.partitionBy("style_id", "warehouse_id").orderBy("month")
     until = F.coalesce(F.add_months(F.lead("month").over(style_months), -1), F.lit(last))
     moved = F.col("_started") + F.col("units_in") - F.col("units_out")
