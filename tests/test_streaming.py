@@ -103,6 +103,32 @@ def test_late_documents_keep_only_usable_replies(spark, scratch):
     assert sorted(tuple(r) for r in current_orders(spark, f"{scratch}/out").collect()) == before
 
 
+def test_late_documents_spread_orders_without_an_invoice(spark, scratch):
+    """The reply body is made up for the test."""
+    from collections import Counter
+    from pyspark.sql import functions as F
+    from tests.test_order_rules import order
+    from vitrine.streaming.orders import LateDocumentsStream
+    reply = ("a", "detail", "I1", 200, '{"data":{"valorNota":5,"valorFrete":1}}', None)
+    drop_in(spark.createDataFrame([reply], "tenant string, kind string, key string, status int, body string, error string"),
+            f"{scratch}/in", "r")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        LateDocumentsStream(spark, table(spark, "store_orders", [order(i) for i in range(400)]), f"{scratch}/in",
+                            f"{scratch}/out", f"{scratch}/ckpt").start().awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Each task writes its orders as one file.
+    tasks = Counter(r.task for r in spark.read.parquet(f"{scratch}/out/open/batch_id=0").select(
+        F.input_file_name().alias("task")).collect())
+    assert tasks.total() == 400 and max(tasks.values()) < 100
+
+
 class CountingErp:
     """Made-up ERP that accepts every order and notes each call in a file of its own."""
 
