@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -236,6 +237,16 @@ def test_every_part_of_a_text_trains_the_attention(spark):
     assert (trained[0] == trained[1]).all() and (trained[0] != trained[2]).any()
 
 
+def test_a_word_is_one_step_of_the_attention_and_new_words_are_spelled(spark):
+    texts = [*odd_texts(), "A\x0bb\x0cC\x1cd\x85e\u00a0f\u2003É  "]
+    model = attention_lm.WordModel(attention_lm.word_counts(documents(spark, texts)), vocabulary_file("byte_bpe_50k.tiktoken"))
+    words = [attention_lm.words_of(t) for t in texts]
+    assert model.read(pa.array(texts))[0].to_pylist() == [w for ws in words for w in ws]
+    assert [len(ids) for ids in model.texts(pa.array(texts))] == [len(ws) for ws in words]
+    # Made-up words: syllables of the texts against letters that they don't have.
+    assert 0 > model.spelling.score(b"zuviteba") > model.spelling.score(b"qwhjqcyj")
+
+
 def test_each_token_is_scored_once():
     model = attention_lm.AttentionModel(np.ones(300, int))
     for size in (0, 1, 23, 24, 25, 200):
