@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -117,6 +118,42 @@ def test_alignment_equals_a_plain_count(spark):
     assert token_alignment.align_tokens(docs.limit(0), vocabulary_file("byte_bpe_50k.tiktoken"), vocabulary_file("piece_bpe_32k.model")).count() == 0
 
 
+def test_repeated_words_are_tokenized_once(monkeypatch):
+    tools = token_alignment.Aligner(vocabulary_file("byte_bpe_50k.tiktoken"), vocabulary_file("piece_bpe_32k.model"))
+    encoded = []
+
+    class Pieces:
+        def encode(self, text, **options):
+            encoded.append(text)
+            return pieces.encode(text, **options)
+    pieces, texts = tools.b, [sentence(i % 7, 25) for i in range(450)]
+    monkeypatch.setattr(tools, "b", Pieces())
+    words = token_alignment.WordRows(tools)
+    for at in range(0, len(texts), 50):
+        words.read(pa.array(texts[at:at + 50]))
+    assert sorted(" ".join(encoded).split(" ")) == sorted({w for text in texts for w in text.split(" ")})
+
+
+def test_words_are_aligned_as_in_their_texts():
+    """Made-up strings of words and every kind of white space."""
+    tools = token_alignment.aligner(vocabulary_file("byte_bpe_50k.tiktoken"), vocabulary_file("piece_bpe_32k.model"))
+    draw = random.Random(6)
+    bits = [" ", " ", " ", "  ", "\n", " \n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u3000", "▁", "the", "Hello", "'ll", "12", "--", "漢字", "\x00"]
+    texts = ["".join(draw.choices(bits, k=draw.randint(1, 12))) for _ in range(4000)]
+    words = token_alignment.WordRows(tools)
+    rows, new = words.read(pa.array(texts))
+    groups = tools.groups(new)
+    for text, row in zip(texts, rows):
+        assert "".join(groups[i] for i in row) == tools.groups(tools.align([text]))[0], repr(text)
+
+
+def test_alignment_does_not_depend_on_remembered_words(spark):
+    docs = documents(spark, odd_texts() + [sentence(s % 300, 25) for s in range(900)]).repartition(2)
+    files = vocabulary_file("byte_bpe_50k.tiktoken"), vocabulary_file("piece_bpe_32k.model")
+    few, all_words = (sorted(token_alignment.align_tokens(docs, *files, **limit).collect()) for limit in ({"memo_words": 10}, {}))
+    assert few == all_words
+
+
 def test_licence_phrases_equal_a_plain_search(spark):
     draw = random.Random(4)
     pool = "cc by CC BY-NC general public license GNU all rights reserved of é, . - é".split() + ["version 3", "under the"]

@@ -6,15 +6,21 @@ of the longer, so the vocabularies alone tell which pairs can ever be linked: a
 thousand, whatever the corpus. A minimal perfect hash numbers these pairs without gaps. Each task
 counts into one vector over the numbers, the vectors are added up in a tree, and a second pass
 aligns the documents again and looks up the counts of their links.
+
+No token reaches across a single space between two words, so a word is aligned alike wherever it
+stands. Texts repeat their words: each task aligns a word once and puts its texts together from them.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
+import re
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +34,13 @@ from vitrine.llm.packing import vocabulary_file
 
 #: Vectors that one task adds up.
 FAN_IN = 16
-_SLICE, _HELD_LINKS = 200, 1_000_000
-#: Words whose pieces a worker remembers.
-MEMO_WORDS = 500_000
+_SLICE = 200
+#: Words that a task remembers by default, and their characters; beyond either it starts anew.
+MEMO_WORDS, MEMO_CHARACTERS = 500_000, 8_000_000
+#: Characters of new words that are aligned as one text.
+_RUN = 10_000
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_SPACE = re.compile(r" (?:\s|\Z|(?<=\s )|(?<=\A ))")
 
 
 class PairNumbers:
@@ -76,6 +86,19 @@ class PairNumbers:
         return out
 
 
+class AlignedWords(NamedTuple):
+    """Tokens of words, one after another: the ids, whether a token of the other tokenizer ends with
+    each, and how many tokens and links each word has. A word that a tokenizer alters has none."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_shared: np.ndarray
+    b_shared: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_links: np.ndarray
+
+
 class Aligner:
     """Two tokenizers: byte-level ranks (A) and a piece model (B), which puts a space first."""
 
@@ -91,7 +114,6 @@ class Aligner:
         self.labels = [f"{i}{mark}" for mark in ",|;" for i in range(self.size)]
         # Where no piece goes on beyond a space, each word's pieces are the same in every text.
         self.by_word = not any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(len(self.b_bytes)))
-        self.word_pieces = functools.lru_cache(MEMO_WORDS)(self._pieces)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -110,40 +132,94 @@ class Aligner:
     def key(self, a, b):
         return a * self.size + b
 
-    def _pieces(self, text: str) -> bytes | None:
-        """B's ids of a text as 32-bit integers, or None if their bytes are not those of the text."""
-        ids = self.b.encode(text, num_threads=1)
-        same = b"".join(map(self.b_bytes.__getitem__, ids)) == (" " + text).encode()
-        return array("i", ids).tobytes() if same else None
-
-    def pieces(self, text: str) -> bytes | None:
-        """The same, word by word where single spaces part the words."""
-        if not self.by_word or "  " in text or text[0] == " " or text[-1] == " ":
-            return self._pieces(text)
-        found = list(map(self.word_pieces, text.split(" ")))
-        return None if None in found else b"".join(found)
-
-    def align(self, text: str | None) -> tuple[np.ndarray, ...]:
-        """(ids of A, ids of B, whether one of B ends with each of A, and the reverse) of a text
-        with a space before it. An empty text, or one that a tokenizer alters, has no tokens."""
-        whole = (" " + text).encode() if text else b""
-        pieces = self.pieces(text) if text else None
-        a = np.array(self.a.encode_ordinary(" " + text) if pieces else [], np.int64)
-        b = np.frombuffer(pieces or b"", np.int32).astype(np.int64)
+    def words(self, text: str | None) -> list[str]:
+        """The text cut at single spaces; other white space stays inside or at the ends of words."""
+        if not text or not self.by_word:
+            return [text] if text else []
+        return _BETWEEN_WORDS.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+
+    def align(self, words: list[str]) -> AlignedWords:
+        """The tokens of words, each with a space before it."""
+        runs, run, size = [], [], 0
+        for word in words:
+            # White space at an end could join that of a neighbour.
+            n = len(word) if self.by_word and word == word.strip() else _RUN
+            if run and size + n > _RUN:
+                runs += self._align(run)
+                run, size = [], 0
+            run.append(word)
+            size += n
+        runs += self._align(run)
+        return AlignedWords(*map(np.concatenate, zip(*runs)))
+
+    def _align(self, run: list[str]) -> list[tuple[np.ndarray, ...]]:
+        """The same of words that may stand in one text; halved until the altered ones are alone."""
+        whole = "".join(f" {word}" for word in run)
+        b = self.b.encode(whole[1:], num_threads=1)
+        if b"".join(map(self.b_bytes.__getitem__, b)) != whole.encode():
+            if len(run) > 1:
+                return self._align(run[:len(run) // 2]) + self._align(run[len(run) // 2:])
+            whole, b = "", []
+        a, b = np.array(self.a.encode_ordinary(whole), np.int64), np.array(b, np.int64)
         a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
-        ends = np.zeros(len(whole) + 1, np.uint8)
+        stop = np.cumsum([len(word.encode()) + 1 for word in run])
+        ends = np.zeros(len(whole.encode()) + 1, np.uint8)
         ends[a_end] = 1
         ends[b_end] += 1
-        return a, b, ends[a_end] == 2, ends[b_end] == 2
+        a_shared, b_shared = ends[a_end] == 2, ends[b_end] == 2
+        sizes = (np.diff(np.searchsorted(end, stop, "right"), prepend=0) for end in (a_end, b_end, a_end[a_shared]))
+        return [(a, b, a_shared, b_shared, *sizes)]
 
-    def groups(self, a: np.ndarray, b: np.ndarray, a_shared: np.ndarray, b_shared: np.ndarray) -> str:
-        """The groups as ``a1,a2|b1;a3|b2,b3``: ids of A, then those of B that cover the same bytes."""
+    def links(self, words: AlignedWords) -> np.ndarray:
+        """Keys of the pairs that end together."""
+        return self.key(words.a[words.a_shared], words.b[words.b_shared])
+
+    def groups(self, words: AlignedWords) -> list[str]:
+        """Each word's groups as ``a1,a2|b1;a3|b2,b3;``: ids of A, then those of B that cover the same bytes."""
+        a, b, a_shared, b_shared, n_a, n_b, _ = words
         a_stop, b_stop = np.flatnonzero(a_shared) + 1, np.flatnonzero(b_shared) + 1
         both = np.empty(len(a) + len(b), np.int64)
         before_a = np.concatenate(([0], b_stop))[np.cumsum(a_shared) - a_shared]
         both[np.arange(len(a)) + before_a] = a + self.size * a_shared
         both[np.arange(len(b)) + a_stop[np.cumsum(b_shared) - b_shared]] = b + 2 * self.size * b_shared
-        return "".join(map(self.labels.__getitem__, both.tolist()))[:-1]
+        labels, stop = list(map(self.labels.__getitem__, both.tolist())), np.cumsum(n_a + n_b).tolist()
+        return ["".join(labels[i:j]) for i, j in zip([0, *stop], stop)]
+
+
+class WordRows:
+    """Numbers the distinct words of texts from 0 on, in the order in which they come."""
+
+    def __init__(self, tools: Aligner, limit: int = MEMO_WORDS):
+        self.tools, self.limit, self.characters, self.altered = tools, limit, 0, set()
+        self.rows: defaultdict[str, int] = defaultdict(itertools.count().__next__)
+
+    def read(self, texts: pa.Array) -> tuple[list[array], AlignedWords | None]:
+        """The rows of each text's words, and the words that are new, aligned. A text with an
+        altered word has no rows."""
+        known = len(self.rows)
+        rows = [array("q", map(self.rows.__getitem__, self.tools.words(text))) for text in texts.to_pylist()]
+        new = list(itertools.islice(reversed(self.rows), len(self.rows) - known))[::-1]
+        self.characters += sum(map(len, new))
+        aligned = self.tools.align(new) if new else None
+        if aligned:
+            self.altered.update((known + np.flatnonzero(aligned.n_a == 0)).tolist())
+        if self.altered:
+            rows = [row if self.altered.isdisjoint(row) else array("q") for row in rows]
+        return rows, aligned
+
+    def full(self) -> bool:
+        return len(self.rows) > self.limit or self.characters > MEMO_CHARACTERS
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Column sums of consecutive stretches of rows, which may be empty."""
+    total = np.concatenate((np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, axis=0, dtype=np.int64)))
+    stop = np.cumsum(lengths)
+    return total[stop] - total[stop - lengths]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _SLICE) for batch in batches for at in range(0, batch.num_rows, _SLICE))
 
 
 @functools.lru_cache(maxsize=1)
@@ -172,41 +248,44 @@ def added_up(vectors: DataFrame, size: int) -> np.ndarray:
     return sum((np.frombuffer(zlib.decompress(r.total), np.int64) for r in vectors.collect()), np.zeros(size, np.int64))
 
 
-def link_counts(docs: DataFrame, ranks_file: str, piece_model: str) -> tuple[PairNumbers, np.ndarray]:
+def link_counts(docs: DataFrame, ranks_file: str, piece_model: str, memo_words: int = MEMO_WORDS) -> tuple[PairNumbers, np.ndarray]:
     """The numbers of all pairs that can be linked, and how many links of all texts hold each."""
     numbers = PairNumbers(aligner(ranks_file, piece_model).pairs())
     shared = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools, numbers = aligner(ranks_file, piece_model), shared.value
-        total, held, size = np.zeros(len(numbers), np.int64), [], 0
+        total = np.zeros(len(numbers), np.int64)
+        words, links, uses = WordRows(tools, memo_words), [], np.zeros(0, np.int64)
 
         def add():
-            nonlocal total
-            total += np.bincount(numbers.of(np.concatenate(held)), minlength=len(numbers))
-        for batch in batches:
-            for text in batch.column(0):
-                a, b, a_shared, b_shared = tools.align(text.as_py())
-                held.append(tools.key(a[a_shared], b[b_shared]))
-                size += len(held[-1])
-                if size > _HELD_LINKS:
-                    add()
-                    held, size = [], 0
-        if held:
+            keys, n_links = map(np.concatenate, zip(*links))
+            total[:] += np.bincount(numbers.of(keys), np.repeat(uses, n_links), len(numbers)).astype(np.int64)
+        for part in _slices(batches):
+            if words.full():
+                add()
+                words, links, uses = WordRows(tools, memo_words), [], np.zeros(0, np.int64)
+            rows, new = words.read(part.column(0))
+            if new:
+                links.append((tools.links(new), new.n_links))
+            before, uses = uses, np.bincount(np.concatenate(rows), minlength=len(words.rows))
+            uses[:len(before)] += before
+        if links:
             add()
             yield _vector(total)
     return numbers, added_up(docs.select(F.col("text").cast("string")).mapInArrow(count, "total binary"), len(numbers))
 
 
-def align_tokens(docs: DataFrame, ranks_file: str, piece_model: str) -> DataFrame:
+def align_tokens(docs: DataFrame, ranks_file: str, piece_model: str, memo_words: int = MEMO_WORDS) -> DataFrame:
     """One row per document: doc_id, n_a and n_b (its tokens), n_groups, n_links, n_best (links that no
     other partner of the same B token beats in the whole corpus), count_sum (the links' counts summed)
     and groups, the aligned ids.
 
     Null and empty texts, and those that a tokenizer doesn't give back byte for byte, have no
-    tokens, and their groups are empty. No rows give no rows.
+    tokens, and their groups are empty. No rows give no rows. ``memo_words`` limits the words that a
+    task remembers, not the result.
     """
-    numbers, counts = link_counts(docs, ranks_file, piece_model)
+    numbers, counts = link_counts(docs, ranks_file, piece_model, memo_words)
     size = aligner(ranks_file, piece_model).size
     best = np.zeros(size, np.int64)
     np.maximum.at(best, numbers.keys % size, counts)
@@ -214,20 +293,23 @@ def align_tokens(docs: DataFrame, ranks_file: str, piece_model: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools, (numbers, counts, best) = aligner(ranks_file, piece_model), shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE):
-                part = batch.slice(at, _SLICE)
-                aligned = [tools.align(text.as_py()) for text in part.column(1)]
-                links = [b[b_shared] for _, b, _, b_shared in aligned]
-                keys = np.concatenate([tools.key(a[a_shared], b) for (a, _, a_shared, _), b in zip(aligned, links)])
-                found, n_links = counts[numbers.of(keys)], np.array([len(b) for b in links])
-                sums = np.concatenate(([[0, 0]], np.cumsum([found == best[np.concatenate(links)], found], axis=1).T))
-                stop = np.cumsum(n_links)
-                n_best, count_sum = (sums[stop] - sums[stop - n_links]).T
-                columns = [[len(a) for a, *_ in aligned], [len(b) for _, b, *_ in aligned], n_links, n_links, n_best, count_sum]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, pa.int64()) for c in columns), pa.array([tools.groups(*x) for x in aligned], pa.string())],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        words, sums, groups = WordRows(tools, memo_words), array("q"), []
+        for part in _slices(batches):
+            if words.full():
+                words, sums, groups = WordRows(tools, memo_words), array("q"), []
+            rows, new = words.read(part.column(1))
+            if new:
+                keys = tools.links(new)
+                found = counts[numbers.of(keys)]
+                of_links = _sums(np.column_stack([found == best[keys % size], found]), new.n_links)
+                sums.frombytes(np.column_stack([new.n_a, new.n_b, new.n_links, of_links]).tobytes())
+                groups += tools.groups(new)
+            of_words = np.frombuffer(sums, np.int64).reshape(-1, 5)[np.concatenate(rows)]
+            n_a, n_b, n_links, n_best, count_sum = _sums(of_words, np.array(list(map(len, rows)))).T
+            texts = ["".join(map(groups.__getitem__, row))[:-1] for row in rows]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *map(pa.array, (n_a, n_b, n_links, n_links, n_best, count_sum)), pa.array(texts, pa.string())],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         run, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
